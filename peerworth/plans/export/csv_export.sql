@@ -1,9 +1,10 @@
 WITH joined AS (
-    SELECT * FROM companies FULL JOIN financials USING (ticker) FULL JOIN market_data USING (ticker)
+    SELECT row_number() OVER (ORDER BY ticker, fiscal_year) AS id, *
+    FROM companies FULL JOIN financials USING (ticker) FULL JOIN market_data USING (ticker)
+), numbers AS (
+    SELECT if(isnan(COLUMNS(* EXCLUDE (id))), NULL, COLUMNS(* EXCLUDE (id))), id
+    FROM (SELECT * EXCLUDE (ticker, name, sector, industry, country, currency, fiscal_year, as_of_date) FROM joined)
 )
 SELECT nullif(COLUMNS(['ticker', 'name', 'sector', 'industry', 'country', 'currency']), ''),
-       fiscal_year,
-       nullif(COLUMNS(* EXCLUDE (ticker, name, sector, industry, country, currency, fiscal_year, as_of_date)),
-              'NaN'::DOUBLE),
-       as_of_date
-FROM joined
+       fiscal_year, numbers.* EXCLUDE (id), as_of_date
+FROM joined JOIN numbers USING (id)

@@ -6,7 +6,7 @@ WITH delivered AS (
     SELECT ticker, fiscal_year, delivery_id,
            CASE WHEN count(stored.place) > 0 THEN coalesce(
                string_agg(column_name, ',' ORDER BY delivered.place)
-                   FILTER (delivered.value IS DISTINCT FROM nullif(stored.value, 'NaN'::DOUBLE)), ''
+                   FILTER (delivered.value IS DISTINCT FROM if(isnan(stored.value), NULL, stored.value)), ''
            ) END AS changed_columns
     FROM delivered LEFT JOIN stored USING (ticker, fiscal_year, column_name)
     GROUP BY ticker, fiscal_year, delivery_id

@@ -45,8 +45,8 @@ class TolerantLoader:
         new_headers = header_lines(lines)
         headers = self._headers.replace(self._headers.read().unionByName(new_headers).distinct())
         held = self.quarantine.read()
-        retried = held.join(new_headers, FILE_KEY, "left_semi").drop("reason")
-        deliveries = Deliveries(lines.unionByName(retried), headers)
+        retried = held.join(new_headers, FILE_KEY, "left_semi").withColumnRenamed("reason", "held_for")
+        deliveries = Deliveries(union_all([lines, retried]), headers)
 
         parsed = {table: materialize(_with_reason(table, deliveries)) for table in INPUT_TABLES}
         for table, rows in parsed.items():
@@ -55,7 +55,7 @@ class TolerantLoader:
         faulty = union_all(parsed.values()).where(F.isnotnull("reason"))
         still_held = held.join(new_headers, FILE_KEY, "left_anti")
         self.quarantine.replace(still_held.unionByName(faulty.select(*held.columns)).distinct())
-        return parsed
+        return {table: rows.where(F.isnull("held_for")) for table, rows in parsed.items()}
 
     def outcomes(self, parsed: Mapping[Table, DataFrame]) -> DataFrame:
         """What became of each parsed line: its fault, or whether it is the one in store."""

@@ -1,23 +1,24 @@
 """Price performance of tickers and sectors, from one close per ticker and day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import is_positive, percent_change
 from peerworth.operators.feeds import closing_quotes, usable_quotes
-from peerworth.operators.frames import distinct_values
+from peerworth.operators.frames import distinct_values, union_all
 from peerworth.operators.panel import with_sector
 from peerworth.schemas import COMPANIES, MARKET_DATA, QUOTE_FEED
+from peerworth.scratch import materialize
 from peerworth.sources.database import Database
 
 
-def _days_of(column: str) -> WindowSpec:
-    return Window.partitionBy(column).orderBy("quote_date")
+def _days_of_ticker() -> WindowSpec:
+    return Window.partitionBy("ticker").orderBy("quote_date")
 
 
 def risk_profiles(quote_feed: DataFrame) -> DataFrame:
     """Per ticker: total return, volatility of log returns, and the worst fall from a peak."""
-    days, price, fall = _days_of("ticker"), F.col("price"), F.col("fall")
+    days, price, fall = _days_of_ticker(), F.col("price"), F.col("fall")
     return (
         closing_quotes(usable_quotes(quote_feed), "quote_date", "price")
         .withColumns(
@@ -40,28 +41,50 @@ def risk_profiles(quote_feed: DataFrame) -> DataFrame:
 def price_indices(companies: DataFrame, market_data: DataFrame, quote_feed: DataFrame) -> DataFrame:
     """Each sector's cap-weighted index on every quoted day, with the stored prices as 100.
 
-    Only changes are summed, close by close, so members are never expanded to days without a quote.
+    A price holds from its day until the ticker's next close. Members are summed per such span before
+    anything is spread over days, so they are never expanded to the days on which they have no quote.
     """
     priced = market_data.where(is_positive("price") & is_positive("market_cap"))
     members = with_sector(priced.select("ticker", F.col("price").alias("base"), "market_cap"), companies)
-    quotes = usable_quotes(quote_feed)
-    previous = F.coalesce(F.lag("price").over(_days_of("ticker")), "base")
-    changes = (
-        closing_quotes(quotes, "quote_date", "price")
+    closes = closing_quotes(usable_quotes(quote_feed), "quote_date", "price")
+    closes = materialize(closes.select("ticker", "quote_date", "price"))
+    spans = (
+        union_all([closes, priced.select("ticker", "price")])
+        .withColumn("until", F.lead("quote_date").over(_days_of_ticker()))
         .join(members, "ticker")
-        .withColumn("change", (F.col("price") - previous) / F.col("base") * F.col("market_cap"))
+        .groupBy("sector", F.col("quote_date").alias("since"), "until")
+        .agg(
+            F.sum(F.col("price") / F.col("base") * F.col("market_cap")).alias("worth"),
+            F.sum("market_cap").alias("weight"),
+            F.count("*").alias("members"),
+        )
+    )
+    quoted = F.when(F.col("since") == F.col("quote_date"), F.col("members")).otherwise(0)
+    return (
+        _held_per_day(spans, distinct_values(closes, "quote_date"), ["worth", "weight", "members"])
         .groupBy("sector", "quote_date")
-        .agg(F.sum("change").alias("change"), F.count("*").alias("quoted_count"))
+        .agg(
+            (F.sum("worth") / F.sum("weight") * 100).alias("index_level"),
+            F.sum("members").alias("member_count"),
+            F.sum(quoted).alias("quoted_count"),
+        )
     )
-    level = 100 * (1 + F.sum("change").over(_days_of("sector")) / F.col("total_cap"))
+
+
+def _held_per_day(spans: DataFrame, dates: Column, sums: list[str]) -> DataFrame:
+    """Per sector, start and ``quote_date``, the sums of the spans with that start that still hold.
+
+    Spans are added up from the longest. Nothing is ever subtracted, so one absurd price leaves no
+    rounding error behind once it has been replaced.
+    """
+    longest_first = Window.partitionBy("sector", "since").orderBy(F.desc_nulls_first("until"))
+    first = F.coalesce(F.array_position("dates", F.coalesce("shorter_until", "since")), F.lit(1))
+    beyond = F.coalesce(F.array_position("dates", F.col("until")), F.size("dates") + 1)
     return (
-        members.groupBy("sector")
-        .agg(F.count("*").alias("member_count"), F.sum("market_cap").alias("total_cap"))
-        .withColumn("dates", distinct_values(quotes, "quote_date"))
-        .withColumn("quote_date", F.explode("dates"))
-        .join(changes, ["sector", "quote_date"], "left")
-        .fillna(0, ["change", "quoted_count"])
-        .select("sector", "quote_date", level.alias("index_level"), "member_count", "quoted_count")
+        spans.withColumns({name: F.sum(name).over(longest_first) for name in sums})
+        .withColumn("shorter_until", F.lead("until").over(longest_first))
+        .withColumn("dates", dates)
+        .withColumn("quote_date", F.explode(F.slice("dates", first, beyond - first)))
     )
 
 

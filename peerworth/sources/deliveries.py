@@ -47,7 +47,7 @@ class Deliveries:
         which becomes null. An unreadable date becomes null without being a fault.
         """
         texts = self._split_lines(table).select(
-            *CSV_LINES.columns,
+            *self.lines.columns,
             F.col("_fields").isNull().alias("_malformed"),
             *(_field_text(table, name).alias(f"_text_{name}") for name in table.columns),
         )
@@ -59,7 +59,7 @@ class Deliveries:
                 status = status.when(unreadable, "bad_value")
         # The one-row generator keeps later filters from being pushed down and parsing all over again.
         parsed = F.struct(status.otherwise("ok").alias("status"), *table.columns)
-        return typed.select(*CSV_LINES.columns, F.inline(F.array(parsed)))
+        return typed.select(*self.lines.columns, F.inline(F.array(parsed)))
 
     def _split_lines(self, table: Table) -> DataFrame:
         """Data lines with their file's layout and their ``_fields``, which are null if malformed."""
