@@ -44,7 +44,7 @@ def is_missing(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """A finite decimal number with optional sign, point and exponent; otherwise null."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
 
 
 def parse_year(text: Column) -> Column:

@@ -19,7 +19,8 @@ def as_column(value: ColumnOrName) -> Column:
 def finite(value: ColumnOrName) -> Column:
     """The value, or null where it is NaN or infinite."""
     value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+    # Naming the value twice in the condition makes Spark compute it once and reuse it.
+    return F.when(value - value == 0, value)
 
 
 def is_positive(value: ColumnOrName) -> Column:

@@ -17,9 +17,6 @@ from peerworth.operators.frames import attach, metric_values, to_long
 from peerworth.operators.group_size import largest_group, max_group_rows
 from peerworth.scratch import materialize
 
-# The median absolute deviation of a normal distribution, in standard deviations.
-NORMAL_QUARTILE = 0.6745
-
 _GRID_STEPS = 1000
 _BAND_STEPS = 5
 _SKETCH_ACCURACY = 4 * _GRID_STEPS

@@ -50,7 +50,7 @@ def scored(peers: DataFrame, by: Sequence[str] = ("sector",), keep: Sequence[str
     Of the other columns only those in ``keep`` are carried along.
     """
     columns = dict.fromkeys(["ticker", *by, *RANKED_METRICS, *keep])
-    ranks = with_percentiles(peers.select(*columns), by, "ticker", RANKED_METRICS)
+    ranks = with_percentiles(peers.select(*columns), by, RANKED_METRICS)
     return ranks.withColumn("composite_score", composite_score())
 
 

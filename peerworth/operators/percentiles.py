@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerworth.operators.frames import attach, metric_values
+from peerworth.operators.frames import attach
 from peerworth.operators.group_size import largest_group, max_group_rows
 from peerworth.operators.medians import quantile_grid
 from peerworth.operators.ordered import average_rank, ranked
@@ -21,32 +21,37 @@ _GRID_POINTS = 2**_SEARCH_STEPS - 1
 _GRID_ACCURACY = 1000
 
 
-def with_percentiles(
-    rows: DataFrame, by: Sequence[str], key: str, metrics: Sequence[str]
-) -> DataFrame:
-    """Add each metric's exact percentile within its group; ``key`` is unique inside a group.
+def with_percentiles(rows: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Add each metric's exact percentile within its group.
 
-    Groups that are measured to be small share one shuffle for all metrics. Otherwise only the values
-    travel, and they are ranked in slices so that no task holds a whole group.
+    Groups that are measured to be small share one shuffle for all metrics. Otherwise the values are
+    ranked in slices, so that no task holds a whole group.
     """
-    rows = materialize(rows)
-    if largest_group(rows, by) <= max_group_rows(rows.sparkSession):
-        group = Window.partitionBy(*by)
-        return rows.withColumns(
-            {
-                percentile_column(name): F.when(
-                    F.isnotnull(name), average_rank(name, group) / F.count(name).over(group) * 100
-                )
-                for name in metrics
-            }
-        )
+    stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    fits_a_task = largest_group(stored, by) <= max_group_rows(rows.sparkSession)
+    ranks = (_ranks_in_windows if fits_a_task else _ranks_in_slices)(stored, by, metrics)
+    percentiles = (f"_rank_{m} / _count_{m} * 100 AS {percentile_column(m)}" for m in metrics)
+    return ranks.select(*rows.columns, *map(F.expr, percentiles))
+
+
+def _ranks_in_windows(rows: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*by)
+    return rows.withColumns(
+        {f"_rank_{name}": F.when(F.isnotnull(name), average_rank(name, group)) for name in metrics}
+        | {f"_count_{name}": F.count(name).over(group) for name in metrics}
+    )
+
 
-    ranks = ranked(metric_values(rows, [*by, key], metrics), [*by, "metric"], "value", [key])
-    percentile = F.col("rank") / F.col("value_count") * 100
-    per_row = ranks.groupBy(*by, key).agg(
-        *(F.max(F.when(F.col("metric") == m, percentile)).alias(percentile_column(m)) for m in metrics)
+def _ranks_in_slices(rows: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Only four numbers per value are sorted; labels and other columns stay behind until the end."""
+    counts = (F.count(name).alias(f"_count_{name}") for name in metrics)
+    rows = attach(rows, materialize(rows.groupBy(*by).agg(F.min("_row").alias("_group"), *counts)), by)
+    values = rows.select("_row", "_group", F.posexplode(F.array(*metrics)).alias("metric", "value"))
+    ranks = ranked(values.where(F.isnotnull("value")), ["_group", "metric"], "value", ["_row"])
+    per_row = ranks.groupBy("_row").agg(
+        *(F.expr(f"max(if(metric = {n}, rank, NULL)) AS _rank_{name}") for n, name in enumerate(metrics))
     )
-    return attach(rows, per_row, [*by, key])
+    return rows.join(per_row, "_row", "left")
 
 
 def with_estimated_percentiles(

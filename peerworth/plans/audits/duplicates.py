@@ -60,7 +60,8 @@ def _agreeing_classes(classes: DataFrame) -> DataFrame:
     """Each pair of classes with two books in common, once; a class also agrees with itself."""
     later_books = F.slice("books", F.col("index") + 2, F.size("books"))
     signed = (
-        classes.select("*", F.posexplode("books").alias("index", "first"))
+        classes.hint("rebalance", "class")
+        .select("*", F.posexplode("books").alias("index", "first"))
         .withColumn("second", F.explode(later_books))
         .select(*classes.columns, F.array("first", "second").alias("signature"))
     )

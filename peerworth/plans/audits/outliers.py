@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from peerworth.operators.feeds import QUOTE_ORDER, usable_quotes
 from peerworth.operators.frames import to_long
-from peerworth.operators.medians import NORMAL_QUARTILE, medians_and_spreads
+from peerworth.operators.medians import medians_and_spreads
 from peerworth.operators.ordered import nearby
 from peerworth.operators.peers import peer_metrics
 from peerworth.schemas import BENCHMARKED_METRICS, QUOTE_FEED
 from peerworth.sources.database import Database, read_fundamentals
 
-# The cut-off that Iglewicz and Hoaglin give for their modified z-score.
+# The scale and the cut-off of Iglewicz and Hoaglin's modified z-score.
+NORMAL_QUARTILE = 0.6745
 ROBUST_Z_LIMIT = 3.5
 FEWEST_PEERS = 5
 

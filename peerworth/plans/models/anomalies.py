@@ -1,6 +1,6 @@
 """Rank statements by how unusual they are for their sector, for review by hand.
 
-What is normal is learned as the median and the median absolute deviation of each measure, which the
+What is normal is learned as the median and the interquartile range of each measure, which the
 anomalies themselves cannot shift. The measures are scale-free proportions and their jumps from the
 company's previous statement, so a slip of units or sign stands out even where it breaks no fixed rule.
 """
@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import round_half_even, row_mean
-from peerworth.operators.frames import attach, with_finite, with_group_size
-from peerworth.operators.medians import NORMAL_QUARTILE, medians_and_spreads
+from peerworth.operators.frames import attach, metric_values, with_finite
 from peerworth.operators.ordered import numbered
 from peerworth.operators.panel import years_of_ticker
 from peerworth.schemas import AMOUNTS, STATEMENT_KEY
@@ -32,47 +31,63 @@ PROPORTIONS = {
 JUMPS_ONLY = ("revenue", "shares_outstanding")
 MEASURES = (*PROPORTIONS, *(f"{name}_jump" for name in (*PROPORTIONS, *JUMPS_ONLY)))
 
-# Smaller sectors, and orphans, are measured against the whole market.
-FEWEST_STATEMENTS = 30
+# Orphans, and sectors with fewer values of a measure than this, are compared with the whole market.
+FEWEST_VALUES = 30
 
-# A measure that hardly varies must still move by about this much before it counts as one deviation.
-SMALLEST_SPREAD = 0.02
+# The interquartile range of a normal distribution, in standard deviations.
+NORMAL_IQR = 1.349
+
+# A measure that hardly varies must still move by this much before it counts as one deviation.
+SMALLEST_DEVIATION = 0.03
 
 
 def unusual_statements(companies: DataFrame, financials: DataFrame) -> DataFrame:
     """Every statement with its score, the measure that stands out most, and its place in the queue.
 
-    The score is the root mean square of the measures' robust z-scores, about 1 for an ordinary
+    The score is the root mean square of the measures' robust z-scores: about 1 for an ordinary
     statement, and null for one with nothing to measure.
     """
-    labelled = _measures(financials).join(companies.select("ticker", "sector"), "ticker", "left")
-    sized = with_group_size(materialize(labelled), ["sector"], "sector_size")
-    rows = sized.withColumn("norm", F.when(F.col("sector_size") >= FEWEST_STATEMENTS, F.col("sector")))
-    own_and_market = F.array_distinct(F.array("norm", F.lit(None)))
-    norms = medians_and_spreads(rows.withColumn("norm", F.explode(own_and_market)), ["norm"], MEASURES)
-
-    def robust_z(name: str) -> Column:
-        spread = F.greatest(f"{name}_spread", F.lit(SMALLEST_SPREAD))
-        return NORMAL_QUARTILE * (F.col(name) - F.col(f"{name}_median")) / spread
-
-    standout = F.greatest(*(F.struct(F.abs(n).alias("size"), F.lit(n).alias("name"), F.col(n).alias("z")) for n in MEASURES))
+    rows = materialize(_measures(financials).join(companies.select("ticker", "sector"), "ticker", "left"))
+    z_scores = {n: (F.col(n) - F.col(f"{n}_centre")) / F.col(f"{n}_deviation") for n in MEASURES}
     score = F.sqrt(row_mean([F.col(name) * F.col(name) for name in MEASURES]))
+    stands_out = {name: F.abs(name) == F.col("greatest") for name in MEASURES}
     scores = (
-        attach(rows, norms, ["norm"])
-        .withColumns({name: robust_z(name) for name in MEASURES})
-        .withColumn("standout", standout)
+        attach(rows, materialize(_sector_norms(rows)), ["sector"])
+        .withColumns(z_scores)
+        .withColumn("greatest", F.greatest(*map(F.abs, MEASURES)))
         .select(
             *STATEMENT_KEY,
             "sector",
             round_half_even(score, 4).alias("anomaly_score"),
-            F.when(F.isnotnull("standout.z"), F.col("standout.name")).alias("main_measure"),
-            round_half_even("standout.z", 2).alias("main_z"),
+            F.coalesce(*(F.when(stands_out[n], n) for n in MEASURES)).alias("main_measure"),
+            F.coalesce(*(F.when(stands_out[n], F.col(n)) for n in MEASURES)).alias("main_z"),
         )
     )
     worst_first = [F.isnull("anomaly_score"), -F.col("anomaly_score"), *STATEMENT_KEY]
     return numbered(scores, [], worst_first, "review_rank")
 
 
+def _sector_norms(rows: DataFrame) -> DataFrame:
+    """Each sector's ``<measure>_centre`` and ``_deviation``, from one pass over the statements.
+
+    Measures are on a log scale, so counting them in steps of a thousandth gives small histograms.
+    """
+    steps = metric_values(rows, ["sector"], MEASURES).withColumn("value", round_half_even("value", 3))
+    histograms = materialize(steps.groupBy("sector", "metric", "value").count())
+    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
+    own = F.when(F.sum("count") >= FEWEST_VALUES, quartiles)
+    sectors = histograms.groupBy("sector", "metric").agg(own.alias("own"))
+    market = histograms.groupBy("metric").agg(quartiles.alias("market"))
+    chosen = F.coalesce("own", "market")
+    deviation = F.greatest((chosen[2] - chosen[0]) / NORMAL_IQR, F.lit(SMALLEST_DEVIATION))
+    return (
+        sectors.join(market, "metric")
+        .groupBy("sector")
+        .pivot("metric", list(MEASURES))
+        .agg(F.max(chosen[1]).alias("centre"), F.max(deviation).alias("deviation"))
+    )
+
+
 def _measures(financials: DataFrame) -> DataFrame:
     """The measures of each statement. ``asinh`` acts as a logarithm that also takes zero and losses."""
     levels = {

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,10 +75,11 @@ def common_sectors(rows: DataFrame) -> list[str]:
 
 
 def with_vectors(rows: DataFrame, sectors: list[str]) -> DataFrame:
-    """Add the ``features`` vector: the features with gaps filled, and a flag for each of the sectors."""
-    flags = {f"in_sector_{n}": (F.col("sector") == name).cast("double") for n, name in enumerate(sectors)}
-    filled = rows.fillna({name: signal.typical for name, signal in FEATURES.items()}).withColumns(flags)
-    return VectorAssembler(inputCols=[*FEATURES, *flags], outputCol="features").transform(filled)
+    """Add the ``features`` vector: the features in the rows, gaps filled, and a flag per sector."""
+    present = [name for name in rows.columns if name in FEATURES]
+    filled = [F.coalesce(name, F.lit(FEATURES[name].typical)) for name in present]
+    flags = [(F.col("sector") == sector).cast("double") for sector in sectors]
+    return rows.withColumn("features", array_to_vector(F.array(*filled, *flags)))
 
 
 def fold_of_statement() -> Column:

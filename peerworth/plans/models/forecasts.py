@@ -4,48 +4,32 @@ Both predict two years: the latest, where the outcome is known and serves as a h
 one after it. Each year has its own model, trained only on the years before it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerworth.functions.numeric import clamp, finite, is_positive, positive, round_half_even
+from peerworth.functions.numeric import clamp, finite, is_positive, positive
 from peerworth.operators.frames import union_all
 from peerworth.operators.panel import with_sector, years_of_ticker
 from peerworth.plans.models.features import (
-    FEATURES,
     PLAUSIBLE_LOG_GROWTH,
     common_sectors,
     plausible_growth,
     with_features,
     with_vectors,
 )
+from peerworth.plans.models.regressions import logistic_predictions, ridge_predictions
 from peerworth.scratch import materialize
 from peerworth.sources.database import read_fundamentals
 
-# Sums are added up in the order in which tasks end. Rounding hides the last digits that this moves.
-PREDICTION_DECIMALS = 6
+GROWTH_FEATURES = ("growth", "usual_growth", "size", "operating_return")
+RISK_FEATURES = (*GROWTH_FEATURES, "net_return", "usual_net_return", "cash_return", "leverage")
 
 
-def ridge_predictions(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the ``prediction`` of a linear model of ``label``, fitted in one pass; 0 without training rows."""
-    if training.isEmpty():
-        return rows.withColumn("prediction", F.lit(0.0))
-    model = LinearRegression(solver="normal", regParam=0.002).fit(training)
-    return model.transform(rows).withColumn("prediction", round_half_even("prediction", PREDICTION_DECIMALS))
-
-
-def logistic_predictions(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the probability that ``label`` is 1. With one outcome only, that is its smoothed frequency."""
-    seen, hits = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if hits in (0, seen):
-        return rows.withColumn("prediction", F.lit((hits + 1) / (seen + 2)))
-    model = GeneralizedLinearRegression(family="binomial", regParam=0.05 / hits, tol=1e-3).fit(training)
-    return model.transform(rows).withColumn("prediction", round_half_even("prediction", PREDICTION_DECIMALS))
-
-
-def _year_ahead(companies: DataFrame, financials: DataFrame, amount: str) -> DataFrame:
+def _year_ahead(
+    companies: DataFrame, financials: DataFrame, amount: str, features: Sequence[str]
+) -> DataFrame:
     """Each listed statement's features, with the amount ``now`` and in its ``target_year``, the ``next``."""
     following = F.lead(F.struct("fiscal_year", "stored")).over(years_of_ticker())
     target_year = F.col("fiscal_year") + 1
@@ -54,7 +38,7 @@ def _year_ahead(companies: DataFrame, financials: DataFrame, amount: str) -> Dat
         target_year.alias("target_year"),
         F.col(amount).alias("now"),
         F.when(following["fiscal_year"] == target_year, following["stored"]).alias("next"),
-        *FEATURES,
+        *features,
     )
     return with_sector(steps, companies)
 
@@ -75,7 +59,7 @@ def _walk_forward(
 
 def predicted_revenues(companies: DataFrame, financials: DataFrame) -> DataFrame:
     """Last year's revenue, grown at the rate that a model across all companies expects."""
-    examples = _year_ahead(companies, financials, "revenue").where(is_positive("now"))
+    examples = _year_ahead(companies, financials, "revenue", GROWTH_FEATURES).where(is_positive("now"))
     labelled = examples.withColumn("label", plausible_growth(F.log(positive("next") / F.col("now"))))
     growth = F.exp(clamp("prediction", -PLAUSIBLE_LOG_GROWTH, PLAUSIBLE_LOG_GROWTH))
     return _walk_forward(labelled, financials, ridge_predictions).select(
@@ -89,7 +73,7 @@ def predicted_revenues(companies: DataFrame, financials: DataFrame) -> DataFrame
 
 def loss_probabilities(companies: DataFrame, financials: DataFrame) -> DataFrame:
     """The chance of a negative net income, from a logistic model across all companies."""
-    examples = _year_ahead(companies, financials, "net_income").where(F.isnotnull("now"))
+    examples = _year_ahead(companies, financials, "net_income", RISK_FEATURES).where(F.isnotnull("now"))
     labelled = examples.withColumn("label", (finite("next") < 0).cast("double"))
     return _walk_forward(labelled, financials, logistic_predictions).select(
         "ticker",

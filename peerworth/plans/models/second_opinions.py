@@ -20,7 +20,7 @@ from peerworth.plans.models.features import (
     with_usable_folds,
     with_vectors,
 )
-from peerworth.plans.models.forecasts import PREDICTION_DECIMALS, ridge_predictions
+from peerworth.plans.models.regressions import PREDICTION_DECIMALS, ridge_predictions
 from peerworth.scratch import materialize
 from peerworth.sources.database import read_fundamentals
 

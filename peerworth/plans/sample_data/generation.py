@@ -91,7 +91,7 @@ def invented_statements(seeds: DataFrame, years: range = SAMPLE_YEARS, seed: int
     """One statement per seeded company and year.
 
     Revenue compounds from the second year and equity from the first. A row repeats the draws of its
-    earlier years instead of looking back through a window, so nothing is shuffled.
+    earlier years instead of looking back through a window, so only the company list is shuffled.
     """
     revenue = F.col("base_revenue")
     equity = revenue * _draw(seed, "equity_per_revenue")
@@ -101,7 +101,7 @@ def invented_statements(seeds: DataFrame, years: range = SAMPLE_YEARS, seed: int
         if year != years[0]:
             revenue *= 1 + has_passed * F.col("growth") * _draw(seed, "growth_spread", F.lit(year))
 
-    statements = seeds.withColumn("fiscal_year", F.explode(F.lit(list(years))))
+    statements = seeds.hint("rebalance", "ticker").withColumn("fiscal_year", F.explode(F.lit(list(years))))
     statements = statements.withColumns({"revenue": revenue, "total_equity": equity})
     for amount, (base, purpose) in PROPORTIONS.items():
         statements = statements.withColumn(amount, F.expr(base) * _draw(seed, purpose, "fiscal_year"))

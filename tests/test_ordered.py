@@ -81,7 +81,7 @@ def test_neighbours_cross_the_cuts_even_past_short_slices(rows, skewed, size, re
 def test_percentiles_equal_average_ranks(rows, skewed, configure, limit):
     configure({MAX_GROUP_ROWS_SETTING: limit})
     metrics = ["value", "smooth", "gappy"]
-    result = by_id(with_percentiles(rows, ["team"], "id", metrics))
+    result = by_id(with_percentiles(rows, ["team"], metrics))
     for name in metrics:
         np.testing.assert_array_equal(result[f"{name}_pctile"], skewed.groupby("team")[name].rank(pct=True) * 100)
 
@@ -90,7 +90,7 @@ def test_percentiles_equal_average_ranks(rows, skewed, configure, limit):
 @given(st.lists(st.none() | st.sampled_from([0.0, -0.0, 1.0]) | st.floats(-1e9, 1e9), min_size=1, max_size=40))
 def test_percentiles_of_any_values_sum_to_the_same_total(spark, values):
     frame = spark.createDataFrame([(0, *pair) for pair in enumerate(values)], "team int, id int, x double")
-    percentiles = by_id(with_percentiles(frame, ["team"], "id", ["x"])).x_pctile.dropna()
+    percentiles = by_id(with_percentiles(frame, ["team"], ["x"])).x_pctile.dropna()
     present = sum(value is not None for value in values)
     assert len(percentiles) == present
     assert percentiles.sum() == pytest.approx(50 * (present + 1) if present else 0)

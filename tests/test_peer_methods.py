@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from peerworth import jobs
+from peerworth.operators.clipping import clip_outliers
 from peerworth.operators.frontier import pareto_layers
 from peerworth.operators.group_size import MAX_GROUP_ROWS_SETTING
 from peerworth.operators.neighbours import nearest_neighbours
@@ -36,16 +37,28 @@ def neighbour_recall(found: pd.DataFrame, points: pd.DataFrame, key: str, count:
     return (found.distance <= found[key].map(pd.Series(limits, points.index)) + 1e-9).mean()
 
 
-def test_clipped_benchmarks(spark, data_dir):
-    wanted = []
-    values = expected(data_dir, "peer_values").to_pandas().dropna()
-    for group, rows in values.groupby(["sector", "metric"]):
+def clipped(values: pd.DataFrame, by: list[str]) -> list[tuple]:
+    """Each group's values, clipped at three deviations until nothing is removed."""
+    results = []
+    for group, rows in values.groupby(by):
         kept, clippings = rows.value, 0
         while kept.nunique() > 1 and (far := (kept - kept.mean()).abs() > 3 * kept.std()).any():
             kept, clippings = kept[~far], clippings + 1
-        wanted.append((*group, len(rows), clippings, len(kept), kept.mean(), kept.min(), kept.max()))
-    assert max(row[3] for row in wanted) > 2
-    assert_same_rows(jobs.clipped_benchmarks(spark, data_dir), wanted)
+        results.append((*group, len(rows), clippings, len(kept), kept.mean(), kept.min(), kept.max()))
+    return results
+
+
+def test_clipped_benchmarks(spark, data_dir):
+    values = expected(data_dir, "peer_values").to_pandas().dropna()
+    assert_same_rows(jobs.clipped_benchmarks(spark, data_dir), clipped(values, ["sector", "metric"]))
+
+
+def test_clipping_goes_on_as_long_as_it_removes_something(spark):
+    shapes = {"heavy": np.random.default_rng(4).standard_cauchy(500), "equal": [0.1] * 30, "lone": [5.0]}
+    values = pd.concat(pd.DataFrame({"shape": name, "value": numbers}) for name, numbers in shapes.items())
+    wanted = clipped(values, ["shape"])
+    assert max(row[2] for row in wanted) > 5
+    assert_same_rows(clip_outliers(spark.createDataFrame(values), ["shape"]), wanted)
 
 
 def test_frontier_layers(spark, data_dir):
