@@ -38,4 +38,5 @@ class NewFolder:
             raise FileExistsError(path)
 
     def remove(self) -> None:
+        """Delete the folder with all that was written into it."""
         self._file_system.delete(self._location, True)

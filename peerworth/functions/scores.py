@@ -5,14 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerworth.functions.numeric import (
-    ColumnOrName,
-    as_column,
-    nonzero,
-    round_half_even,
-    row_mean,
-    row_sum,
-)
+from peerworth.functions.numeric import ColumnOrName, as_column, nonzero, round_half_even, row_mean, row_sum
 from peerworth.schemas import PRICE_METRICS, STRENGTH_METRICS, percentile_column
 
 # Chart geometry: each half of the leaderboard's bar, and the map's bubbles.

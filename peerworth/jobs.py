@@ -46,11 +46,7 @@ from peerworth.plans.peers.benchmarks import (
     sector_aggregate_multiples,
 )
 from peerworth.plans.peers.comparables import closest_peers_by_size, similar_companies
-from peerworth.plans.peers.pricing import (
-    capped_portfolio_weights,
-    peer_implied_price,
-    valuation_frontier_layers,
-)
+from peerworth.plans.peers.pricing import capped_portfolio_weights, peer_implied_price, valuation_frontier_layers
 from peerworth.plans.peers.regrouped import industry_valuation, peer_list_valuation
 from peerworth.plans.prices.performance import price_risk_profile, sector_price_index
 from peerworth.plans.prices.point_in_time import point_in_time_multiples
@@ -65,12 +61,7 @@ from peerworth.plans.reports.company_sheets import (
     kpi_sheet_labels,
 )
 from peerworth.plans.reports.coverage import coverage_summary, sector_directory
-from peerworth.plans.reports.leaderboards import (
-    peer_list_lookup,
-    top_picks_per_sector,
-    valuation_ledger,
-    valuation_map,
-)
+from peerworth.plans.reports.leaderboards import peer_list_lookup, top_picks_per_sector, valuation_ledger, valuation_map
 from peerworth.plans.reports.screens import company_screen, company_search, threshold_screen
 from peerworth.plans.sample_data.generation import (
     build_sample_database,

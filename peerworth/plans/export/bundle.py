@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerworth.concurrency import for_each
 from peerworth.operators.frames import to_long, union_all
 from peerworth.plans.valuation.derived_tables import rebuild_derived_tables
 from peerworth.schemas import EXPORTED_TABLES, STATEMENT_KEY, TEXT, Table
@@ -33,12 +34,15 @@ class Bundle(NamedTuple):
 
 def write_bundle(bundle: Bundle, folder: str) -> dict[str, int]:
     """Replace the five datasets and return their record counts. Yearly tables are in key order."""
-    counts = {}
-    for table, rows in zip(EXPORTED_TABLES, bundle, strict=True):
+
+    def export(table: Table) -> int:
         order = table.key if table.key == STATEMENT_KEY else ()
-        counts[table.name] = write_json(rows, folder, table, order)
-        log.info("Exported %d records of %s to %s", counts[table.name], table.name, folder)
-    return counts
+        count = write_json(getattr(bundle, table.name), folder, table, order)
+        log.info("Exported %d records of %s to %s", count, table.name, folder)
+        return count
+
+    counts = for_each(bundle.companies.sparkSession, EXPORTED_TABLES, export)
+    return {table.name: count for table, count in counts.items()}
 
 
 def read_bundle(spark: SparkSession, folder: str) -> Bundle:
@@ -93,7 +97,7 @@ def profile_columns(table: Table, rows: DataFrame) -> DataFrame:
 def _export_afresh(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     """Derive the tables from the current inputs, export them and return the folder."""
     inputs = read_fundamentals(spark, data_dir)
-    derived = rebuild_derived_tables(inputs, Database(spark, scratch_folder(spark)))
+    derived = rebuild_derived_tables(inputs, Database(spark, scratch_folder(spark)).replace)
     folder = output_dir or scratch_folder(spark)
     write_bundle(Bundle(inputs.companies, inputs.financials, *derived.values()), folder)
     return folder

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerworth.concurrency import for_each
 from peerworth.schemas import INPUT_TABLES
 from peerworth.scratch import scratch_folder
 from peerworth.sources.csv_files import read_csv, write_csv
@@ -11,8 +12,8 @@ from peerworth.sources.database import Fundamentals, read_fundamentals
 
 def write_input_files(inputs: Fundamentals, folder: str) -> None:
     """Replace the three CSV datasets in a folder."""
-    for table, rows in zip(INPUT_TABLES, inputs, strict=True):
-        write_csv(rows, folder, table)
+    spark = inputs.companies.sparkSession
+    for_each(spark, INPUT_TABLES, lambda table: write_csv(getattr(inputs, table.name), folder, table))
 
 
 def read_input_files(spark: SparkSession, folder: str) -> Fundamentals:

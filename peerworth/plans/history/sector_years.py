@@ -13,7 +13,7 @@ from peerworth.operators.percentiles import rank_bucket
 from peerworth.schemas import INT, LONG, STATEMENT_KEY, TEXT, YEARLY_RATIOS, Table, doubles
 from peerworth.scratch import materialize
 from peerworth.sources.database import output_database, read_fundamentals
-from peerworth.sources.partitioned import PartitionedTable, calendar_values
+from peerworth.sources.partitioned import partition_values
 
 SECTOR_YEAR = ("fiscal_year", "sector")
 BENCHMARK_HISTORY = Table(
@@ -54,13 +54,11 @@ def backfill_benchmark_history(
 ) -> DataFrame:
     """Store sector benchmarks by fiscal year: rebuild the given years, or else add the missing ones."""
     companies, financials, _ = read_fundamentals(spark, data_dir)
-    history = PartitionedTable(output_database(spark, output_dir), BENCHMARK_HISTORY, "fiscal_year")
+    history = output_database(spark, output_dir).partitioned(BENCHMARK_HISTORY, "fiscal_year")
     if years is None:
-        years = set(calendar_values(financials, "fiscal_year")).difference(history.partitions())
+        years = set(partition_values(financials, "fiscal_year")).difference(history.partitions())
     if years:
-        rebuilt = materialize(yearly_benchmarks(companies, financials, years))
-        covered = spark.range(1).select(F.explode(F.lit(list(years))).alias("fiscal_year"))
-        history.replace_partitions(rebuilt, covered)
+        history.replace_partitions(materialize(yearly_benchmarks(companies, financials, years)), covered=years)
     return history.read()
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerworth.concurrency import for_each
 from peerworth.plans.export.bundle import Bundle, read_bundle, write_bundle
 from peerworth.plans.ingest.strict_load import ValidatedDeliveries
 from peerworth.plans.reports.leaderboards import HEADLINE_COLUMNS, leaderboard, with_names
@@ -13,7 +14,6 @@ from peerworth.plans.valuation.derived_tables import rebuild_derived_tables
 from peerworth.schemas import CSV_LINES, EXPORTED_TABLES, INPUT_TABLES, INT, TEXT, Table
 from peerworth.sources.database import Database, output_database
 from peerworth.sources.deliveries import Deliveries
-from peerworth.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -22,14 +22,13 @@ RUN_PROGRESS = Table("run_progress", {"input_fingerprint": TEXT, "stages_done":
 
 def load_stage(lines: DataFrame, database: Database) -> None:
     """Validate the deliveries and replace the three input tables with what they add up to."""
-    inputs = ValidatedDeliveries(Deliveries(lines)).current_inputs()
-    for table, rows in zip(INPUT_TABLES, inputs, strict=True):
-        database.replace(table, rows)
+    validated = ValidatedDeliveries(Deliveries(lines))
+    for_each(database.spark, INPUT_TABLES, lambda table: database.replace(table, validated.current_rows(table)))
 
 
 def analytics_stage(database: Database) -> None:
     """Replace the three derived tables, from the stored inputs."""
-    rebuild_derived_tables(database.fundamentals(), database)
+    rebuild_derived_tables(database.fundamentals(), database.replace)
 
 
 def export_stage(database: Database) -> None:
@@ -47,7 +46,7 @@ def exported_leaderboard(database: Database) -> DataFrame:
 def run_stages(lines: DataFrame, database: Database) -> None:
     """Run the stages that are not done yet for exactly these lines; other lines start over."""
     stages = {"load": partial(load_stage, lines), "analytics": analytics_stage, "export": export_stage}
-    progress = SnapshotTable(database, RUN_PROGRESS)
+    progress = database.snapshots(RUN_PROGRESS)
     fingerprint = _fingerprint(lines)
 
     def record(stages_done: int) -> None:

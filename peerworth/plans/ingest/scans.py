@@ -5,16 +5,7 @@ from pyspark.sql import functions as F
 
 from peerworth.operators.constraints import missing_required, repeated_keys
 from peerworth.operators.frames import newest, union_all
-from peerworth.schemas import (
-    AMOUNTS,
-    COMPANIES,
-    CSV_LINES,
-    FINANCIALS,
-    INPUT_TABLES,
-    MARKET_DATA,
-    STATEMENT_KEY,
-    Table,
-)
+from peerworth.schemas import AMOUNTS, COMPANIES, CSV_LINES, FINANCIALS, INPUT_TABLES, MARKET_DATA, STATEMENT_KEY, Table
 from peerworth.sources.database import Database
 from peerworth.sources.deliveries import FILE_KEY, LINE_ORDER, Deliveries, line_fault
 

@@ -5,15 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerworth.concurrency import for_each
 from peerworth.functions.numeric import total
 from peerworth.operators.constraints import missing_required, orphans, repeated_keys
 from peerworth.operators.frames import newest, union_all
 from peerworth.plans.ingest.scans import open_deliveries
 from peerworth.schemas import COMPANIES, FINANCIALS, INPUT_TABLES, LONG, MARKET_DATA, Table
 from peerworth.scratch import materialize
-from peerworth.sources.database import Database, Fundamentals, output_database
+from peerworth.sources.database import Database, output_database
 from peerworth.sources.deliveries import Deliveries
-from peerworth.sources.partitioned import PartitionedTable
+from peerworth.sources.partitioned import partition_values
 
 FAULT_COUNTS = ("missing_files", "bad_lines", "null_violations", "duplicate_keys")
 ROW_COUNTS = {COMPANIES: "company_rows", FINANCIALS: "statement_rows", MARKET_DATA: "quote_rows"}
@@ -38,7 +39,8 @@ class ValidatedDeliveries:
     """
 
     def __init__(self, deliveries: Deliveries):
-        self._scans = {t: materialize(deliveries.scan(t).drop("content")) for t in INPUT_TABLES}
+        spark = deliveries.lines.sparkSession
+        self._scans = for_each(spark, INPUT_TABLES, lambda t: materialize(deliveries.scan(t).drop("content")))
         counts = [
             deliveries.lines.select("delivery_id").distinct(),
             _count_per_delivery(deliveries.headers, "files"),
@@ -59,9 +61,9 @@ class ValidatedDeliveries:
         rows = self._scans[table].join(self.accepted, "delivery_id", "left_semi")
         return rows.select(*table.columns, "delivery_id")
 
-    def current_inputs(self) -> Fundamentals:
-        """The three input tables, with each key taken from the newest accepted delivery that has it."""
-        return Fundamentals(*(newest(self.accepted_rows(t), t.key, ["delivery_id"]) for t in INPUT_TABLES))
+    def current_rows(self, table: Table) -> DataFrame:
+        """Each of the table's keys, with its row from the newest accepted delivery that has it."""
+        return newest(self.accepted_rows(table), table.key, ["delivery_id"])
 
 
 def _fault_counts(table: Table, scanned: DataFrame) -> list[DataFrame]:
@@ -75,13 +77,15 @@ def _fault_counts(table: Table, scanned: DataFrame) -> list[DataFrame]:
 
 def store_deliveries(validated: ValidatedDeliveries, target: Database) -> dict[Table, DataFrame]:
     """Replace the stored rows of each accepted delivery, and return scans of the three tables."""
-    stored = {}
-    for table in INPUT_TABLES:
+    accepted = partition_values(validated.accepted, "delivery_id")
+
+    def store(table: Table) -> DataFrame:
         per_delivery = table.extended(f"delivered_{table.name}", delivery_id=LONG)
-        destination = PartitionedTable(target, per_delivery, "delivery_id")
-        destination.replace_partitions(validated.accepted_rows(table), covered=validated.accepted)
-        stored[table] = destination.read()
-    return stored
+        destination = target.partitioned(per_delivery, "delivery_id")
+        destination.replace_partitions(validated.accepted_rows(table), covered=accepted)
+        return destination.read()
+
+    return for_each(target.spark, INPUT_TABLES, store)
 
 
 def load_report(verdicts: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:

@@ -5,19 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerworth.concurrency import for_each
 from peerworth.operators.frames import union_all
 from peerworth.schemas import CSV_LINES, INPUT_TABLES, LONG, STATEMENT_KEY, TEXT, Table
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database, output_database
-from peerworth.sources.deliveries import (
-    CSV_HEADERS,
-    FILE_KEY,
-    LINE_ORDER,
-    Deliveries,
-    header_lines,
-    line_fault,
-)
-from peerworth.sources.snapshots import SnapshotTable
+from peerworth.sources.deliveries import CSV_HEADERS, FILE_KEY, LINE_ORDER, Deliveries, header_lines, line_fault
 
 QUARANTINED_LINES = CSV_LINES.extended("quarantined_lines", reason=TEXT)
 
@@ -31,11 +24,11 @@ class TolerantLoader:
 
     def __init__(self, target: Database):
         self.tables = {
-            table: SnapshotTable(target, table.extended(delivery_id=LONG, line_no=LONG))
+            table: target.snapshots(table.extended(delivery_id=LONG, line_no=LONG))
             for table in INPUT_TABLES
         }
-        self.quarantine = SnapshotTable(target, QUARANTINED_LINES)
-        self._headers = SnapshotTable(target, CSV_HEADERS)
+        self.quarantine = target.snapshots(QUARANTINED_LINES)
+        self._headers = target.snapshots(CSV_HEADERS)
 
     def load(self, lines: DataFrame) -> dict[Table, DataFrame]:
         """Apply the lines. Returns them parsed per table, with a ``reason`` on the faulty ones.
@@ -48,10 +41,12 @@ class TolerantLoader:
         retried = held.join(new_headers, FILE_KEY, "left_semi").withColumnRenamed("reason", "held_for")
         deliveries = Deliveries(union_all([lines, retried]), headers)
 
-        parsed = {table: materialize(_with_reason(table, deliveries)) for table in INPUT_TABLES}
-        for table, rows in parsed.items():
+        def load_table(table: Table) -> DataFrame:
+            rows = materialize(_with_reason(table, deliveries))
             self.tables[table].upsert(rows.where(F.isnull("reason")), LINE_ORDER)
+            return rows
 
+        parsed = for_each(lines.sparkSession, INPUT_TABLES, load_table)
         faulty = union_all(parsed.values()).where(F.isnotnull("reason"))
         still_held = held.join(new_headers, FILE_KEY, "left_anti")
         self.quarantine.replace(still_held.unionByName(faulty.select(*held.columns)).distinct())

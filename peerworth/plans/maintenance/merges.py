@@ -31,7 +31,7 @@ from peerworth.schemas import (
 )
 from peerworth.sources.database import Database, output_database
 from peerworth.sources.rejects import Rejects
-from peerworth.sources.snapshots import SnapshotTable
+from peerworth.sources.snapshots import live_rows
 
 
 @dataclass(frozen=True)
@@ -46,21 +46,17 @@ class FeedMerge:
     order: tuple[str, ...]
     finite_columns: tuple[str, ...] = ()
 
-    def initial(self, stored: DataFrame) -> DataFrame:
-        """The stored rows, which no message has decided yet."""
-        return conform(with_finite(stored, self.finite_columns), self.merged)
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """Rows in the layout of the merged table. Stored rows get nulls for the deciding message."""
+        return conform(with_finite(rows, self.finite_columns), self.merged)
 
     def changes(self, messages: DataFrame) -> DataFrame:
         """One candidate row per usable message."""
-        return self.initial(self.as_rows(feeds.usable(messages, self.rules())))
+        return self.conformed(self.as_rows(feeds.usable(messages, self.rules())))
 
     def applied(self, stored: DataFrame, messages: DataFrame) -> DataFrame:
         """The table after the messages, without storing it."""
-        return _live(upsert(self.initial(stored), self.changes(messages), self.base.key, self.order))
-
-
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where("removed IS NOT TRUE").drop("removed") if "removed" in rows.columns else rows
+        return live_rows(upsert(self.conformed(stored), self.changes(messages), self.base.key, self.order))
 
 
 COMPANY_MERGE = FeedMerge(
@@ -98,15 +94,17 @@ class MergedTable:
 
     def __init__(self, merge: FeedMerge, source: Database, target: Database):
         self._merge = merge
-        self._stored = SnapshotTable(target, merge.merged, merge.initial(source.read(merge.base)))
+        self._stored = target.snapshots(merge.merged, merge.conformed(source.read(merge.base)))
         self.rejects = Rejects(target, merge.feed, merge.rules())
 
     def apply(self, messages: DataFrame) -> None:
+        """Merge any part of the feed."""
         self.rejects.set_aside(messages)
         self._stored.upsert(self._merge.changes(messages), self._merge.order)
 
     def read(self) -> DataFrame:
-        return _live(self._stored.read())
+        """The current rows, each with the message that decided it."""
+        return live_rows(self._stored.read())
 
 
 def _merge_whole_feed(merge: FeedMerge, source: Database, output_dir: str | None) -> DataFrame:

@@ -8,7 +8,6 @@ from peerworth.plans.maintenance.merges import FILING_MERGE
 from peerworth.schemas import ALL_METRICS, FILING_FEED, METRICS, STATEMENT_KEY
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database, output_database
-from peerworth.sources.snapshots import SnapshotTable
 
 
 def metric_changes(
@@ -53,7 +52,7 @@ def incremental_metrics_refresh(
     """Store the metrics, bring them up to date with the filing feed, and list the rows that changed."""
     source = Database(spark, data_dir)
     _, financials, market_data = source.fundamentals()
-    stored = SnapshotTable(output_database(spark, output_dir), METRICS)
+    stored = output_database(spark, output_dir).snapshots(METRICS)
     metrics = stored.replace(metric_panel(financials, market_data))
     changes = materialize(metric_changes(metrics, financials, market_data, source.read(FILING_FEED)))
     stored.replace(with_changes(metrics, changes))

@@ -2,7 +2,6 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,18 +67,14 @@ def plausible_growth(log_growth: Column) -> Column:
     return F.when(F.abs(log_growth) < PLAUSIBLE_LOG_GROWTH, log_growth)
 
 
-def common_sectors(rows: DataFrame) -> list[str]:
-    """The largest sectors, each of which gets a term of its own. The rest share the intercept."""
-    sizes = rows.groupBy("sector").count().orderBy(F.desc("count"), "sector")
-    return [row.sector for row in sizes.take(_SECTOR_FLAGS)]
+def model_terms(rows: DataFrame) -> list[Column]:
+    """The terms of a regression: the features that the rows have, gaps filled, and sector flags.
 
-
-def with_vectors(rows: DataFrame, sectors: list[str]) -> DataFrame:
-    """Add the ``features`` vector: the features in the rows, gaps filled, and a flag per sector."""
-    present = [name for name in rows.columns if name in FEATURES]
-    filled = [F.coalesce(name, F.lit(FEATURES[name].typical)) for name in present]
-    flags = [(F.col("sector") == sector).cast("double") for sector in sectors]
-    return rows.withColumn("features", array_to_vector(F.array(*filled, *flags)))
+    Only the largest sectors get a flag, which bounds the model. The rest share the intercept.
+    """
+    filled = [F.coalesce(name, F.lit(FEATURES[name].typical)) for name in rows.columns if name in FEATURES]
+    largest = rows.groupBy("sector").count().orderBy(F.desc("count"), "sector").take(_SECTOR_FLAGS)
+    return filled + [(F.col("sector") == row.sector).cast("double") for row in largest]
 
 
 def fold_of_statement() -> Column:

@@ -6,20 +6,15 @@ one after it. Each year has its own model, trained only on the years before it.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerworth.concurrency import for_each
 from peerworth.functions.numeric import clamp, finite, is_positive, positive
 from peerworth.operators.frames import union_all
 from peerworth.operators.panel import with_sector, years_of_ticker
-from peerworth.plans.models.features import (
-    PLAUSIBLE_LOG_GROWTH,
-    common_sectors,
-    plausible_growth,
-    with_features,
-    with_vectors,
-)
-from peerworth.plans.models.regressions import logistic_predictions, ridge_predictions
+from peerworth.plans.models.features import PLAUSIBLE_LOG_GROWTH, model_terms, plausible_growth, with_features
+from peerworth.plans.models.regressions import fit_logistic, fit_ridge
 from peerworth.scratch import materialize
 from peerworth.sources.database import read_fundamentals
 
@@ -44,17 +39,17 @@ def _year_ahead(
 
 
 def _walk_forward(
-    examples: DataFrame, financials: DataFrame, predict: Callable[[DataFrame, DataFrame], DataFrame]
+    examples: DataFrame, financials: DataFrame, fit: Callable[[DataFrame, Sequence[Column]], Column]
 ) -> DataFrame:
+    """The examples of the two target years, each with the ``prediction`` of its year's model."""
     examples, year = materialize(examples), F.col("target_year")
     latest = financials.agg(F.max("fiscal_year")).first()[0] or 0
 
     def predictions_for(target: int) -> DataFrame:
-        is_training = (year < target) & F.isnotnull("label")
-        rows = with_vectors(examples, common_sectors(examples.where(is_training)))
-        return predict(rows.where(is_training), rows.where(year == target))
+        training = examples.where((year < target) & F.isnotnull("label"))
+        return examples.where(year == target).withColumn("prediction", fit(training, model_terms(training)))
 
-    return union_all(map(predictions_for, (latest, latest + 1)))
+    return union_all(for_each(examples.sparkSession, (latest, latest + 1), predictions_for).values())
 
 
 def predicted_revenues(companies: DataFrame, financials: DataFrame) -> DataFrame:
@@ -62,7 +57,7 @@ def predicted_revenues(companies: DataFrame, financials: DataFrame) -> DataFrame
     examples = _year_ahead(companies, financials, "revenue", GROWTH_FEATURES).where(is_positive("now"))
     labelled = examples.withColumn("label", plausible_growth(F.log(positive("next") / F.col("now"))))
     growth = F.exp(clamp("prediction", -PLAUSIBLE_LOG_GROWTH, PLAUSIBLE_LOG_GROWTH))
-    return _walk_forward(labelled, financials, ridge_predictions).select(
+    return _walk_forward(labelled, financials, fit_ridge).select(
         "ticker",
         "target_year",
         F.col("now").alias("prior_revenue"),
@@ -75,7 +70,7 @@ def loss_probabilities(companies: DataFrame, financials: DataFrame) -> DataFrame
     """The chance of a negative net income, from a logistic model across all companies."""
     examples = _year_ahead(companies, financials, "net_income", RISK_FEATURES).where(F.isnotnull("now"))
     labelled = examples.withColumn("label", (finite("next") < 0).cast("double"))
-    return _walk_forward(labelled, financials, logistic_predictions).select(
+    return _walk_forward(labelled, financials, fit_logistic).select(
         "ticker",
         "target_year",
         (F.col("label") == 1).alias("actual_loss"),

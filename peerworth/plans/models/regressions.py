@@ -1,30 +1,43 @@
-"""Spark's linear and logistic regression over ``features`` and ``label``, safe for scarce data."""
+"""Linear and logistic regression of a ``label`` on a list of terms, safe for scarce data.
+
+Spark's estimators do the fitting. The fitted model comes back as an ordinary column expression, so
+predicting stays in generated code and no model object has to travel to the executors.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerworth.functions.numeric import round_half_even
+from peerworth.functions.numeric import round_half_even, total
 
 # Sums are added up in the order in which tasks end. Rounding hides the last digits that this moves.
 PREDICTION_DECIMALS = 5
 
 
-def ridge_predictions(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the ``prediction`` of a lightly penalised linear model; 0 without training rows."""
+def fit_ridge(training: DataFrame, terms: Sequence[Column]) -> Column:
+    """The prediction of a lightly penalised linear model; 0 without training rows."""
     if training.isEmpty():
-        return rows.withColumn("prediction", F.lit(0.0))
-    predicted = LinearRegression(solver="normal", regParam=0.002).fit(training).transform(rows)
-    return predicted.withColumn("prediction", round_half_even("prediction", PREDICTION_DECIMALS))
+        return F.lit(0.0)
+    prediction = _weighted_sum(LinearRegression(solver="normal", regParam=0.002), training, terms)
+    return round_half_even(prediction, PREDICTION_DECIMALS)
 
 
-def logistic_predictions(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the probability that the label is 1. With one outcome only, that is its smoothed frequency."""
+def fit_logistic(training: DataFrame, terms: Sequence[Column]) -> Column:
+    """The probability that the label is 1. With one outcome only, that is its smoothed frequency."""
     seen, hits = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if hits in (0, seen):
-        return rows.withColumn("prediction", F.lit((hits + 1) / (seen + 2)))
-    predicted = LogisticRegression(regParam=0.001, maxIter=25).fit(training).transform(rows)
-    probability = vector_to_array(F.col("probability"))[1]
-    return predicted.withColumn("prediction", round_half_even(probability, PREDICTION_DECIMALS))
+        return F.lit((hits + 1) / (seen + 2))
+    log_odds = _weighted_sum(LogisticRegression(regParam=0.001, maxIter=25), training, terms)
+    return round_half_even(1 / (1 + F.exp(-log_odds)), PREDICTION_DECIMALS)
+
+
+def _weighted_sum(
+    estimator: LinearRegression | LogisticRegression, training: DataFrame, terms: Sequence[Column]
+) -> Column:
+    model = estimator.fit(training.select("label", array_to_vector(F.array(*terms)).alias("features")))
+    weights = model.coefficients.toArray().tolist()
+    return total(term * weight for term, weight in zip(terms, weights, strict=True)) + model.intercept

@@ -7,20 +7,19 @@ company's own quote or label never shapes the opinion that it is compared with.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerworth.concurrency import for_each
 from peerworth.functions.metrics import price_to_book
 from peerworth.functions.numeric import clamp, round_half_even, row_sum
-from peerworth.operators.frames import union_all
 from peerworth.operators.panel import latest_year, quote_amounts, with_sector
 from peerworth.plans.models.features import (
     FEATURES,
     FOLDS,
-    common_sectors,
     fold_of_statement,
+    model_terms,
     with_features,
     with_usable_folds,
-    with_vectors,
 )
-from peerworth.plans.models.regressions import PREDICTION_DECIMALS, ridge_predictions
+from peerworth.plans.models.regressions import PREDICTION_DECIMALS, fit_ridge
 from peerworth.scratch import materialize
 from peerworth.sources.database import read_fundamentals
 
@@ -50,14 +49,11 @@ def fair_price_to_book(companies: DataFrame, financials: DataFrame, market_data:
         .select("ticker", "sector", "fold", price_to_book().alias("pb_ratio"), *FEATURES)
         .withColumn("label", clamp(F.log("pb_ratio"), *LOG_PB_RANGE))
     )
-    is_labelled, fold = F.isnotnull("label"), F.col("fold")
-    rows = with_vectors(peers, common_sectors(peers))
-    predictions = union_all(
-        ridge_predictions(rows.where(is_labelled & (fold != held_out)), rows.where(fold == held_out))
-        for held_out in range(FOLDS)
-    )
-    predicted_pb = F.exp(clamp("prediction", *LOG_PB_RANGE))
-    return predictions.select("ticker", "sector", "pb_ratio", predicted_pb.alias("predicted_pb"))
+    terms, labelled, fold = model_terms(peers), peers.where(F.isnotnull("label")), F.col("fold")
+    models = for_each(peers.sparkSession, range(FOLDS), lambda own: fit_ridge(labelled.where(fold != own), terms))
+    log_pb = F.coalesce(*(F.when(fold == own, model) for own, model in models.items()))
+    predicted_pb = F.exp(clamp("log_pb", *LOG_PB_RANGE)).alias("predicted_pb")
+    return peers.withColumn("log_pb", log_pb).select("ticker", "sector", "pb_ratio", predicted_pb)
 
 
 def suggested_sectors(companies: DataFrame, financials: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import ColumnOrName, total
+from peerworth.operators.frames import no_rows
 from peerworth.operators.peers import complete_profiles, peer_set, scored
 from peerworth.schemas import INT, PERCENTILES, RANKED_METRICS, TEXT, Table, doubles, percentile_column
 from peerworth.scratch import materialize
-from peerworth.sources.database import no_rows, read_fundamentals
+from peerworth.sources.database import read_fundamentals
 
 FEWEST_POINTS = 3
 FACTORS = 3

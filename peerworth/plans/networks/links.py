@@ -17,16 +17,13 @@ def final_tickers(companies: DataFrame, company_feed: DataFrame) -> DataFrame:
     changes = usable(company_feed, change_rules()).select("ticker", "kind", "successor", *CHANGE_ORDER)
     decided = materialize(newest(changes, ["ticker"], CHANGE_ORDER))
     paths = follow_links(decided.where("kind = 'delist'").selectExpr("ticker AS node", "successor AS target"))
-    is_listed = F.coalesce(F.col("kind") == "upsert", F.isnotnull("sector"))
-    status = F.when(F.isnull("hops"), "loop").when(is_listed, "listed").otherwise("ended")
+    untouched = companies.join(decided, "ticker", "left_anti").select("ticker")
+    listed = untouched.unionByName(decided.where("kind = 'upsert'").select("ticker"))
+    status = F.when(F.isnull("hops"), "loop").when(F.col("listed"), "listed").otherwise("ended")
     return (
         # A loop joins under its own ticker, so that loops do not pile up on one null key.
         paths.withColumn("ticker", F.coalesce("end", "node"))
-        .join(
-            materialize(decided.join(companies, "ticker", "full").select("ticker", "kind", "sector")),
-            "ticker",
-            "left",
-        )
+        .join(listed.withColumn("listed", F.lit(True)), "ticker", "left")
         .select(
             F.col("node").alias("ticker"),
             F.col("end").alias("final_ticker"),

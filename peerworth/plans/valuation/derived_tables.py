@@ -1,30 +1,38 @@
 """Compute and store the metrics, sector benchmark and valuation tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerworth.concurrency import for_each
 from peerworth.functions.metrics import earnings_per_share, enterprise_value
 from peerworth.functions.numeric import total
 from peerworth.operators.frames import union_all
 from peerworth.operators.panel import PANEL_COLUMNS, metric_panel
 from peerworth.operators.peers import benchmarks, peer_metrics, peer_set, scored
-from peerworth.schemas import COMPARATIVE_VALUATION, METRICS, MULTIPLES, SECTOR_BENCHMARKS, Table
+from peerworth.schemas import COMPARATIVE_VALUATION, DERIVED_TABLES, METRICS, MULTIPLES, SECTOR_BENCHMARKS, Table
 from peerworth.scratch import materialize
-from peerworth.sources.database import Database, Fundamentals, output_database, read_fundamentals
+from peerworth.sources.database import Fundamentals, output_database, read_fundamentals
 
 _DISTINCT_COUNTS = {"tickers": "ticker", "fiscal_years": "fiscal_year", "sectors": "sector"}
 
 
-def rebuild_derived_tables(inputs: Fundamentals, target: Database) -> dict[Table, DataFrame]:
-    """Replace the three derived tables and return scans of them.
+def rebuild_derived_tables(
+    inputs: Fundamentals, replace: Callable[[Table, DataFrame], DataFrame]
+) -> dict[Table, DataFrame]:
+    """Store the three derived tables through ``replace``, and return scans of them.
 
     All three come from the files that the inputs listed when they were opened, and none depends on
     its own earlier contents, so a stopped run is mended by running again.
     """
-    metrics = target.replace(METRICS, metric_panel(inputs.financials, inputs.market_data))
-    valuation = target.replace(COMPARATIVE_VALUATION, scored(peer_set(*inputs), keep=PANEL_COLUMNS))
-    sectors = target.replace(SECTOR_BENCHMARKS, benchmarks(valuation))
-    return {METRICS: metrics, SECTOR_BENCHMARKS: sectors, COMPARATIVE_VALUATION: valuation}
+    builders = {
+        METRICS: lambda: metric_panel(inputs.financials, inputs.market_data),
+        COMPARATIVE_VALUATION: lambda: scored(peer_set(*inputs), keep=PANEL_COLUMNS),
+    }
+    stored = for_each(inputs.companies.sparkSession, builders, lambda table: replace(table, builders[table]()))
+    stored[SECTOR_BENCHMARKS] = replace(SECTOR_BENCHMARKS, benchmarks(stored[COMPARATIVE_VALUATION]))
+    return {table: stored[table] for table in DERIVED_TABLES}
 
 
 def describe_table(table: Table, rows: DataFrame) -> DataFrame:
@@ -67,7 +75,8 @@ def refresh_analytics(spark: SparkSession, data_dir: str, output_dir: str | None
 
     ``output_dir`` may be ``data_dir`` itself: the input tables are never written.
     """
-    stored = rebuild_derived_tables(read_fundamentals(spark, data_dir), output_database(spark, output_dir))
+    target = output_database(spark, output_dir)
+    stored = rebuild_derived_tables(read_fundamentals(spark, data_dir), target.replace)
     return union_all(describe_table(table, rows) for table, rows in stored.items())
 
 

@@ -88,6 +88,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in table order."""
         return list(self.types)
 
     @property
@@ -97,6 +98,7 @@ class Table:
 
     @property
     def schema(self) -> StructType:
+        """The Spark schema. Every field is nullable, as in any Parquet table."""
         return StructType([StructField(name, kind) for name, kind in self.types.items()])
 
     def extended(self, name: str | None = None, /, **types: DataType) -> "Table":

@@ -19,6 +19,7 @@ _DIALECT = {
 
 
 def csv_path(folder: str, table: Table) -> str:
+    """Where the table's CSV dataset lies."""
     return f"{folder}/{table.name}.csv"
 
 

@@ -1,15 +1,20 @@
-"""A database is a folder with one Parquet file or folder ``<table>.parquet`` per table."""
+"""A database is a folder of Parquet tables.
+
+A table is the file or folder ``<table>.parquet``, or else ``<table>.snapshots`` if jobs update it in place.
+"""
 
 import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerworth import files
 from peerworth.operators.constraints import conform
+from peerworth.operators.frames import no_rows
 from peerworth.schemas import INPUT_TABLES, Table
 from peerworth.scratch import scratch_folder
+from peerworth.sources.partitioned import PartitionedTable
+from peerworth.sources.snapshots import SnapshotTable, current_snapshot, live_rows
 
 
 class Fundamentals(NamedTuple):
@@ -20,11 +25,6 @@ class Fundamentals(NamedTuple):
     market_data: DataFrame
 
 
-def no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    """An empty table. The optimizer knows it to be empty and drops joins and unions with it."""
-    return spark.range(1).select(F.lit(None).cast(table.schema).alias("row")).select("row.*").limit(0)
-
-
 class Database:
     """The tables in one folder, always read and written with their declared schemas."""
 
@@ -33,16 +33,27 @@ class Database:
         self.location = str(location).rstrip("/")
 
     def path(self, table: Table) -> str:
+        """Where a plain table lies."""
         return f"{self.location}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
+        """The table's current rows, in either layout."""
+        if not files.exists(self.spark, self.path(table)):
+            snapshot = self._read_snapshot(table.name)
+            if snapshot is not None:
+                return conform(snapshot, table)
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
+    def _read_snapshot(self, name: str) -> DataFrame | None:
+        folder = current_snapshot(self.spark, f"{self.location}/{name}.snapshots")
+        return None if folder is None else live_rows(self.spark.read.parquet(folder))
+
     def fundamentals(self) -> Fundamentals:
+        """The three input tables."""
         return Fundamentals(*map(self.read, INPUT_TABLES))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up each new file once."""
+        """A plain table as a stream that picks up each new file once."""
         reader = self.spark.readStream.schema(table.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -51,24 +62,36 @@ class Database:
         return reader.parquet(f"{literal_location}/{{{table.name}.parquet}}")
 
     def create(self, table: Table) -> None:
-        """Start the table afresh, typed and empty."""
+        """Start a plain table afresh, typed and empty."""
         self.replace(table, no_rows(self.spark, table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, bound to the table's columns by name."""
+        """Add rows to a plain table, bound to its columns by name."""
         conform(rows, table).write.mode("append").parquet(self.path(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table's rows and schema, and return a scan of what was stored."""
+        """Replace a plain table's rows and schema, and return a scan of what was stored."""
         conform(rows, table).write.mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
+    def partitioned(self, table: Table, column: str) -> PartitionedTable:
+        """Open a plain table for work on single partitions."""
+        return PartitionedTable(self.spark, self.path(table), table, column)
+
+    def snapshots(self, table: Table, initial: DataFrame | None = None) -> SnapshotTable:
+        """Open a table for updates in place."""
+        return SnapshotTable(self.spark, f"{self.location}/{table.name}.snapshots", table, initial)
+
     def register_views(self) -> None:
         """Make every table of the folder available to ``spark.sql`` under its name."""
-        for entry in files.children(self.spark, self.location):
-            name, _, extension = entry.rpartition(".")
-            if extension == "parquet" and name.isidentifier():
-                self.spark.read.parquet(f"{self.location}/{entry}").createOrReplaceTempView(name)
+        entries = files.children(self.spark, self.location)
+        for name in {entry.partition(".")[0] for entry in entries}:
+            if f"{name}.parquet" in entries:
+                rows = self.spark.read.parquet(f"{self.location}/{name}.parquet")
+            else:
+                rows = self._read_snapshot(name)
+            if rows is not None:
+                rows.createOrReplaceTempView(f"`{name}`")
 
 
 def read_fundamentals(spark: SparkSession, data_dir: str) -> Fundamentals:

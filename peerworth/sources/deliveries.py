@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from peerworth import files
 from peerworth.functions import csv_fields
 from peerworth.operators.constraints import conform, missing_required
-from peerworth.operators.frames import union_all
+from peerworth.operators.frames import no_rows, union_all
 from peerworth.operators.ordered import numbered
 from peerworth.schemas import CSV_LINES, DATE, DOUBLE, INPUT_TABLES, INT, LONG, TEXT, Table
 from peerworth.scratch import materialize
 from peerworth.sources.csv_files import csv_path
-from peerworth.sources.database import no_rows
 
 FILE_KEY = ["delivery_id", "dataset"]
 LINE_ORDER = ("delivery_id", "line_no")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.operators.constraints import conform
@@ -11,6 +11,7 @@ from peerworth.schemas import Table
 
 
 def json_path(folder: str, table: Table) -> str:
+    """Where the table's JSON dataset lies."""
     return f"{folder}/{table.name}.json"
 
 
@@ -26,11 +27,10 @@ def write_json(rows: DataFrame, folder: str, table: Table, order: Sequence[str]
 
     An order runs through the part files, taken by name.
     """
-    rows, written = conform(rows, table), Observation()
+    rows = conform(rows, table)
     records = json_records(rows.orderBy(*order) if order else rows)
-    counted = records.observe(written, F.count("*").alias("records"))
-    counted.write.mode("overwrite").text(json_path(folder, table))
-    return written.get["records"]
+    records.write.mode("overwrite").text(json_path(folder, table))
+    return rows.count()
 
 
 def read_json(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -3,84 +3,79 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from peerworth import files
 from peerworth.operators.constraints import conform
+from peerworth.operators.frames import no_rows
 from peerworth.schemas import DATE, Table
-from peerworth.sources.database import Database, no_rows
 
 
-def calendar_values(rows: DataFrame, column: str) -> list:
-    """The distinct dates or years in a column, in order. The calendar bounds their number."""
+def partition_values(rows: DataFrame, column: str) -> list:
+    """The distinct values of a partition column, in order: one per folder, however many rows there are."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
 class PartitionedTable:
-    """An ordinary Parquet table, partitioned by one non-null date or integer column."""
+    """An ordinary Parquet table with one writer, partitioned by one non-null date or integer column."""
 
-    def __init__(self, database: Database, table: Table, column: str):
-        self.table = table
-        self.column = column
-        self._spark = database.spark
-        self._path = database.path(table)
+    def __init__(self, spark: SparkSession, path: str, table: Table, column: str):
+        self._spark = spark
+        self._path = path
+        self._table = table
+        self._column = column
 
-    def _folder(self, partition: object) -> str:
-        return f"{self.column}={partition}"
-
-    def _is_new(self) -> bool:
-        return not files.exists(self._spark, self._path)
+    def _folder(self, partition: date | int) -> str:
+        return f"{self._path}/{self._column}={partition}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        balanced = conform(rows, self.table).hint("rebalance", self.column)
-        return balanced.write.partitionBy(self.column)
+        balanced = conform(rows, self._table).hint("rebalance", self._column)
+        return balanced.write.partitionBy(self._column)
 
     def partitions(self) -> list:
         """The values that have a folder, in order."""
-        parse = date.fromisoformat if self.table.types[self.column] == DATE else int
-        prefix, names = self._folder(""), files.children(self._spark, self._path)
+        parse = date.fromisoformat if self._table.types[self._column] == DATE else int
+        prefix, names = f"{self._column}=", files.children(self._spark, self._path)
         return sorted(parse(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or only the given partitions without listing the files of the others."""
         if partitions is None:
-            paths = [] if self._is_new() else [self._path]
+            paths = [self._path] if files.exists(self._spark, self._path) else []
         else:
-            wanted = set(partitions).intersection(self.partitions())
-            paths = [f"{self._path}/{self._folder(partition)}" for partition in wanted]
+            paths = list(map(self._folder, set(partitions).intersection(self.partitions())))
         if not paths:
-            return no_rows(self._spark, self.table)
-        reader = self._spark.read.schema(self.table.schema).option("basePath", self._path)
-        return reader.parquet(*paths).select(*self.table.columns)
+            return no_rows(self._spark, self._table)
+        reader = self._spark.read.schema(self._table.schema).option("basePath", self._path)
+        return reader.parquet(*paths).select(*self._table.columns)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key that is not stored yet. A key must always fall in the same partition."""
-        key = list(self.table.key)
-        rows = conform(rows, self.table)
+        key, rows = list(self._table.key), conform(rows, self._table)
         once = rows.dropDuplicates(key)
-        if self._is_new():
+        if not files.exists(self._spark, self._path):
             return once
-        return once.join(self.read(calendar_values(rows, self.column)), key, "left_anti")
+        return once.join(self.read(partition_values(rows, self._column)), key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows to the partitions in which they fall."""
         self._writer(rows).mode("append").parquet(self._path)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add each key once. Repeating a write that stopped halfway adds just what is missing."""
         self.append(self.unseen(rows))
 
-    def replace_partitions(self, rows: DataFrame, covered: DataFrame | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, covered: Collection = ()) -> None:
         """Replace the partitions in which the rows fall, leaving the others untouched.
 
-        ``covered`` lists, in the partition column, all partitions that the rows stand for. Those of
-        them that hold stored rows but get no new ones are emptied.
+        ``covered`` lists partitions that the rows stand for even if none falls there: those are emptied.
         """
-        if covered is not None and not self._is_new():
-            unfilled = covered.select(self.column).distinct().subtract(rows.select(self.column).distinct())
-            stale = self.read([row[0] for row in unfilled.collect()])
-            nothing = no_rows(self._spark, self.table).drop(self.column)
-            for partition in calendar_values(stale, self.column):
-                nothing.write.mode("overwrite").parquet(f"{self._path}/{self._folder(partition)}")
+        stored = set(covered).intersection(self.partitions()) if covered else set()
+        if stored:
+            outdated = self.read(stored.difference(partition_values(rows, self._column)))
+            nothing = no_rows(self._spark, self._table).drop(self._column)
+            for partition in partition_values(outdated, self._column):
+                nothing.write.mode("overwrite").parquet(self._folder(partition))
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self._path)

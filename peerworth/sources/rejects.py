@@ -7,7 +7,6 @@ from peerworth.functions.times import utc_date
 from peerworth.operators.feeds import Rules, unusable
 from peerworth.schemas import DATE, TEXT, Table
 from peerworth.sources.database import Database
-from peerworth.sources.partitioned import PartitionedTable
 
 
 class Rejects:
@@ -15,7 +14,7 @@ class Rejects:
 
     def __init__(self, target: Database, feed: Table, rules: Rules):
         table = feed.extended(f"rejected_{feed.name}", reason=TEXT, received_month=DATE)
-        self._stored = PartitionedTable(target, table, "received_month")
+        self._stored = target.partitioned(table, "received_month")
         self._rules = rules
 
     def set_aside(self, messages: DataFrame) -> None:
@@ -24,4 +23,5 @@ class Rejects:
         self._stored.append_unseen(unusable(messages, self._rules).withColumn("received_month", month))
 
     def read(self) -> DataFrame:
+        """All messages that were set aside so far."""
         return self._stored.read().drop("received_month")

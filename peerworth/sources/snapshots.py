@@ -1,4 +1,4 @@
-"""Tables that are updated from their own contents.
+"""Tables that are updated from their own contents, or while others read them.
 
 Parquet cannot be changed in place, and overwriting a table loses it if the job stops halfway. So each
 update writes a new numbered folder, and readers take the newest one that Spark has marked complete.
@@ -7,58 +7,72 @@ update writes a new numbered folder, and readers take the newest one that Spark
 from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from peerworth import files
 from peerworth.operators.constraints import conform
-from peerworth.operators.frames import newest, upsert
+from peerworth.operators.frames import newest, no_rows, upsert
 from peerworth.schemas import Table
-from peerworth.sources.database import Database, no_rows
 
 # The snapshot before the current one stays, for readers that are still at work on it.
 _SNAPSHOTS_KEPT = 2
 
 
-class SnapshotTable:
-    """A table with one writer, stored as ``<table>.snapshots/<number>``.
+def _numbers(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name) for name in files.children(spark, path) if name.isdigit())
+
+
+def current_snapshot(spark: SparkSession, path: str) -> str | None:
+    """The folder of a table's newest complete snapshot, if it has one."""
+    folders = (f"{path}/{number}" for number in reversed(_numbers(spark, path)))
+    return next((folder for folder in folders if files.exists(spark, f"{folder}/_SUCCESS")), None)
+
 
-    Until its first update it holds the ``initial`` rows, or none.
-    """
+def live_rows(rows: DataFrame) -> DataFrame:
+    """The rows without those that only mark a key as ``removed``."""
+    return rows.where("removed IS NOT TRUE").drop("removed") if "removed" in rows.columns else rows
+
+
+class SnapshotTable:
+    """A table with one writer. Until its first update it holds the ``initial`` rows, or none."""
 
-    def __init__(self, database: Database, table: Table, initial: DataFrame | None = None):
-        self.table = table
-        self._spark = database.spark
-        self._path = f"{database.location}/{table.name}.snapshots"
+    def __init__(self, spark: SparkSession, path: str, table: Table, initial: DataFrame | None = None):
+        self._spark = spark
+        self._path = path
+        self._table = table
         self._initial = initial
         self._written: deque[files.NewFolder] = deque()
 
-    def _numbers(self) -> list[int]:
-        return sorted(int(name) for name in files.children(self._spark, self._path) if name.isdigit())
+    def is_stored(self) -> bool:
+        """Whether any update has been completed."""
+        return current_snapshot(self._spark, self._path) is not None
 
     def read(self) -> DataFrame:
-        for number in reversed(self._numbers()):
-            if files.exists(self._spark, f"{self._path}/{number}/_SUCCESS"):
-                return self._spark.read.schema(self.table.schema).parquet(f"{self._path}/{number}")
-        if self._initial is None:
-            return no_rows(self._spark, self.table)
-        return conform(self._initial, self.table)
+        """The current contents, markers of removed keys included."""
+        folder = current_snapshot(self._spark, self._path)
+        if folder is not None:
+            return self._spark.read.schema(self._table.schema).parquet(folder)
+        if self._initial is not None:
+            return conform(self._initial, self._table)
+        return no_rows(self._spark, self._table)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the next snapshot and return a scan of it.
 
         Outdated snapshots are removed if this object wrote them; those of earlier runs are left.
         """
-        folder = files.NewFolder(self._spark, f"{self._path}/{max(self._numbers(), default=0) + 1}")
-        writer = conform(rows, self.table).write
+        number = max(_numbers(self._spark, self._path), default=0) + 1
+        folder = files.NewFolder(self._spark, f"{self._path}/{number}")
+        writer = conform(rows, self._table).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)
         self._written.append(folder)
         if len(self._written) > _SNAPSHOTS_KEPT:
             self._written.popleft().remove()
-        return self._spark.read.schema(self.table.schema).parquet(folder.path)
+        return self.read()
 
     def upsert(self, changes: DataFrame, order: Sequence[str]) -> DataFrame:
         """Keep, per key, the stored or changed row with the greatest ``order``."""
-        changes = conform(changes, self.table)
-        if self._initial is None and not self._numbers():
-            return self.replace(newest(changes, self.table.key, order))
-        return self.replace(upsert(self.read(), changes, self.table.key, order))
+        changes = conform(changes, self._table)
+        if self._initial is None and not self.is_stored():
+            return self.replace(newest(changes, self._table.key, order))
+        return self.replace(upsert(self.read(), changes, self._table.key, order))

@@ -8,24 +8,12 @@ from pyspark.sql import functions as F
 from peerworth.functions.metrics import price_to_earnings
 from peerworth.functions.numeric import is_positive
 from peerworth.operators.feeds import MAX_DELAY_HOURS, QUOTE_ORDER
-from peerworth.operators.frames import newest
+from peerworth.operators.frames import newest, union_all
 from peerworth.operators.ordered import nearby
 from peerworth.operators.panel import latest_year_statements, with_sector
-from peerworth.schemas import (
-    COMPANIES,
-    DATE,
-    DOUBLE,
-    FINANCIALS,
-    LONG,
-    SECTOR_ASSUMPTIONS,
-    TEXT,
-    UTC_TIME,
-    Table,
-)
+from peerworth.schemas import COMPANIES, DATE, DOUBLE, FINANCIALS, LONG, SECTOR_ASSUMPTIONS, TEXT, UTC_TIME, Table
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database, output_database
-from peerworth.sources.partitioned import PartitionedTable
-from peerworth.sources.snapshots import SnapshotTable
 from peerworth.streaming.counted_quotes import COUNTED_QUOTES, counted_quote_stream
 from peerworth.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -77,19 +65,20 @@ class AlertKeeper:
     """
 
     def __init__(self, target: Database, watched: DataFrame):
-        self.alerts = PartitionedTable(target, VALUATION_ALERTS, "quote_date")
-        self._log = PartitionedTable(target, ZONED_QUOTES, "quote_date")
-        self._settled = SnapshotTable(target, SETTLED_ZONES)
+        self.alerts = target.partitioned(VALUATION_ALERTS, "quote_date")
+        self._log = target.partitioned(ZONED_QUOTES, "quote_date")
+        self._settled = target.snapshots(SETTLED_ZONES)
         self._watched = materialize(watched)
 
     def apply(self, quotes: DataFrame) -> None:
+        """Take a batch of counted quotes with their ``received_at``."""
         fresh = materialize(self._log.unseen(with_zones(quotes, self._watched)))
         earliest = fresh.agg(F.min("quote_date")).first()[0]
         if earliest is None:
             return
         opening, since = self._opening_zones(earliest)
-        unsettled = self._log.read([day for day in self._log.partitions() if day >= since]).unionByName(fresh)
-        timeline = opening.unionByName(unsettled)
+        unsettled = [day for day in self._log.partitions() if day >= since]
+        timeline = union_all([opening, self._log.read(unsettled), fresh])
         self.alerts.replace_partitions(materialize(zone_changes(timeline)), covered=unsettled)
 
         last_receipt = quotes.agg(F.max("received_at")).first()[0]

@@ -10,8 +10,7 @@ from peerworth.operators.panel import QUOTE_AMOUNTS, latest_year_statements
 from peerworth.schemas import DATE, FINANCIALS, LONG, MULTIPLES, QUOTE_FEED, TEXT, UTC_TIME, Table, doubles
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database, output_database
-from peerworth.sources.partitioned import PartitionedTable, calendar_values
-from peerworth.sources.snapshots import SnapshotTable
+from peerworth.sources.partitioned import partition_values
 from peerworth.streaming.counted_quotes import COUNTED_QUOTES, counted_quote_stream
 from peerworth.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -48,12 +47,13 @@ class BarKeeper:
     """Rebuilds the bars of just those days for which a batch brings new quotes."""
 
     def __init__(self, target: Database):
-        self.bars = PartitionedTable(target, DAILY_BARS, "quote_date")
-        self._log = PartitionedTable(target, COUNTED_QUOTES.extended("bar_quotes"), "quote_date")
+        self.bars = target.partitioned(DAILY_BARS, "quote_date")
+        self._log = target.partitioned(COUNTED_QUOTES.extended("bar_quotes"), "quote_date")
 
     def apply(self, quotes: DataFrame) -> None:
+        """Take a batch of counted quotes."""
         fresh = materialize(self._log.unseen(quotes))
-        whole_days = self._log.read(calendar_values(fresh, "quote_date")).unionByName(fresh)
+        whole_days = self._log.read(partition_values(fresh, "quote_date")).unionByName(fresh)
         self.bars.replace_partitions(daily_bars(whole_days))
         self._log.append(fresh)
 
@@ -77,7 +77,7 @@ def stream_live_multiples(
     """
     source, target = Database(spark, data_dir), output_database(spark, output_dir)
     statements = materialize(latest_year_statements(source.read(FINANCIALS)))
-    live = SnapshotTable(target, LIVE_MULTIPLES)
+    live = target.snapshots(LIVE_MULTIPLES)
 
     def revalue(quotes: DataFrame) -> None:
         priced = with_finite(quotes, QUOTE_AMOUNTS).join(statements, "ticker", "left")

@@ -9,7 +9,6 @@ from peerworth.operators.frames import union_all
 from peerworth.plans.ingest.tolerant_load import TolerantLoader
 from peerworth.schemas import CSV_LINES, DATE, FINANCIALS, QUOTE_FEED
 from peerworth.sources.database import Database, output_database
-from peerworth.sources.partitioned import PartitionedTable
 from peerworth.sources.rejects import Rejects
 from peerworth.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -24,10 +23,11 @@ class QuoteArchive:
     """
 
     def __init__(self, target: Database):
-        self.quotes = PartitionedTable(target, QUOTE_ARCHIVE, "quote_date")
+        self.quotes = target.partitioned(QUOTE_ARCHIVE, "quote_date")
         self.rejects = Rejects(target, QUOTE_FEED, quote_rules())
 
     def apply(self, messages: DataFrame) -> None:
+        """Take a batch of raw quote messages."""
         self.quotes.append_unseen(usable_quotes(messages))
         self.rejects.set_aside(messages)
 

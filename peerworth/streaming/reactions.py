@@ -14,7 +14,7 @@ from peerworth.operators.ordered import running
 from peerworth.schemas import DATE, DOUBLE, FILING_FEED, INT, LONG, TEXT, UTC_TIME, Table
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database, output_database
-from peerworth.sources.partitioned import PartitionedTable, calendar_values
+from peerworth.sources.partitioned import partition_values
 from peerworth.streaming.counted_quotes import COUNTED_QUOTES, counted_quote_stream
 from peerworth.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -90,15 +90,16 @@ class ReactionKeeper:
     """Recomputes the reactions of the days that have new reports or lie within a week of new quotes."""
 
     def __init__(self, target: Database):
-        self.reactions = PartitionedTable(target, FILING_REACTIONS, "filed_date")
-        self._reports = PartitionedTable(target, COUNTED_REPORTS, "filed_date")
-        self._quotes = PartitionedTable(target, COUNTED_QUOTES.extended("reaction_quotes"), "quote_date")
+        self.reactions = target.partitioned(FILING_REACTIONS, "filed_date")
+        self._reports = target.partitioned(COUNTED_REPORTS, "filed_date")
+        self._quotes = target.partitioned(COUNTED_QUOTES.extended("reaction_quotes"), "quote_date")
 
     def apply(self, messages: DataFrame) -> None:
+        """Take a batch in which counted reports and counted quotes are mixed."""
         new_reports = materialize(self._reports.unseen(messages.where(F.isnotnull("filing_id"))))
         new_quotes = materialize(self._quotes.unseen(messages.where(F.isnotnull("quote_id"))))
-        days = _within_a_span(calendar_values(new_quotes, "quote_date"))
-        days.update(calendar_values(new_reports, "filed_date"))
+        days = _within_a_span(partition_values(new_quotes, "quote_date"))
+        days.update(partition_values(new_reports, "filed_date"))
 
         reports = self._reports.read(days).unionByName(new_reports)
         quotes = self._quotes.read(_within_a_span(days)).unionByName(new_quotes)

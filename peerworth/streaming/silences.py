@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from peerworth.functions.times import hours
 from peerworth.schemas import TEXT, UTC_TIME, Table
 from peerworth.sources.database import Database, output_database
-from peerworth.sources.snapshots import SnapshotTable
 from peerworth.streaming.counted_quotes import counted_quote_stream
 from peerworth.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -58,7 +57,7 @@ def stream_stale_quotes(
 ) -> DataFrame:
     """Detect tickers whose quotes fall silent for over a week."""
     target = output_database(spark, output_dir)
-    spells, silences = SnapshotTable(target, QUOTED_SPELLS), SnapshotTable(target, QUOTE_SILENCES)
+    spells, silences = target.snapshots(QUOTED_SPELLS), target.snapshots(QUOTE_SILENCES)
 
     def extend(new_spells: DataFrame) -> None:
         merged = spells.replace(merged_spells(spells.read().unionByName(new_spells)))

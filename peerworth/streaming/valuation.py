@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerworth import files
+from peerworth.concurrency import for_each
 from peerworth.operators.frames import union_all
-from peerworth.plans.maintenance.merges import COMPANY_MERGE, FILING_MERGE, QUOTE_MERGE, MergedTable
+from peerworth.plans.maintenance.merges import COMPANY_MERGE, FILING_MERGE, QUOTE_MERGE, FeedMerge, MergedTable
 from peerworth.plans.valuation.derived_tables import rebuild_derived_tables
 from peerworth.schemas import COMPARATIVE_VALUATION, DERIVED_TABLES, PRICE_METRICS, STATEMENT_KEY
 from peerworth.sources.database import Database, Fundamentals, output_database
@@ -17,28 +17,29 @@ _MERGES = (COMPANY_MERGE, FILING_MERGE, QUOTE_MERGE)
 class LiveValuation:
     """Merges each batch into stored copies of the inputs, and then ranks again.
 
-    One price moves the ranks of a whole sector, so the derived tables are rebuilt, not patched.
+    One price moves the ranks of a whole sector, so the derived tables are rebuilt, not patched. They
+    are kept as snapshots, so that readers never meet a half-written one.
     """
 
     def __init__(self, source: Database, target: Database):
-        self._target = target
-        self._tables = {merge: MergedTable(merge, source, target) for merge in _MERGES}
+        self._inputs = {merge: MergedTable(merge, source, target) for merge in _MERGES}
+        self.derived = {table: target.snapshots(table) for table in DERIVED_TABLES}
 
     def apply(self, batch: DataFrame) -> None:
         """Take a batch in which each row has one message, in the column named after its feed."""
-        for merge, table in self._tables.items():
+
+        def merge_feed(merge: FeedMerge) -> None:
             messages = batch.where(F.isnotnull(merge.feed.name)).select(f"{merge.feed.name}.*")
             if not messages.isEmpty():
-                table.apply(messages)
+                self._inputs[merge].apply(messages)
+
+        for_each(batch.sparkSession, _MERGES, merge_feed)
         self.refresh()
 
     def refresh(self) -> None:
-        inputs = (table.read().select(*merge.base.columns) for merge, table in self._tables.items())
-        rebuild_derived_tables(Fundamentals(*inputs), self._target)
-
-    def is_built(self) -> bool:
-        markers = (f"{self._target.path(table)}/_SUCCESS" for table in DERIVED_TABLES)
-        return all(files.exists(self._target.spark, marker) for marker in markers)
+        """Rebuild the derived tables from the merged inputs."""
+        inputs = Fundamentals(*(self._inputs[merge].read().select(*merge.base.columns) for merge in _MERGES))
+        rebuild_derived_tables(inputs, lambda table, rows: self.derived[table].replace(rows))
 
 
 def stream_refresh_valuation(
@@ -52,8 +53,7 @@ def stream_refresh_valuation(
         for merge in _MERGES
     )
     run_stream(messages, valuation.apply, target, "refresh_valuation", pace)
-    if not valuation.is_built():
+    if not all(table.is_stored() for table in valuation.derived.values()):
         valuation.refresh()
-    return target.read(COMPARATIVE_VALUATION).select(
-        *STATEMENT_KEY, "sector", "revenue_growth", "roe", *PRICE_METRICS, "composite_score"
-    )
+    stored = valuation.derived[COMPARATIVE_VALUATION].read()
+    return stored.select(*STATEMENT_KEY, "sector", "revenue_growth", "roe", *PRICE_METRICS, "composite_score")

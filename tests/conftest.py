@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from peerworth.operators.group_size import MAX_GROUP_ROWS_SETTING
 from peerworth.scratch import scratch_scope
 from peerworth.session import build_session
 from tests import odd_tables, small_market
+from tests.plans import assert_scalable
 from tests.tables import write_database
 
 
@@ -59,6 +61,22 @@ def as_if_large(configure) -> None:
     )
 
 
+@pytest.fixture
+def checked_plans(monkeypatch) -> None:
+    """Fail if anything that is written or fetched has a plan that could not scale."""
+
+    def checking(action: Callable) -> Callable:
+        def checked(rows: DataFrame):
+            assert_scalable(rows)
+            return action(rows)
+
+        return checked
+
+    monkeypatch.setattr(DataFrame, "write", property(checking(DataFrame.write.fget)))
+    monkeypatch.setattr(DataFrame, "toArrow", checking(DataFrame.toArrow))
+    monkeypatch.setattr(DataFrame, "toPandas", checking(DataFrame.toPandas))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables, at a size with a few hundred companies."""
@@ -84,8 +102,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample", "odd_as_if_large"])
 def data_dir(request) -> str:
-    """The supplied tables under default settings, and the odd ones with every group split."""
+    """The supplied tables under default settings, and the odd ones with groups split and plans checked."""
     if request.param == "sample":
         return request.getfixturevalue("sample_dir")
     request.getfixturevalue("as_if_large")
+    request.getfixturevalue("checked_plans")
     return request.getfixturevalue("odd_dir")

@@ -55,7 +55,8 @@ def test_tolerant_loading_does_not_depend_on_order_or_repeats(spark, odd_dir, tm
         assert_same_rows(loader.tables[table].read().select(*loaded.columns), loaded.itertuples(index=False))
     faulty = outcomes.query("outcome not in ('loaded', 'superseded')").merge(lines.toPandas())
     assert_same_rows(loader.quarantine.read(), faulty[[*CSV_LINES.columns, "outcome"]].itertuples(index=False))
-    assert_same_rows(jobs.load_with_quarantine(spark, odd_dir, str(tmp_path)), expected(odd_dir, "load_with_quarantine"))
+    rerun = jobs.load_with_quarantine(spark, odd_dir, str(tmp_path))
+    assert_same_rows(rerun, expected(odd_dir, "load_with_quarantine"))
 
 
 def test_a_full_run_resumes_after_the_last_finished_stage(spark, odd_dir, tmp_path, monkeypatch):

@@ -1,7 +1,6 @@
 """Stored tables under repeated, split and interrupted updates."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from peerworth import jobs
 from peerworth.definitions import definition
@@ -12,7 +11,6 @@ from peerworth.plans.maintenance.metric_changes import metric_changes, with_chan
 from peerworth.schemas import FILING_FEED, METRICS
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database
-from peerworth.sources.snapshots import SnapshotTable
 from tests import odd_tables, small_market
 from tests.compare import assert_same_rows, expected, run_sql, tuples
 from tests.tables import write_database
@@ -37,9 +35,16 @@ def test_a_feed_may_be_applied_in_any_split_and_twice(spark, odd_dir, tmp_path,
     assert_same_rows(table.rejects.read().dropna(subset="reason").select(message_id), run_sql(odd_dir, others))
 
 
+def test_other_jobs_read_the_merged_tables_like_any_others(spark, odd_dir, tmp_path):
+    for merge in (jobs.merge_company_changes, jobs.merge_filings, jobs.merge_quotes):
+        merge(spark, odd_dir, str(tmp_path))
+    wanted = expected(odd_dir, "stream_refresh_valuation")
+    assert_same_rows(jobs.comparative_valuation(spark, str(tmp_path)).select(*wanted.column_names), wanted)
+
+
 def test_refreshed_metrics_equal_a_full_rebuild(spark, odd_dir, tmp_path):
     changes = jobs.incremental_metrics_refresh(spark, odd_dir, str(tmp_path))
-    stored = SnapshotTable(Database(spark, tmp_path), METRICS).read()
+    stored = Database(spark, tmp_path).snapshots(METRICS).read()
     market_data = Database(spark, odd_dir).fundamentals().market_data
     assert_same_rows(stored, metric_panel(jobs.merge_filings(spark, odd_dir), market_data).select(*METRICS.columns))
     assert_same_rows(with_changes(stored, changes), stored)

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from peerworth import jobs
@@ -125,6 +126,13 @@ def test_models_predict_from_a_handful_of_rows(spark, small_dir, job):
     assert len(predictions) > 0 and np.isfinite(predictions).all()
 
 
+@pytest.mark.parametrize("job", [jobs.loss_risk_model, jobs.revenue_forecast, jobs.style_clusters])
+def test_models_work_in_a_session_that_has_observed_metrics(spark, odd_dir, job):
+    """Observing makes a session unserializable, and with it every fitted model that refers to the session."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert job(spark, odd_dir).toArrow().num_rows > 0
+
+
 def test_expected_margins_are_the_least_squares_fit(spark, data_dir):
     observations = listed_statements(data_dir).query("-100 <= ebitda_margin <= 100")
     wanted = []

@@ -8,7 +8,6 @@ from peerworth.files import NewFolder
 from peerworth.schemas import LONG, Table
 from peerworth.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from peerworth.sources.database import Database
-from peerworth.sources.snapshots import SnapshotTable
 
 NUMBERS = Table("numbers", {"id": LONG}, key=("id",))
 
@@ -35,7 +34,7 @@ def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
 
 
 def test_a_half_written_snapshot_is_ignored(spark, tmp_path):
-    table = SnapshotTable(Database(spark, tmp_path), NUMBERS)
+    table = Database(spark, tmp_path).snapshots(NUMBERS)
     table.replace(spark.range(3))
     (tmp_path / "numbers.snapshots" / "2").mkdir()
     # Made up for the test: what a write that stopped halfway might leave.
@@ -46,8 +45,8 @@ def test_a_half_written_snapshot_is_ignored(spark, tmp_path):
 
 
 def test_only_a_runs_own_outdated_snapshots_are_removed(spark, tmp_path):
-    SnapshotTable(Database(spark, tmp_path), NUMBERS).replace(spark.range(1))
-    table = SnapshotTable(Database(spark, tmp_path), NUMBERS)
+    Database(spark, tmp_path).snapshots(NUMBERS).replace(spark.range(1))
+    table = Database(spark, tmp_path).snapshots(NUMBERS)
     for size in range(4):
         table.replace(spark.range(size))
     assert sorted(path.name for path in (tmp_path / "numbers.snapshots").iterdir()) == ["1", "4", "5"]
