@@ -1,6 +1,6 @@
 """Every job in one place. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
-from peerworth.plans.audits.duplicates import duplicate_listings
+from peerworth.plans.audits.duplicates import duplicate_groups, duplicate_listings
 from peerworth.plans.audits.outliers import metric_outliers, quote_spike_check
 from peerworth.plans.audits.statements import (
     check_foreign_key,
@@ -48,6 +48,7 @@ from peerworth.plans.peers.benchmarks import (
 from peerworth.plans.peers.comparables import closest_peers_by_size, similar_companies
 from peerworth.plans.peers.pricing import capped_portfolio_weights, peer_implied_price, valuation_frontier_layers
 from peerworth.plans.peers.regrouped import industry_valuation, peer_list_valuation
+from peerworth.plans.peers.returns import roe_breakdown
 from peerworth.plans.prices.performance import price_risk_profile, sector_price_index
 from peerworth.plans.prices.point_in_time import point_in_time_multiples
 from peerworth.plans.prices.providers import approx_feed_delays, approx_quote_coverage
@@ -138,6 +139,7 @@ JOBS_BY_SUBJECT = {
     ),
     "audits": (
         duplicate_listings,
+        duplicate_groups,
         metric_outliers,
         quote_spike_check,
         check_foreign_key,
@@ -157,6 +159,7 @@ JOBS_BY_SUBJECT = {
         capped_portfolio_weights,
         industry_valuation,
         peer_list_valuation,
+        roe_breakdown,
     ),
     "history": (
         backfill_benchmark_history,

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerworth.operators.frames import union_all
 from peerworth.scratch import materialize
 
 
@@ -19,21 +20,14 @@ def clip_outliers(values: DataFrame, by: Sequence[str], deviations: float = 3.0)
     floor, ceiling = F.col("clipped_mean") - reach, F.col("clipped_mean") + reach
     low, high = F.col("low_value"), F.col("high_value")
     has_outliers = F.coalesce((low < high) & ((low < floor) | (high > ceiling)), F.lit(False))
+    stays = F.col("value").between(F.greatest(low, floor), F.least(high, ceiling))
 
-    first = _remaining(values, by).withColumns({"value_count": F.col("kept_count"), "rounds": F.lit(0)})
-    state = materialize(first)
-    while not state.where(has_outliers).isEmpty():
-        ranges = state.where(has_outliers).select(
-            *by,
-            "value_count",
-            (F.col("rounds") + 1).alias("rounds"),
-            F.greatest(low, floor).alias("floor"),
-            F.least(high, ceiling).alias("ceiling"),
-        )
-        kept = values.join(ranges, by).where(F.col("value").between(F.col("floor"), F.col("ceiling")))
-        clipped = _remaining(kept, [*by, "value_count", "rounds"])
-        state = materialize(clipped.unionByName(state.where(~has_outliers)).hint("rebalance"))
-    return state.select(*by, "value_count", "rounds", "kept_count", "clipped_mean", low, high)
+    passes = [materialize(_remaining(values, by).withColumn("value_count", F.col("kept_count")))]
+    while not (changing := passes[-1].where(has_outliers)).isEmpty():
+        passes.append(materialize(_remaining(values.join(changing, by).where(stays), [*by, "value_count"])))
+
+    states = union_all(state.withColumn("rounds", F.lit(number)) for number, state in enumerate(passes))
+    return states.where(~has_outliers).select(*by, "value_count", "rounds", "kept_count", "clipped_mean", low, high)
 
 
 def _remaining(values: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tickers that carry the same company's books, and so count twice among their peers.
 
-No pair is ever formed that does not end up in the result. Tickers with the same shared statements
-are handled as one class, and classes meet only under a signature of two statements at once.
+Two statements agree if their year and their telling amounts are equal, and those are finite and not
+zero. Two tickers carry the same books if their statements agree in at least two years.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from peerworth.functions.draws import bucket_of
 from peerworth.functions.numeric import is_positive
+from peerworth.operators.frames import with_group_size
+from peerworth.operators.graphs import connected_components, links_through_two_groups
 from peerworth.schemas import FINANCIALS
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database
@@ -18,9 +20,21 @@ _BOOK = ["fiscal_year", *TELLING_AMOUNTS]
 _BLOCK_TICKERS = 256
 
 
+def book_groups(financials: DataFrame) -> DataFrame:
+    """Each ticker that shares its books, with the least ticker of its group and the group's size."""
+    shared = _shared_statements(financials).select(F.struct(*_BOOK).alias("group"), F.col("ticker").alias("member"))
+    roots = connected_components(links_through_two_groups(materialize(shared)))
+    members = roots.select(F.explode(F.array("node", "root")).alias("ticker"), F.col("root").alias("primary_ticker"))
+    return with_group_size(materialize(members.distinct()), ["primary_ticker"], "group_size")
+
+
 def same_books(financials: DataFrame) -> DataFrame:
-    """The pairs of tickers whose telling amounts, all finite and not zero, agree in two years or more."""
-    profiles = materialize(_shared_statements(financials))
+    """Every pair of tickers with the same books. Prefer ``book_groups`` where the copies are many.
+
+    No pair is formed that does not end up in the result. Tickers with the same shared statements are
+    handled as one class, and classes meet only under a signature of two statements at once.
+    """
+    profiles = materialize(_profiles(financials))
     blocks = F.ceil(F.count("*") / _BLOCK_TICKERS).cast("int")
     classes = materialize(profiles.groupBy("books").agg(F.min("ticker").alias("class"), blocks.alias("blocks")))
     members = materialize(
@@ -41,13 +55,18 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _shared_statements(financials: DataFrame) -> DataFrame:
-    """The tickers with at least two ``books`` that another ticker has too, and all their ``years``."""
+    """The statements that agree with one of another ticker."""
     telling = financials.select("ticker", *_BOOK)
     for name in TELLING_AMOUNTS:
         telling = telling.where(is_positive(F.abs(name)))
     repeated = materialize(telling.groupBy(*_BOOK).count().where("count > 1"))
+    return telling.join(repeated, _BOOK, "left_semi")
+
+
+def _profiles(financials: DataFrame) -> DataFrame:
+    """The tickers with at least two shared statements, as ``books``, and with all their ``years``."""
     suspects = materialize(
-        telling.join(repeated, _BOOK, "left_semi")
+        _shared_statements(financials)
         .groupBy("ticker")
         .agg(F.sort_array(F.collect_list(F.struct(*_BOOK))).alias("books"))
         .where(F.size("books") >= 2)
@@ -92,5 +111,10 @@ def _ticker_pairs(class_pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tickers that carry the same company's books."""
+    """List the pairs of tickers that carry the same company's books."""
     return same_books(Database(spark, data_dir).read(FINANCIALS))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the tickers that carry the same books, so that each company can be counted once."""
+    return book_groups(Database(spark, data_dir).read(FINANCIALS))

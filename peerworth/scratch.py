@@ -16,13 +16,13 @@ _scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a session on one machine may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder:
         return folder
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="peerworth-"))
     return context.getCheckpointDir()

@@ -21,7 +21,7 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, t
     assert len(list(tmp_path.rglob("part-*"))) == 1 and outer.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
