@@ -22,10 +22,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, unless it is there already."""
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    return file_system.getFileStatus(location).getLen()
 
 
 class NewFolder:

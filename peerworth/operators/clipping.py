@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerworth.operators.frames import union_all
+from peerworth.operators.frames import broadcast_if_small, union_all
 from peerworth.scratch import materialize
 
 
@@ -24,7 +24,8 @@ def clip_outliers(values: DataFrame, by: Sequence[str], deviations: float = 3.0)
 
     passes = [materialize(_remaining(values, by).withColumn("value_count", F.col("kept_count")))]
     while not (changing := passes[-1].where(has_outliers)).isEmpty():
-        passes.append(materialize(_remaining(values.join(changing, by).where(stays), [*by, "value_count"])))
+        kept = values.join(broadcast_if_small(changing), by).where(stays)
+        passes.append(materialize(_remaining(kept, [*by, "value_count"])))
 
     states = union_all(state.withColumn("rounds", F.lit(number)) for number, state in enumerate(passes))
     return states.where(~has_outliers).select(*by, "value_count", "rounds", "kept_count", "clipped_mean", low, high)

@@ -2,14 +2,19 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from peerworth import files
 from peerworth.functions.numeric import ColumnOrName, as_column, finite
 from peerworth.schemas import Table
 from peerworth.scratch import materialize
 
+MAX_BROADCAST_BYTES = 4 * 2**20
+
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table. The optimizer knows it to be empty and drops joins and unions with it."""
@@ -28,9 +33,25 @@ def attach(rows: DataFrame, extra: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(extra.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table, or a selection from it, for broadcast if its files are measured to be small.
+
+    A larger one is joined by a shuffle, in which Spark splits the partitions of any hot key.
+    """
+    paths = stored.inputFiles()
+    sizes = (files.size(stored.sparkSession, unquote(path)) for path in paths)
+    is_small = paths and all(so_far <= MAX_BROADCAST_BYTES for so_far in accumulate(sizes))
+    return F.broadcast(stored) if is_small else stored
+
+
+def with_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row the aggregated figures of its group. A window would gather the group in one task."""
+    return attach(rows, broadcast_if_small(materialize(figures)), by)
+
+
 def with_group_size(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Add the size of each row's group, by a join rather than a window that would gather the group."""
-    return attach(rows, materialize(rows.groupBy(*by).agg(F.count("*").alias(name))), by, "inner")
+    """Add the size of each row's group."""
+    return with_figures(rows, rows.groupBy(*by).agg(F.count("*").alias(name)), by)
 
 
 def with_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

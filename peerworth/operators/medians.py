@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import ColumnOrName, clamp
-from peerworth.operators.frames import attach, metric_values, to_long
+from peerworth.operators.frames import attach, broadcast_if_small, metric_values, to_long, with_figures
 from peerworth.operators.group_size import largest_group, max_group_rows
 from peerworth.scratch import materialize
 
@@ -57,13 +57,14 @@ def summary_per_metric(summary: DataFrame, keep: Sequence[str], metrics: Sequenc
 
 
 def medians_and_spreads(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The stored result of ``summarize`` plus ``<column>_spread``, the median distance from the median."""
+    """The result of ``summarize`` plus ``<column>_spread``, the median distance from the median."""
     centres = materialize(summarize(rows, by, columns))
     gaps = {name: F.abs(F.col(name) - F.col(f"{name}_median")) for name in columns}
-    spreads = summarize(attach(rows, centres, by).withColumns(gaps), by, columns).select(
+    distances = attach(rows, broadcast_if_small(centres), by).withColumns(gaps)
+    spreads = summarize(distances, by, columns).select(
         *by, *(F.col(f"{name}_median").alias(f"{name}_spread") for name in columns)
     )
-    return materialize(attach(spreads, centres, by))
+    return attach(spreads, centres, by)
 
 
 def middle_values(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -103,7 +104,7 @@ def _band_middles(
     while undecided > limit:
         sketches = banded.groupBy(*by).agg(*(_sketch_of_band(name).alias(name) for name in columns))
         bands = sketches.select(*by, *(edge for name in columns for edge in _narrower_band(name)))
-        banded = attach(rows, materialize(bands), by)
+        banded = with_figures(rows, bands, by)
         undecided = undecided * _BAND_STEPS // _GRID_STEPS
     return banded, {n: clamp(n, F.col(f"_low_{n}"), F.col(f"_high_{n}")) for n in columns}
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerworth.operators.frames import attach
+from peerworth.operators.frames import with_figures
 from peerworth.operators.group_size import largest_group, max_group_rows
 from peerworth.operators.medians import quantile_grid
 from peerworth.operators.ordered import average_rank, ranked
@@ -45,7 +45,7 @@ def _ranks_in_windows(rows: DataFrame, by: Sequence[str], metrics: Sequence[str]
 def _ranks_in_slices(rows: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Only four numbers per value are sorted; labels and other columns stay behind until the end."""
     counts = (F.count(name).alias(f"_count_{name}") for name in metrics)
-    rows = attach(rows, materialize(rows.groupBy(*by).agg(F.min("_row").alias("_group"), *counts)), by)
+    rows = with_figures(rows, rows.groupBy(*by).agg(F.min("_row").alias("_group"), *counts), by)
     values = rows.select("_row", "_group", F.posexplode(F.array(*metrics)).alias("metric", "value"))
     ranks = ranked(values.where(F.isnotnull("value")), ["_group", "metric"], "value", ["_row"])
     per_row = ranks.groupBy("_row").agg(
@@ -68,7 +68,7 @@ def with_estimated_percentiles(
         *(quantile_grid(name, shares, _GRID_ACCURACY).alias(f"_grid_{name}") for name in metrics),
         *(F.count(name).alias(f"_count_{name}") for name in metrics),
     )
-    located = _locate_in_grids(attach(rows, materialize(grids), by), metrics)
+    located = _locate_in_grids(with_figures(rows, grids, by), metrics)
 
     def estimate(name: str) -> Column:
         middle_of_ties = (F.col(f"_below_{name}") + F.col(f"_upto_{name}")) / (2 * _GRID_POINTS)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from peerworth.operators.feeds import QUOTE_ORDER, usable_quotes
-from peerworth.operators.frames import to_long
+from peerworth.operators.frames import to_long, with_figures
 from peerworth.operators.medians import medians_and_spreads
 from peerworth.operators.ordered import nearby
 from peerworth.operators.peers import peer_metrics
@@ -30,7 +30,7 @@ def robust_outliers(peers: DataFrame) -> DataFrame:
     }
     robust_z = F.try_divide(NORMAL_QUARTILE * (F.col("value") - F.col("sector_median")), "spread")
     return (
-        to_long(peers.join(norms, "sector"), ["ticker", "sector"], "metric", variants)
+        to_long(with_figures(peers, norms, ["sector"]), ["ticker", "sector"], "metric", variants)
         .where((F.col("peers") >= FEWEST_PEERS) & (F.abs(robust_z) > ROBUST_Z_LIMIT))
         .select("ticker", "metric", "sector", "value", "sector_median", "spread", robust_z.alias("robust_z"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peerworth.concurrency import for_each
 from peerworth.functions.numeric import total
 from peerworth.operators.constraints import missing_required, orphans, repeated_keys
-from peerworth.operators.frames import newest, union_all
+from peerworth.operators.frames import broadcast_if_small, newest, union_all
 from peerworth.plans.ingest.scans import open_deliveries
 from peerworth.schemas import COMPANIES, FINANCIALS, INPUT_TABLES, LONG, MARKET_DATA, Table
 from peerworth.scratch import materialize
@@ -58,7 +58,7 @@ class ValidatedDeliveries:
 
     def accepted_rows(self, table: Table) -> DataFrame:
         """The table's rows from all accepted deliveries, with their ``delivery_id``."""
-        rows = self._scans[table].join(self.accepted, "delivery_id", "left_semi")
+        rows = self._scans[table].join(broadcast_if_small(self.accepted), "delivery_id", "left_semi")
         return rows.select(*table.columns, "delivery_id")
 
     def current_rows(self, table: Table) -> DataFrame:

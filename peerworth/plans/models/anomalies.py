@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import round_half_even, row_mean
-from peerworth.operators.frames import attach, metric_values, with_finite
+from peerworth.operators.frames import metric_values, with_figures, with_finite
 from peerworth.operators.ordered import numbered
 from peerworth.operators.panel import years_of_ticker
 from peerworth.schemas import AMOUNTS, STATEMENT_KEY
@@ -52,7 +52,7 @@ def unusual_statements(companies: DataFrame, financials: DataFrame) -> DataFrame
     score = F.sqrt(row_mean([F.col(name) * F.col(name) for name in MEASURES]))
     stands_out = {name: F.abs(name) == F.col("greatest") for name in MEASURES}
     scores = (
-        attach(rows, materialize(_sector_norms(rows)), ["sector"])
+        with_figures(rows, _sector_norms(rows), ["sector"])
         .withColumns(z_scores)
         .withColumn("greatest", F.greatest(*map(F.abs, MEASURES)))
         .select(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import positive
-from peerworth.operators.frames import attach, with_finite
+from peerworth.operators.frames import with_figures, with_finite
 from peerworth.operators.medians import summarize
 from peerworth.schemas import AMOUNTS, STATEMENT_KEY
 from peerworth.scratch import materialize
@@ -28,8 +28,8 @@ def completed_statements(companies: DataFrame, financials: DataFrame) -> DataFra
     series |= {"log_revenue": F.log("revenue")}
     labelled = with_finite(financials, AMOUNTS).join(companies.select("ticker", "sector"), "ticker", "left")
     statements = materialize(labelled).withColumns(series)
-    sector_medians = materialize(summarize(statements, ["sector"], list(series)))
-    rows = attach(_with_own_estimates(statements, [*series, "shares_outstanding"]), sector_medians, ["sector"])
+    sector_medians = summarize(statements, ["sector"], list(series))
+    rows = with_figures(_with_own_estimates(statements, [*series, "shares_outstanding"]), sector_medians, ["sector"])
 
     def best(name: str) -> Column:
         return F.coalesce(f"{name}_own", f"{name}_median")

@@ -9,6 +9,7 @@ and needs no iteration, however the years of the panel are missing.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from peerworth.operators.frames import with_figures
 from peerworth.operators.linear_systems import solve_per_group
 from peerworth.operators.panel import with_sector, yearly_metrics
 from peerworth.schemas import STATEMENT_KEY
@@ -29,10 +30,9 @@ def fitted_margins(companies: DataFrame, financials: DataFrame) -> DataFrame:
     observations = materialize(with_sector(per_ticker, companies)).select(
         "ticker", "sector", "level", F.col("margins.fiscal_year").alias("years"), F.inline("margins")
     )
-    effects = materialize(_year_effects(observations))
     own_years = Window.partitionBy("ticker")
     fitted = F.col("level") + F.col("effect") - F.avg("effect").over(own_years)
-    return observations.join(effects, ["sector", "fiscal_year"]).select(
+    return with_figures(observations, _year_effects(observations), ["sector", "fiscal_year"]).select(
         *STATEMENT_KEY, "sector", margin, fitted.alias("fitted_margin")
     )
 

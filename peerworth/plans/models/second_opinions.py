@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from peerworth.concurrency import for_each
 from peerworth.functions.metrics import price_to_book
 from peerworth.functions.numeric import clamp, round_half_even, row_sum
+from peerworth.operators.frames import with_figures
 from peerworth.operators.panel import latest_year, quote_amounts, with_sector
 from peerworth.plans.models.features import (
     FEATURES,
@@ -72,7 +73,7 @@ def suggested_sectors(companies: DataFrame, financials: DataFrame) -> DataFrame:
 
     odds = F.aggregate("options", F.lit(0.0), lambda sum_, o: sum_ + F.exp(o["log_odds"] - F.col("best.log_odds")))
     return (
-        rows.join(materialize(_sector_profiles(rows)), "fold", "left")
+        with_figures(rows, _sector_profiles(rows), ["fold"])
         .withColumn("options", F.transform("profiles", weighed))
         .withColumn("best", F.array_max("options"))
         .select(

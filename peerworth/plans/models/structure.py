@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import ColumnOrName, total
-from peerworth.operators.frames import no_rows
+from peerworth.operators.frames import broadcast_if_small, no_rows, with_figures
 from peerworth.operators.peers import complete_profiles, peer_set, scored
 from peerworth.schemas import INT, PERCENTILES, RANKED_METRICS, TEXT, Table, doubles, percentile_column
 from peerworth.scratch import materialize
@@ -66,7 +66,7 @@ def price_to_book_lines(peers: DataFrame) -> DataFrame:
         F.when(has_line, F.regr_intercept(log_pb, "roe")).alias("intercept"),
     )
     fair_pb = F.exp(F.col("intercept") + F.col("slope") * F.col("roe"))
-    return points.join(materialize(lines), "sector").select(
+    return with_figures(points, lines, ["sector"]).select(
         "ticker", *lines.columns, fair_pb.alias("fair_pb"), F.try_divide("pb_ratio", fair_pb).alias("price_to_fair")
     )
 
@@ -101,7 +101,7 @@ def styles(valuation: DataFrame, count: int = STYLES) -> DataFrame:
     )
     leaders = clusters.agg(F.sort_array(F.collect_list("leader"))).scalar()
     distance = F.sqrt(total((F.col(name) - F.col(f"mean.{name}")) ** 2 for name in PERCENTILES))
-    placed = members.join(clusters, "cluster").select(
+    placed = members.join(broadcast_if_small(clusters), "cluster").select(
         "ticker",
         "sector",
         F.array_position(leaders, F.col("leader")).cast("int").alias("cluster_id"),

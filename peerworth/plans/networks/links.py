@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.operators.feeds import CHANGE_ORDER, change_rules, usable
-from peerworth.operators.frames import newest
+from peerworth.operators.frames import newest, with_figures
 from peerworth.operators.graphs import connected_components, follow_links, links_through_two_groups
 from peerworth.operators.peers import distinct_picks
 from peerworth.schemas import COMPANIES, COMPANY_FEED, PEER_LISTS
@@ -46,7 +46,7 @@ def communities(companies: DataFrame, peer_lists: DataFrame) -> DataFrame:
     sizes = assigned.groupBy("community").agg(
         F.count("*").alias("community_size"), F.count_distinct("sector").alias("sector_count")
     )
-    return assigned.join(materialize(sizes), "community").select("ticker", *sizes.columns)
+    return with_figures(assigned, sizes, ["community"]).select("ticker", *sizes.columns)
 
 
 def ticker_succession(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import is_positive, percent
 from peerworth.operators.clipping import clip_outliers
-from peerworth.operators.frames import metric_values, to_long
+from peerworth.operators.frames import metric_values, to_long, with_figures
 from peerworth.operators.medians import middle_values, summarize, summary_per_metric
 from peerworth.operators.panel import latest_year_statements, with_sector
 from peerworth.operators.peers import peer_metrics
@@ -54,27 +54,24 @@ def benchmarks_of_others(peers: DataFrame, metrics: Sequence[str] = BENCHMARKED_
         F.col("rest_sum") - own + F.col("peak_sum")
     )
     other_count = F.coalesce("value_count", F.lit(0)) - F.isnotnull("value").cast("int")
-    return (
-        peers.unpivot(["ticker", "sector"], list(metrics), "metric", "value")
-        .join(materialize(figures), group, "left")
-        .select(
-            "ticker",
-            "metric",
-            "sector",
-            "value",
-            other_count.alias("other_count"),
-            F.try_divide(other_sum, other_count).alias("other_mean"),
-            _median_of_others().alias("other_median"),
-        )
+    values = peers.unpivot(["ticker", "sector"], list(metrics), "metric", "value")
+    return with_figures(values, figures, group).select(
+        "ticker",
+        "metric",
+        "sector",
+        "value",
+        other_count.alias("other_count"),
+        F.try_divide(other_sum, other_count).alias("other_mean"),
+        _median_of_others().alias("other_median"),
     )
 
 
 def _split_sums(values: DataFrame, group: list[str]) -> DataFrame:
     """Sum the values of greatest magnitude apart, so that taking out an extreme one loses no digits."""
-    peaks = materialize(values.groupBy(*group).agg(F.max(F.abs("value")).alias("peak")))
+    peaks = values.groupBy(*group).agg(F.max(F.abs("value")).alias("peak"))
     value, is_peak = F.col("value"), F.abs("value") == F.col("peak")
     return (
-        values.join(peaks, group)
+        with_figures(values, peaks, group)
         .groupBy(*group, "peak")
         .agg(
             F.sum(F.when(is_peak, value)).alias("peak_sum"),

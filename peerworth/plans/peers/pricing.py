@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import is_positive, percent_change, positive, row_mean
+from peerworth.operators.frames import with_figures
 from peerworth.operators.frontier import pareto_layers
 from peerworth.operators.medians import summarize
 from peerworth.operators.ordered import running
@@ -21,7 +22,7 @@ WEIGHT_LIMIT_MULTIPLE = 3
 def implied_prices(peers: DataFrame, market_data: DataFrame) -> DataFrame:
     """What each share would cost at its sector's median positive multiples, and the upside to that."""
     meaningful = peers.withColumns({name: positive(name) for name in PRICE_METRICS})
-    medians = materialize(summarize(meaningful, ["sector"], PRICE_METRICS))
+    medians = summarize(meaningful, ["sector"], PRICE_METRICS)
 
     def at_median(multiple: str, amount: str) -> Column:
         return F.col(f"{multiple}_median") * positive(amount)
@@ -33,7 +34,7 @@ def implied_prices(peers: DataFrame, market_data: DataFrame) -> DataFrame:
     }
     prices = [positive(value / positive("shares_outstanding")).alias(n) for n, value in equity_values.items()]
     return (
-        peers.join(medians, "sector")
+        with_figures(peers, medians, ["sector"])
         .join(market_data.select("ticker", "price"), "ticker", "left")
         .select("ticker", "sector", "price", *prices)
         .withColumn("implied_price", row_mean(list(equity_values)))
@@ -56,23 +57,21 @@ def capped_weights(valuation: DataFrame, multiple: float = WEIGHT_LIMIT_MULTIPLE
     """
     is_held = (F.col("composite_score") > 0) & is_positive("market_cap")
     holdings = materialize(valuation.where(is_held).select("ticker", "sector", "market_cap"))
-    portfolios = materialize(
-        holdings.groupBy("sector").agg(
-            F.count("*").alias("size"),
-            F.sum("market_cap").alias("total_cap"),
-            (multiple / F.count("*")).alias("weight_limit"),
-        )
+    portfolios = holdings.groupBy("sector").agg(
+        F.count("*").alias("size"),
+        F.sum("market_cap").alias("total_cap"),
+        (multiple / F.count("*")).alias("weight_limit"),
     )
     from_smallest = running(
         holdings, ["sector"], ["market_cap", "ticker"], totals={"free": F.lit(1), "free_cap": "market_cap"}
     )
     left_to_share = 1 - (F.col("size") - F.col("free")) * multiple / F.col("size")
     factors = (
-        from_smallest.join(portfolios, "sector")
+        with_figures(from_smallest, portfolios, ["sector"])
         .groupBy("sector", "total_cap", "weight_limit")
         .agg(F.max(left_to_share / F.col("free_cap")).alias("weight_per_cap"))
     )
-    return holdings.join(materialize(factors), "sector").select(
+    return with_figures(holdings, factors, ["sector"]).select(
         *holdings.columns,
         (F.col("market_cap") / F.col("total_cap")).alias("raw_weight"),
         "weight_limit",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import positive
+from peerworth.operators.frames import with_figures
 from peerworth.operators.medians import summarize
 from peerworth.operators.panel import latest_year_statements, with_sector
 from peerworth.scratch import materialize
@@ -25,10 +26,10 @@ def roe_factors(companies: DataFrame, financials: DataFrame) -> DataFrame:
     factors = [(positive(part) / positive(whole)).alias(name) for name, (part, whole) in ROE_FACTORS.items()]
     statements = with_sector(latest_year_statements(financials), companies)
     peers = materialize(statements.select("ticker", "sector", *factors).dropna())
-    medians = materialize(summarize(peers, ["sector"], list(ROE_FACTORS)))
+    medians = summarize(peers, ["sector"], list(ROE_FACTORS))
     multiples = {name: F.col(name) / F.col(f"{name}_median") for name in ROE_FACTORS}
     greatest = F.greatest(*multiples.values())
-    return peers.join(medians, "sector").select(
+    return with_figures(peers, medians, ["sector"]).select(
         *peers.columns,
         *(multiple.alias(f"{name}_vs_sector") for name, multiple in multiples.items()),
         F.coalesce(*(F.when(m == greatest, name) for name, m in multiples.items())).alias("strongest_factor"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.functions.scores import bar_width, best_score_first, bubble_size, direction, side_score
-from peerworth.operators.frames import top_rows
+from peerworth.operators.frames import top_rows, with_figures
 from peerworth.operators.ordered import numbered
 from peerworth.operators.peers import benchmarks, distinct_picks, peer_set, scored
 from peerworth.schemas import PEER_LISTS, PRICE_METRICS, STRENGTH_METRICS
@@ -60,7 +60,7 @@ def list_details(
     pass through a single join that Spark can split.
     """
     details = (
-        companies.join(sector_benchmarks, "sector", "left")
+        with_figures(companies, sector_benchmarks, ["sector"])
         .join(valuation.drop("sector", "name"), "ticker", "left")
         .select("ticker", "name", "sector", "pe_ratio", "roe", "composite_score", "pe_ratio_median", "roe_median")
     )
@@ -89,5 +89,5 @@ def peer_list_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database(spark, data_dir)
     inputs = database.fundamentals()
     valuation = materialize(scored(peer_set(*inputs)))
-    medians = materialize(benchmarks(valuation, metrics=["pe_ratio", "roe"]))
+    medians = benchmarks(valuation, metrics=["pe_ratio", "roe"])
     return list_details(database.read(PEER_LISTS), inputs.companies, valuation, medians)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peerworth.functions.scores import best_score_first, direction
 from peerworth.functions.search import matches_sector, matches_text, wanted_sector, within_bounds
-from peerworth.operators.frames import attach, with_group_size
+from peerworth.operators.frames import attach, broadcast_if_small, with_group_size
 from peerworth.operators.ordered import numbered
 from peerworth.operators.panel import own_newest_rows, yearly_metrics
 from peerworth.operators.peers import peer_set, scored
@@ -39,7 +39,7 @@ def saved_searches(rows: DataFrame, screens: DataFrame) -> DataFrame:
     """
     keyed_screens = screens.withColumn("_wanted", wanted_sector(F.col("sector"))).drop("sector")
     keyed_rows = rows.withColumn("_wanted", F.explode(F.array("sector", F.lit(None))))
-    matches = attach(keyed_rows, keyed_screens, ["_wanted"], "inner")
+    matches = attach(keyed_rows, broadcast_if_small(keyed_screens), ["_wanted"], "inner")
     return matches.where(matches_text(F.col("search_text"))).drop("_wanted")
 
 

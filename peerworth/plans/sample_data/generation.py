@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from peerworth.functions.draws import uniform, unit_draw
 from peerworth.functions.metrics import earnings_per_share
 from peerworth.functions.numeric import round_half_even
-from peerworth.operators.frames import newest, with_finite
+from peerworth.operators.frames import broadcast_if_small, newest, with_finite
 from peerworth.plans.export.input_files import write_input_files
-from peerworth.plans.ingest.csv_folder import load_csv_folder
+from peerworth.plans.ingest.csv_folder import reset_inputs
 from peerworth.schemas import (
     AMOUNTS,
     COMPANIES,
@@ -73,7 +73,7 @@ def _draw(seed: int, purpose: str, *keys: Column | str) -> Column:
 
 def seeded(companies: DataFrame, assumptions: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The companies whose sector has assumptions, with those and with random starting sizes."""
-    return companies.join(assumptions, "sector").select(
+    return companies.join(broadcast_if_small(assumptions), "sector").select(
         "ticker",
         "name",
         "sector",
@@ -120,7 +120,7 @@ def invented_quotes(
     amounts = ["net_income", "shares_outstanding"]
     earnings = newest(financials.select(*STATEMENT_KEY, *amounts), ["ticker"], ["fiscal_year"])
     target_pe = uniform(F.col("pe_low"), F.col("pe_high"), unit_draw(seed, "target_pe", "ticker"))
-    targets = companies.join(assumptions, "sector").select("ticker", target_pe.alias("target_pe"))
+    targets = companies.join(broadcast_if_small(assumptions), "sector").select("ticker", target_pe.alias("target_pe"))
     at_target = earnings_per_share() * F.col("target_pe")
     price = F.when(at_target < LOWEST_PRICE, LOWEST_PRICE).otherwise(at_target)
     return targets.join(with_finite(earnings, amounts), "ticker").select(
@@ -160,12 +160,13 @@ def derive_quotes(
 def build_sample_database(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Grow a whole sample from the company list, write it as CSV and load it into a new database."""
+    """Grow a whole sample from the company list, and store it both as a checked database and as CSV files."""
     target = output_database(spark, output_dir)
     assumptions = Database(spark, data_dir).read(SECTOR_ASSUMPTIONS)
     seeds = seed_companies(spark, data_dir, seed)
     statements = invented_statements(seeds, seed=seed)
     last_year = statements.where(F.col("fiscal_year") == SAMPLE_YEARS[-1])
     sample = Fundamentals(seeds, statements, invented_quotes(seeds, last_year, assumptions, seed))
-    write_input_files(sample, target.location)
-    return load_csv_folder(spark, target.location, target.location)
+    counts = reset_inputs(sample, target)
+    write_input_files(target.fundamentals(), target.location)
+    return counts

@@ -54,8 +54,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a scratch table and return a scan of it.
 
     The table outlives lost executors and cuts the lineage. Later steps read only the columns they
-    need. Its size is measured rather than guessed, so Spark broadcasts it in a join only when it is
-    under the broadcast threshold, and otherwise shuffles it and splits any skewed keys.
+    need, and joins are planned from its measured size instead of a guess.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerworth import files
 from peerworth.functions import csv_fields
 from peerworth.operators.constraints import conform, missing_required
-from peerworth.operators.frames import no_rows, union_all
+from peerworth.operators.frames import broadcast_if_small, no_rows, union_all
 from peerworth.operators.ordered import numbered
 from peerworth.schemas import CSV_LINES, DATE, DOUBLE, INPUT_TABLES, INT, LONG, TEXT, Table
 from peerworth.scratch import materialize
@@ -65,7 +65,7 @@ class Deliveries:
         is_data = (F.col("dataset") == table.name) & (F.col("line_no") != 1) & (F.col("content") != "")
         return (
             self.lines.where(is_data)
-            .join(self._layouts(table), "delivery_id", "left")
+            .join(broadcast_if_small(self._layouts(table)), "delivery_id", "left")
             .withColumn("_fields", csv_fields.split_fields(F.col("content")))
             .withColumn("_fields", F.when(F.array_size("_fields") == F.col("_width"), F.col("_fields")))
         )

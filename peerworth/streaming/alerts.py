@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peerworth.functions.metrics import price_to_earnings
 from peerworth.functions.numeric import is_positive
 from peerworth.operators.feeds import MAX_DELAY_HOURS, QUOTE_ORDER
-from peerworth.operators.frames import newest, union_all
+from peerworth.operators.frames import broadcast_if_small, newest, union_all
 from peerworth.operators.ordered import nearby
 from peerworth.operators.panel import latest_year_statements, with_sector
 from peerworth.schemas import COMPANIES, DATE, DOUBLE, FINANCIALS, LONG, SECTOR_ASSUMPTIONS, TEXT, UTC_TIME, Table
@@ -38,7 +38,7 @@ def watch_list(companies: DataFrame, financials: DataFrame, assumptions: DataFra
     """The currently profitable companies whose sector has a P/E band."""
     is_profitable = is_positive("net_income") & is_positive("shares_outstanding")
     earners = with_sector(latest_year_statements(financials).where(is_profitable), companies)
-    watched = earners.join(assumptions, "sector")
+    watched = earners.join(broadcast_if_small(assumptions), "sector")
     return watched.select("ticker", "net_income", "shares_outstanding", "pe_low", "pe_high")
 
 
@@ -47,7 +47,7 @@ def with_zones(quotes: DataFrame, watched: DataFrame) -> DataFrame:
     pe_ratio = F.col("pe_ratio")
     zone = F.when(pe_ratio < F.col("pe_low"), "cheap").when(pe_ratio > F.col("pe_high"), "rich")
     valued = quotes.join(watched, "ticker").withColumn("pe_ratio", price_to_earnings())
-    return valued.withColumn("zone", zone.otherwise("fair"))
+    return valued.withColumn("zone", zone.otherwise("fair")).select(*ZONED_QUOTES.columns)
 
 
 def zone_changes(quotes: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ class AlertKeeper:
 
     def apply(self, quotes: DataFrame) -> None:
         """Take a batch of counted quotes with their ``received_at``."""
-        fresh = materialize(self._log.unseen(with_zones(quotes, self._watched)))
+        fresh = materialize(with_zones(self._log.unseen(quotes), self._watched))
         earliest = fresh.agg(F.min("quote_date")).first()[0]
         if earliest is None:
             return

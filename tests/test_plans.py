@@ -5,6 +5,7 @@ import re
 import pytest
 
 from peerworth import jobs
+from peerworth.operators.frames import with_figures
 from peerworth.operators.panel import metric_panel
 from peerworth.plans.maintenance.merges import FILING_MERGE
 from peerworth.schemas import FILING_FEED, FINANCIALS
@@ -51,3 +52,10 @@ def test_a_small_merge_shuffles_only_the_rows_that_it_touches(spark, sample_dir)
 @pytest.mark.usefixtures("as_if_large")
 def test_shortlists_are_cut_before_a_sector_is_gathered(spark, odd_dir):
     assert re.search(r"WindowGroupLimit.*10, Partial", physical_plan(jobs.top_picks_per_sector(spark, odd_dir)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("groups", "join"), [(10, "BroadcastHashJoin"), (1_000_000, "SortMergeJoin")])
+def test_group_figures_are_broadcast_only_while_they_are_small(spark, groups, join):
+    figures = spark.range(groups).selectExpr("id", "xxhash64(id) AS figure")
+    assert join in physical_plan(with_figures(spark.range(5), figures, ["id"]))

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from peerworth import jobs
+from peerworth.plans.export.input_files import read_input_files
 from peerworth.plans.sample_data.generation import invented_statements, seeded
 from peerworth.schemas import COMPANIES, FINANCIALS, MARKET_DATA, SECTOR_ASSUMPTIONS
 from peerworth.sources.database import Database
@@ -90,8 +91,9 @@ def test_the_strict_parser_reads_the_generated_files_back_exactly(spark, sample_
         assert_same_rows(parsed.select(*table.columns), rows.select(*table.columns), tolerance=0)
 
 
-def test_a_sample_database_scores_every_company(spark, sample_dir, tmp_path):
-    size = jobs.seed_companies(spark, sample_dir).count()
-    report = jobs.build_sample_database(spark, sample_dir, str(tmp_path))
+def test_a_sample_database_scores_every_company(spark, data_dir, tmp_path):
+    size = jobs.seed_companies(spark, data_dir).count()
+    report = jobs.build_sample_database(spark, data_dir, str(tmp_path))
     assert tuples(report) == [("companies", size, 0), ("financials", 5 * size, 0), ("market_data", size, 0)]
+    assert [rows.count() for rows in read_input_files(spark, str(tmp_path))] == [size, 5 * size, size]
     assert jobs.valuation_ledger(spark, str(tmp_path)).dropna().count() == size
