@@ -5,6 +5,7 @@ Near points share a block on most curves, so each block is searched exactly and
 merged. Blocks are cut by position, so no cluster, not even one of equal points, can overfill one.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -22,31 +23,18 @@ from peerworth.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BITS_PER_AXIS = 12
+_FEWEST_CURVES = 6
 
 
 def nearest_neighbours(
-    points: DataFrame,
-    key: str,
-    coordinates: Sequence[str],
-    count: int,
-    curves: int = 16,
-    block_rows: int = 1024,
+    points: DataFrame, key: str, coordinates: Sequence[str], count: int, block_rows: int = 1024
 ) -> DataFrame:
     """Each point's ``count`` nearest others as ``position``, ``neighbour`` and true ``distance``.
 
-    More curves find more of the true neighbours. Fewer than two blocks of points are searched exactly.
+    Fewer than two blocks of points are searched exactly.
     """
     coordinates = list(coordinates)
     points = materialize(points.select(key, *coordinates))
-    values = F.array(*coordinates)
-    total, low, high = points.agg(F.count("*"), F.min(F.array_min(values)), F.max(F.array_max(values))).first()
-    blocks = total // block_rows
-
-    def on_curves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            unit_cube = (batch[coordinates].to_numpy() - low) / (high - low or 1.0)
-            for curve in range(curves):
-                yield batch.assign(_curve=curve, _place=_z_order(unit_cube, curve))
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(key)
@@ -54,20 +42,13 @@ def nearest_neighbours(
         names = block[key].to_numpy()
         return pd.DataFrame({key: names[own], "neighbour": names[other], "distance": distance})
 
-    if blocks > 1:
-        added = [StructField("_curve", IntegerType()), StructField("_place", BinaryType())]
-        placed = points.mapInPandas(on_curves, StructType(points.schema.fields + added))
-        block = F.floor((F.col("position") - 1) / total * blocks)
-        blocked = numbered(placed, ["_curve"], ["_place", key]).withColumn("_block", block)
-    else:
-        blocked = points.withColumns({"_curve": F.lit(0), "_block": F.lit(0)})
-
     key_type = points.schema[key].dataType
     finding = StructType().add(key, key_type).add("neighbour", key_type).add("distance", DoubleType())
-    grouped = blocked.select("_curve", "_block", *points.columns).groupBy("_curve", "_block")
     best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, count)
     return (
-        grouped.applyInPandas(search, finding)
+        _in_blocks(points, key, coordinates, block_rows)
+        .groupBy("_curve", "_block")
+        .applyInPandas(search, finding)
         .groupBy(key)
         .agg(best.alias("best"))
         .select(key, F.posexplode("best").alias("index", "found"))
@@ -75,6 +56,27 @@ def nearest_neighbours(
     )
 
 
+def _in_blocks(points: DataFrame, key: str, coordinates: list[str], block_rows: int) -> DataFrame:
+    """Each point once per ``_curve``, with its ``_block``. More blocks mean more edges, so more curves."""
+    values = F.array(*coordinates)
+    total, low, high = points.agg(F.count("*"), F.min(F.array_min(values)), F.max(F.array_max(values))).first()
+    blocks = total // block_rows
+    if blocks < 2:
+        return points.withColumns({"_curve": F.lit(0), "_block": F.lit(0)})
+    curves = _FEWEST_CURVES + math.ceil(math.log(blocks, 4))
+
+    def on_curves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            unit_cube = (batch[coordinates].to_numpy() - low) / (high - low or 1.0)
+            for curve in range(curves):
+                yield batch.assign(_curve=curve, _place=_z_order(unit_cube, curve))
+
+    added = [StructField("_curve", IntegerType()), StructField("_place", BinaryType())]
+    placed = points.mapInPandas(on_curves, StructType(points.schema.fields + added))
+    block = F.floor((F.col("position") - 1) / total * blocks).alias("_block")
+    return numbered(placed, ["_curve"], ["_place", key]).select(*points.columns, "_curve", block)
+
+
 def _z_order(unit_cube: np.ndarray, curve: int) -> list[bytes]:
     """Sort keys that interleave the bits of the coordinates, after the curve's rotation and shift."""
     rows, axes = unit_cube.shape

@@ -1,14 +1,14 @@
 """Alerts for quotes that move a company's P/E into or out of its sector's usual band."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.functions.metrics import price_to_earnings
 from peerworth.functions.numeric import is_positive
-from peerworth.operators.feeds import MAX_DELAY_HOURS, QUOTE_ORDER
-from peerworth.operators.frames import broadcast_if_small, newest, union_all
+from peerworth.operators.feeds import QUOTE_ORDER
+from peerworth.operators.frames import broadcast_if_small
 from peerworth.operators.ordered import nearby
 from peerworth.operators.panel import latest_year_statements, with_sector
 from peerworth.schemas import COMPANIES, DATE, DOUBLE, FINANCIALS, LONG, SECTOR_ASSUMPTIONS, TEXT, UTC_TIME, Table
@@ -16,9 +16,9 @@ from peerworth.scratch import materialize
 from peerworth.sources.database import Database, output_database
 from peerworth.streaming.counted_quotes import COUNTED_QUOTES, counted_quote_stream
 from peerworth.streaming.runner import CATCH_UP, Pace, run_stream
+from peerworth.streaming.timelines import Timelines
 
-ZONED_QUOTES = COUNTED_QUOTES.extended("zoned_quotes", pe_ratio=DOUBLE, zone=TEXT)
-SETTLED_ZONES = ZONED_QUOTES.extended("settled_zones", settled_before=DATE)
+ZONED_QUOTES = COUNTED_QUOTES.extended("zoned_quotes", received_at=UTC_TIME, pe_ratio=DOUBLE, zone=TEXT)
 VALUATION_ALERTS = Table(
     "valuation_alerts",
     {
@@ -56,51 +56,24 @@ def zone_changes(quotes: DataFrame) -> DataFrame:
     return compared.where("zone <> from_zone").withColumnRenamed("zone", "to_zone")
 
 
-class AlertKeeper:
-    """Keeps the alerts right although a late quote can add one or take one back.
+def stream_valuation_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Raise an alert whenever a quote moves a company's P/E into or out of its sector's usual band.
 
-    Counted quotes are at most a day late, so older days are normally settled. Each ticker's zone at
-    that point is stored, and a batch recomputes only the days after it. A batch that does reach
-    further back, such as a backfill, recomputes from the start of the log.
+    Each ticker's zone is stored with its timeline, so it outlives a restart. A late quote can add an
+    alert or take one back, so the alerts of the unsettled days are replaced, not appended.
     """
+    source, target = Database(spark, data_dir), output_database(spark, output_dir)
+    watched = materialize(watch_list(*map(source.read, (COMPANIES, FINANCIALS, SECTOR_ASSUMPTIONS))))
+    timelines = Timelines(target, ZONED_QUOTES, QUOTE_ORDER)
+    alerts = target.partitioned(VALUATION_ALERTS, "quote_date")
 
-    def __init__(self, target: Database, watched: DataFrame):
-        self.alerts = target.partitioned(VALUATION_ALERTS, "quote_date")
-        self._log = target.partitioned(ZONED_QUOTES, "quote_date")
-        self._settled = target.snapshots(SETTLED_ZONES)
-        self._watched = materialize(watched)
-
-    def apply(self, quotes: DataFrame) -> None:
-        """Take a batch of counted quotes with their ``received_at``."""
-        fresh = materialize(with_zones(self._log.unseen(quotes), self._watched))
-        earliest = fresh.agg(F.min("quote_date")).first()[0]
-        if earliest is None:
-            return
-        opening, since = self._opening_zones(earliest)
-        unsettled = [day for day in self._log.partitions() if day >= since]
-        timeline = union_all([opening, self._log.read(unsettled), fresh])
-        self.alerts.replace_partitions(materialize(zone_changes(timeline)), covered=unsettled)
-
-        last_receipt = quotes.agg(F.max("received_at")).first()[0]
-        settled_before = max(since, (last_receipt - timedelta(hours=MAX_DELAY_HOURS)).date())
-        closing = newest(timeline.where(F.col("quote_date") < settled_before), ["ticker"], QUOTE_ORDER)
-        self._settled.replace(closing.withColumn("settled_before", F.lit(settled_before)))
-        self._log.append(fresh)
-
-    def _opening_zones(self, earliest: date) -> tuple[DataFrame, date]:
-        """A day no later than ``earliest``, and each ticker's last quote before that day."""
-        settled = self._settled.read()
-        quotes, sample = settled.drop("settled_before"), settled.select("settled_before").first()
-        if sample is None or sample.settled_before > earliest:
-            return quotes.limit(0), date.min
-        return quotes, sample.settled_before
+    def store_alerts(recent: DataFrame, reopened: list[date]) -> None:
+        alerts.replace_partitions(materialize(zone_changes(recent)), covered=reopened)
 
+    def handle(quotes: DataFrame) -> None:
+        timelines.extend(with_zones(timelines.log.unseen(quotes), watched), store_alerts)
 
-def stream_valuation_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Raise an alert whenever a quote moves a company's P/E into or out of its sector's usual band."""
-    source, target = Database(spark, data_dir), output_database(spark, output_dir)
-    keeper = AlertKeeper(target, watch_list(*map(source.read, (COMPANIES, FINANCIALS, SECTOR_ASSUMPTIONS))))
-    run_stream(counted_quote_stream(source, pace, "received_at"), keeper.apply, target, "valuation_alerts", pace)
-    return keeper.alerts.read().drop("quote_date")
+    run_stream(counted_quote_stream(source, pace, "received_at"), handle, target, "valuation_alerts", pace)
+    return alerts.read().drop("quote_date")

@@ -1,68 +1,71 @@
-"""Tickers whose quotes fall silent for so long that their multiples go stale.
+"""Tickers whose quotes fall silent for so long that their multiples go stale."""
 
-What is remembered is each ticker's *spells*: stretches of quotes without such a silence. Spells merge
-in any order and absorb repeats, and the silences are simply the gaps between them.
-"""
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerworth.functions.times import hours
-from peerworth.schemas import TEXT, UTC_TIME, Table
+from peerworth.functions.times import hours, utc_date
+from peerworth.schemas import DATE, TEXT, UTC_TIME, Table
+from peerworth.scratch import materialize
 from peerworth.sources.database import Database, output_database
 from peerworth.streaming.counted_quotes import counted_quote_stream
 from peerworth.streaming.runner import CATCH_UP, Pace, run_stream
+from peerworth.streaming.timelines import Timelines
 
 STALE_AFTER_HOURS = 168
 
-QUOTED_SPELLS = Table(
-    "quoted_spells", {"ticker": TEXT, "first_at": UTC_TIME, "last_at": UTC_TIME}, key=("ticker", "first_at")
+# Silences are stored under the date on which they ended, and those that still last under this one.
+NOT_RESUMED = date.max
+
+QUOTE_TIMES = Table(
+    "quote_times",
+    {"ticker": TEXT, "quoted_at": UTC_TIME, "received_at": UTC_TIME, "quote_date": DATE},
+    key=("ticker", "quoted_at"),
 )
 QUOTE_SILENCES = Table(
     "quote_silences",
-    {"ticker": TEXT, "last_quoted_at": UTC_TIME, "resumed_at": UTC_TIME},
+    {"ticker": TEXT, "last_quoted_at": UTC_TIME, "resumed_at": UTC_TIME, "resumed_date": DATE},
     key=("ticker", "last_quoted_at"),
 )
 
 
-def daily_spells(quotes: DataFrame) -> DataFrame:
-    """One spell per ticker and day. No silence fits inside a day, and the calendar bounds the rows."""
-    days = quotes.groupBy("ticker", "quote_date")
-    return days.agg(F.min("quoted_at").alias("first_at"), F.max("quoted_at").alias("last_at")).drop("quote_date")
+def first_and_last_times(quotes: DataFrame) -> DataFrame:
+    """Each ticker's first and last time per day. No silence fits inside a day, so the rest do not matter."""
+    ends = F.array(F.min("quoted_at"), F.max("quoted_at")).alias("ends")
+    days = quotes.groupBy("ticker", "quote_date").agg(ends, F.max("received_at").alias("received_at"))
+    return days.withColumn("quoted_at", F.explode(F.array_distinct("ends"))).drop("ends")
 
 
-def merged_spells(spells: DataFrame) -> DataFrame:
-    """Join the spells that overlap or that have no silence between them."""
-    in_time = Window.partitionBy("ticker").orderBy("first_at", "last_at")
-    quoted_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+def silences_in(quotes: DataFrame) -> DataFrame:
+    """The long gaps between a ticker's quotes, and after its last one once the feed has moved on."""
+    days = quotes.groupBy("ticker", "quote_date").agg(
+        F.min("quoted_at").alias("first_quoted_at"), F.max("quoted_at").alias("last_quoted_at")
+    )
+    next_quote = F.lead("first_quoted_at").over(Window.partitionBy("ticker").orderBy("quote_date"))
+    silent_until = F.coalesce("resumed_at", quotes.agg(F.max("quoted_at")).scalar())
     return (
-        spells.withColumn("resumes", F.col("first_at") > quoted_until + hours(STALE_AFTER_HOURS))
-        .withColumn("spell", F.count_if("resumes").over(in_time))
-        .groupBy("ticker", "spell")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .drop("spell")
+        days.withColumn("resumed_at", next_quote)
+        .where(silent_until > F.col("last_quoted_at") + hours(STALE_AFTER_HOURS))
+        .withColumn("resumed_date", F.coalesce(utc_date("resumed_at"), F.lit(NOT_RESUMED)))
+        .select(*QUOTE_SILENCES.columns)
     )
 
 
-def silences_between(spells: DataFrame) -> DataFrame:
-    """The gap after each merged spell. The last one counts once the rest of the feed has moved on."""
-    resumed_at = F.lead("first_at").over(Window.partitionBy("ticker").orderBy("first_at"))
-    gaps = spells.select("ticker", F.col("last_at").alias("last_quoted_at"), resumed_at.alias("resumed_at"))
-    newest_of_all = spells.agg(F.max("last_at")).scalar()
-    return gaps.where(F.col("last_quoted_at") + hours(STALE_AFTER_HOURS) < newest_of_all)
-
-
 def stream_stale_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Detect tickers whose quotes fall silent for over a week."""
     target = output_database(spark, output_dir)
-    spells, silences = target.snapshots(QUOTED_SPELLS), target.snapshots(QUOTE_SILENCES)
+    timelines = Timelines(target, QUOTE_TIMES, ["quoted_at"])
+    silences = target.partitioned(QUOTE_SILENCES, "resumed_date")
+
+    def store_silences(recent: DataFrame, reopened: list[date]) -> None:
+        silences.replace_partitions(materialize(silences_in(recent)), covered=[*reopened, NOT_RESUMED])
 
-    def extend(new_spells: DataFrame) -> None:
-        merged = spells.replace(merged_spells(spells.read().unionByName(new_spells)))
-        silences.replace(silences_between(merged))
+    def handle(times: DataFrame) -> None:
+        timelines.extend(timelines.log.unseen(times), store_silences)
 
-    quotes = counted_quote_stream(Database(spark, data_dir), pace)
-    run_stream(quotes, extend, target, "stale_quotes", pace, condense=daily_spells)
-    return silences.read()
+    quotes = counted_quote_stream(Database(spark, data_dir), pace, "received_at")
+    run_stream(quotes, handle, target, "stale_quotes", pace, condense=first_and_last_times)
+    return silences.read().drop("resumed_date")

@@ -6,7 +6,6 @@ import pytest
 
 from peerworth import jobs
 from peerworth.jobs import JOBS
-from peerworth.sources.database import Database
 from peerworth.sources.partitioned import PartitionedTable
 from peerworth.sources.snapshots import SnapshotTable
 from peerworth.streaming.runner import Pace
@@ -25,9 +24,9 @@ STOPS = {
     "stream_daily_bars": (PartitionedTable, "append", 2),
     "stream_live_multiples": (SnapshotTable, "replace", 2),
     "stream_valuation_alerts": (PartitionedTable, "append", 2),
-    "stream_stale_quotes": (SnapshotTable, "replace", 4),
+    "stream_stale_quotes": (SnapshotTable, "replace", 2),
     "stream_filing_reaction": (PartitionedTable, "append", 4),
-    "stream_refresh_valuation": (Database, "replace", 5),
+    "stream_refresh_valuation": (SnapshotTable, "replace", 11),
 }
 
 
@@ -63,6 +62,7 @@ def test_shuffled_batches_a_stop_and_a_restart(spark, tmp_path, name):
     [
         ("stream_daily_bars", "daily_bars"),
         ("stream_valuation_alerts", "valuation_alerts"),
+        ("stream_stale_quotes", "quote_silences"),
         ("stream_filing_reaction", "filing_reactions"),
     ],
 )
@@ -74,11 +74,11 @@ def test_a_feed_in_arrival_order_leaves_old_days_alone(spark, tmp_path, name, ta
         for feed in ("quote_feed", "filing_feed"):
             add_file(data_dir, feed, [row for row in tables[feed] if start <= row["received_at"].date() < end])
         assert_same_rows(JOBS[name](spark, data_dir, str(output)), expected(data_dir, name))
-        return set((output / f"{table}.parquet").glob("*=2026-08-*/part-*"))
+        return set((output / f"{table}.parquet").glob("*=2026-09-0[1-5]/part-*"))
 
-    august = run_between(date.min, date(2026, 9, 15))
-    assert august and run_between(date(2026, 9, 15), date(2026, 9, 16)) == august
-    assert run_between(date(2026, 9, 16), date.max) == august
+    settled = run_between(date.min, date(2026, 9, 15))
+    assert settled and run_between(date(2026, 9, 15), date(2026, 9, 16)) == settled
+    assert run_between(date(2026, 9, 16), date.max) == settled
 
 
 def test_a_late_quote_takes_back_the_only_alert_of_a_day(spark, tmp_path):
