@@ -39,9 +39,8 @@ def bar_width(score: ColumnOrName) -> Column:
 
 
 def best_score_first() -> list[Column]:
-    """Ascending sort keys for: highest score first, unscored last, ties by ticker."""
-    score = F.col("composite_score")
-    return [score.isNull(), -score, F.col("ticker")]
+    """The order of a leaderboard: highest score first, unscored last, ties by ticker."""
+    return [F.desc_nulls_last("composite_score"), F.asc("ticker")]
 
 
 def direction(value: ColumnOrName) -> Column:

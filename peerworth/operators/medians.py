@@ -97,21 +97,21 @@ def _band_middles(
     if undecided <= limit:
         return rows, {name: F.col(name) for name in columns}
 
-    banded = rows.withColumns(
-        {f"_low_{name}": F.lit(-math.inf) for name in columns}
-        | {f"_high_{name}": F.lit(math.inf) for name in columns}
-    )
+    unbounded = {"_lows": -math.inf, "_highs": math.inf}
+    banded = rows.withColumns({edges: F.lit([value] * len(columns)) for edges, value in unbounded.items()})
+    band_of = {name: (F.col("_lows")[index], F.col("_highs")[index]) for index, name in enumerate(columns)}
     while undecided > limit:
-        sketches = banded.groupBy(*by).agg(*(_sketch_of_band(name).alias(name) for name in columns))
-        bands = sketches.select(*by, *(edge for name in columns for edge in _narrower_band(name)))
+        sketches = banded.groupBy(*by).agg(*(_sketch_of_band(n, *band_of[n]).alias(n) for n in columns))
+        lows, highs = zip(*map(_narrower_band, columns), strict=True)
+        bands = sketches.select(*by, F.array(*lows).alias("_lows"), F.array(*highs).alias("_highs"))
         banded = with_figures(rows, bands, by)
         undecided = undecided * _BAND_STEPS // _GRID_STEPS
-    return banded, {n: clamp(n, F.col(f"_low_{n}"), F.col(f"_high_{n}")) for n in columns}
+    return banded, {name: clamp(name, *band_of[name]) for name in columns}
 
 
-def _sketch_of_band(name: str) -> Column:
+def _sketch_of_band(name: str, low: Column, high: Column) -> Column:
     """An aggregate that describes the values strictly inside a group's current band."""
-    value, low, high = F.col(name), F.col(f"_low_{name}"), F.col(f"_high_{name}")
+    value = F.col(name)
     inside = F.when((value > low) & (value < high), value)
     shares = [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]
     return F.struct(
@@ -135,6 +135,6 @@ def _narrower_band(name: str) -> tuple[Column, Column]:
     lower = F.least(F.floor(step_at(half - 2)) - 1, F.lit(_GRID_STEPS)).try_cast("int")
     upper = F.greatest(F.ceil(step_at(half + 2)) + 1, F.lit(0)).try_cast("int")
     return (
-        F.coalesce(F.get(sketch["grid"], lower), sketch["low"]).alias(f"_low_{name}"),
-        F.coalesce(F.get(sketch["grid"], upper), sketch["high"]).alias(f"_high_{name}"),
+        F.coalesce(F.get(sketch["grid"], lower), sketch["low"]),
+        F.coalesce(F.get(sketch["grid"], upper), sketch["high"]),
     )

@@ -2,11 +2,10 @@
 
 An ordinary window sends a whole group to one task, which fails when a sector or a ticker holds a
 third of the data. Here rows are first range-partitioned by group and sort order. Each partition is a
-*slice*: about as large as any other, and a contiguous piece of the order. Windows run per group and
-slice, and a small table of per-slice totals joins the pieces up again.
+*slice*: about as large as any other, and a contiguous stretch of the order. The part of a group in
+one slice is a *piece*. Windows run per piece, and a small table of totals joins the pieces up again.
 
-All sort keys ascend, with nulls first. They must tell the rows of a group apart, so that a run of
-equal values can be cut too.
+The sort keys must tell the rows of a group apart, so that a run of equal values can be cut too.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,15 +14,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import ColumnOrName, as_column
-from peerworth.operators.frames import attach
+from peerworth.operators.frames import attach, with_figures
 from peerworth.scratch import materialize
 
 _SLICE = "_slice"
+_INDEX = "_index"
 
 
-def _slices(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The rows with their slice number, stored so that every later step sees the same cuts."""
-    ranged = rows.repartitionByRange(*by, *order)
+def _slices(rows: DataFrame, keys: Sequence[ColumnOrName], indexed: bool = True) -> DataFrame:
+    """The rows with their slice number, stored so that every later step sees the same cuts.
+
+    If ``indexed``, the rows of a slice also get consecutive numbers in sort order.
+    """
+    ranged = rows.repartitionByRange(*keys)
+    if indexed:
+        ranged = ranged.sortWithinPartitions(*keys).withColumn(_INDEX, F.monotonically_increasing_id())
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
@@ -32,6 +37,11 @@ def _is_uncut(sliced: DataFrame) -> bool:
     return len(sliced.inputFiles()) <= 1
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Gather each slice in a task of its own. Hashing would give some tasks several and others none."""
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+
+
 def _cut_pieces(sliced: DataFrame, by: Sequence[str], *summaries: Column) -> DataFrame:
     """One summary row per piece of each group that spans several slices.
 
@@ -47,6 +57,23 @@ def _earlier_pieces(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _rows_in_earlier_pieces(by: Sequence[str]) -> Column:
+    return F.coalesce(F.sum("_size").over(_earlier_pieces(by)), F.lit(0))
+
+
+def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
+    """Number the rows of each group from 1 without gaps. An empty ``by`` numbers the whole table."""
+    sliced = _slices(rows, [*by, *order])
+    if _is_uncut(sliced):
+        position = F.row_number().over(Window.partitionBy(*by, _SLICE).orderBy(_INDEX))
+        return sliced.select(*rows.columns, position.cast("long").alias(name))
+
+    pieces = sliced.groupBy(*by, _SLICE).agg(F.count("*").alias("_size"), F.min(_INDEX).alias("_first"))
+    shifts = pieces.select(*by, _SLICE, (_rows_in_earlier_pieces(by) + 1 - F.col("_first")).alias("_shift"))
+    position = F.col(_INDEX) + F.col("_shift")
+    return with_figures(sliced, shifts, [*by, _SLICE]).select(*rows.columns, position.alias(name))
+
+
 def running(
     rows: DataFrame,
     by: Sequence[str],
@@ -64,43 +91,67 @@ def running(
     totals = {name: F.coalesce(value, zero) for name, value in (totals or {}).items()}
     latest = {name: as_column(value) for name, value in (latest or {}).items()}
 
-    sliced = _slices(rows, by, order)
-    so_far = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns(
+    sliced = _slices(rows, [*by, *order])
+    so_far = Window.partitionBy(*by, _SLICE).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, 0)
+    local = _task_per_slice(sliced).withColumns(
         {name: F.sum(value).over(so_far) for name, value in totals.items()}
         | {name: F.last(value, ignorenulls=True).over(so_far) for name, value in latest.items()}
     )
     if _is_uncut(sliced):
-        return local.drop(_SLICE)
+        return local.drop(_SLICE, _INDEX)
 
-    carry = {name: f"_carried_{name}" for name in totals | latest}
     earlier = _earlier_pieces(by)
     carried = _cut_pieces(
         sliced,
         by,
         *(F.sum(value).alias(name) for name, value in totals.items()),
-        *(F.max_by(v, F.when(v.isNotNull(), F.struct(*order))).alias(n) for n, v in latest.items()),
+        *(F.max_by(value, F.when(value.isNotNull(), F.col(_INDEX))).alias(name) for name, value in latest.items()),
     ).select(
         *by,
         _SLICE,
-        *(F.sum(name).over(earlier).alias(carry[name]) for name in totals),
-        *(F.last(name, ignorenulls=True).over(earlier).alias(carry[name]) for name in latest),
+        *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals),
+        *(F.last(name, ignorenulls=True).over(earlier).alias(f"_carried_{name}") for name in latest),
     )
-    return (
-        attach(local, F.broadcast(carried), [*by, _SLICE])
-        .withColumns(
-            {name: F.coalesce(carry[name], zero) + F.col(name) for name in totals}
-            | {name: F.coalesce(name, carry[name]) for name in latest}
-        )
-        .drop(_SLICE, *carry.values())
+    return attach(local, F.broadcast(carried), [*by, _SLICE]).select(
+        *rows.columns,
+        *((F.coalesce(f"_carried_{name}", zero) + F.col(name)).alias(name) for name in totals),
+        *(F.coalesce(name, f"_carried_{name}").alias(name) for name in latest),
     )
 
 
-def numbered(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str = "position"
+def nearby(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    reach: int,
+    columns: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
-    """Number the rows of each group from 1 without gaps. An empty ``by`` numbers the whole table."""
-    return running(rows, by, order, totals={name: F.lit(1)})
+    """Add window columns that look at most ``reach`` rows to either side, such as lag and lead.
+
+    ``columns`` builds them for a given ordered window. Rows at least ``reach`` deep inside their slice
+    are complete there. The others are computed among the rows next to the cuts, of which there are
+    at most four times ``reach`` per slice.
+    """
+    sliced = _slices(rows, [*by, *order])
+    in_piece = columns(Window.partitionBy(*by, _SLICE).orderBy(_INDEX))
+    if _is_uncut(sliced):
+        return sliced.withColumns(in_piece).drop(_SLICE, _INDEX)
+
+    one_row_per_slice = sliced.groupBy(_SLICE).agg(F.min(_INDEX).alias("_first"), F.max(_INDEX).alias("_last"))
+    located = sliced.join(F.broadcast(one_row_per_slice), _SLICE)
+    depth = F.least(F.col(_INDEX) - F.col("_first"), F.col("_last") - F.col(_INDEX))
+    located = located.select(*sliced.columns, depth.alias("_depth"))
+
+    inner = _task_per_slice(located).withColumns(in_piece).where(F.col("_depth") >= reach)
+    across_cuts = columns(Window.partitionBy(*by).orderBy(_SLICE, _INDEX))
+    outer = located.where(F.col("_depth") < 2 * reach).withColumns(across_cuts).where(F.col("_depth") < reach)
+    return inner.unionByName(outer).drop(_SLICE, _INDEX, "_depth")
+
+
+def average_rank(value: str, group: WindowSpec) -> Column:
+    """A non-null value's rank in a window partition: the middle of the positions that it ties on."""
+    ascending = group.orderBy(F.asc_nulls_last(value))
+    return (F.rank().over(ascending) + F.count(value).over(ascending)) / 2
 
 
 def ranked(rows: DataFrame, by: Sequence[str], value: str, key: Sequence[str]) -> DataFrame:
@@ -109,9 +160,9 @@ def ranked(rows: DataFrame, by: Sequence[str], value: str, key: Sequence[str]) -
     Adds ``rank``, which ascends from 1 with ties sharing their average, and the group's size as
     ``value_count``.
     """
-    sliced = _slices(rows, by, [value, *key])
+    sliced = _slices(rows, [*by, value, *key], indexed=False)
     piece = Window.partitionBy(*by, _SLICE)
-    local = sliced.withColumns(
+    local = _task_per_slice(sliced).withColumns(
         {"rank": average_rank(value, piece), "value_count": F.count("*").over(piece)}
     )
     if _is_uncut(sliced):
@@ -119,10 +170,7 @@ def ranked(rows: DataFrame, by: Sequence[str], value: str, key: Sequence[str]) -
 
     summaries = F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")
     pieces = _cut_pieces(sliced, by, *summaries).withColumns(
-        {
-            "_before": F.coalesce(F.sum("_size").over(_earlier_pieces(by)), F.lit(0)),
-            "_total": F.sum("_size").over(Window.partitionBy(*by)),
-        }
+        {"_before": _rows_in_earlier_pieces(by), "_total": F.sum("_size").over(Window.partitionBy(*by))}
     )
     pieces = F.broadcast(materialize(pieces))
     edges = F.broadcast(_ranks_at_cuts(attach(sliced, pieces, [*by, _SLICE], "inner"), by, value))
@@ -134,7 +182,7 @@ def ranked(rows: DataFrame, by: Sequence[str], value: str, key: Sequence[str]) -
 
 
 def _ranks_at_cuts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The rank of each piece's lowest and highest value, whose ties may lie in other slices too."""
+    """The ranks of two values per cut piece, its lowest and highest, whose ties may lie in other slices."""
     is_lowest = F.col(value) == F.col("_low")
     runs = (
         rows.where(is_lowest | (F.col(value) == F.col("_high")))
@@ -144,42 +192,3 @@ def _ranks_at_cuts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     below = F.col("_before") + F.when(is_lowest, 0).otherwise(F.col("_size") - F.col("_ties"))
     rank = F.min(below) + (F.sum("_ties") + 1) / 2
     return runs.groupBy(*by, value).agg(rank.alias("_rank_at_cut"))
-
-
-def average_rank(value: str, group: WindowSpec) -> Column:
-    """A non-null value's rank in a window partition: the middle of the positions that it ties on."""
-    ascending = group.orderBy(F.asc_nulls_last(value))
-    return (F.rank().over(ascending) + F.count(value).over(ascending)) / 2
-
-
-def nearby(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[ColumnOrName],
-    reach: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-) -> DataFrame:
-    """Add window columns that look at most ``reach`` rows to either side, such as lag and lead.
-
-    ``columns`` builds them for a given ordered window. Rows deeper than ``reach`` inside their slice
-    are complete there. The others are computed again among the rows next to the cuts, of which a
-    group has at most four times ``reach`` per slice.
-    """
-    sliced = _slices(rows, by, order)
-    in_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
-    if _is_uncut(sliced):
-        return sliced.withColumns(columns(in_slice)).drop(_SLICE)
-
-    def deeper_than(depth: int) -> Column:
-        before, after = F.lag(_SLICE, depth).over(in_slice), F.lead(_SLICE, depth).over(in_slice)
-        return before.isNotNull() & after.isNotNull()
-
-    marks = {"_complete": deeper_than(reach), "_unneeded": deeper_than(2 * reach)}
-    inner = sliced.withColumns(marks | columns(in_slice)).where("_complete")
-    outer = (
-        sliced.withColumns(marks)
-        .where(~F.col("_unneeded"))
-        .withColumns(columns(Window.partitionBy(*by).orderBy(*order)))
-        .where(~F.col("_complete"))
-    )
-    return inner.unionByName(outer).drop(_SLICE, *marks)

@@ -63,8 +63,8 @@ def unusual_statements(companies: DataFrame, financials: DataFrame) -> DataFrame
             F.coalesce(*(F.when(stands_out[n], F.col(n)) for n in MEASURES)).alias("main_z"),
         )
     )
-    worst_first = [F.isnull("anomaly_score"), -F.col("anomaly_score"), *STATEMENT_KEY]
-    return numbered(scores, [], worst_first, "review_rank")
+    worst_first = [F.desc_nulls_last("anomaly_score"), *STATEMENT_KEY]
+    return numbered(materialize(scores), [], worst_first, "review_rank")
 
 
 def _sector_norms(rows: DataFrame) -> DataFrame:

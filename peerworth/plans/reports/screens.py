@@ -53,7 +53,7 @@ def bounded_matches(valuation: DataFrame, screens: DataFrame) -> DataFrame:
     """The scored companies that also meet each screen's limits, numbered from the best score."""
     matches = saved_searches(valuation, screens).where(within_bounds(F.col("bounds")))
     scores = matches.select("screen_id", "ticker", "composite_score")
-    return numbered(scores, ["screen_id"], best_score_first())
+    return numbered(materialize(scores), ["screen_id"], best_score_first())
 
 
 def company_search(spark: SparkSession, data_dir: str, sector: str | None = None, text: str = "") -> DataFrame:

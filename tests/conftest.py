@@ -2,16 +2,15 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
-from pyspark.sql.classic.dataframe import DataFrame
 
-from peerworth.operators.group_size import MAX_GROUP_ROWS_SETTING
 from peerworth.scratch import scratch_scope
 from peerworth.session import build_session
 from tests import odd_tables, small_market
-from tests.plans import assert_scalable
+from tests.plans import AS_IF_LARGE, checked_plans, configured
 from tests.tables import write_database
 
 
@@ -32,49 +31,13 @@ def _own_scratch() -> Iterator[None]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, object]], None]]:
     """Change session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small tables take the paths of huge ones, in a time zone whose clocks change at midnight."""
-    configure(
-        {
-            MAX_GROUP_ROWS_SETTING: 4,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": 7,
-            "spark.sql.session.timeZone": "America/Santiago",
-        }
-    )
-
-
-@pytest.fixture
-def checked_plans(monkeypatch) -> None:
-    """Fail if anything that is written or fetched has a plan that could not scale."""
-
-    def checking(action: Callable) -> Callable:
-        def checked(rows: DataFrame):
-            assert_scalable(rows)
-            return action(rows)
-
-        return checked
-
-    monkeypatch.setattr(DataFrame, "write", property(checking(DataFrame.write.fget)))
-    monkeypatch.setattr(DataFrame, "toArrow", checking(DataFrame.toArrow))
-    monkeypatch.setattr(DataFrame, "toPandas", checking(DataFrame.toPandas))
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
@@ -101,10 +64,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sample", "odd_as_if_large"])
-def data_dir(request) -> str:
-    """The supplied tables under default settings, and the odd ones with groups split and plans checked."""
-    if request.param == "sample":
-        return request.getfixturevalue("sample_dir")
-    request.getfixturevalue("as_if_large")
-    request.getfixturevalue("checked_plans")
-    return request.getfixturevalue("odd_dir")
+def data_dir(request) -> Iterator[str]:
+    """The supplied tables under default settings, and the odd ones with every group split."""
+    if request.param == "odd_as_if_large":
+        request.getfixturevalue("as_if_large")
+    with checked_plans():
+        yield request.getfixturevalue("sample_dir" if request.param == "sample" else "odd_dir")

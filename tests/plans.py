@@ -1,15 +1,61 @@
-"""Looking at physical plans."""
+"""Steering and inspecting the plans that Spark makes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
+
+from peerworth.operators.group_size import MAX_GROUP_ROWS_SETTING
+
+# Small tables take the paths of huge ones, in a time zone whose clocks change at midnight.
+AS_IF_LARGE = {
+    MAX_GROUP_ROWS_SETTING: 4,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 7,
+    "spark.sql.session.timeZone": "America/Santiago",
+}
 
 # Joins that compare all pairs of rows, and Python functions that are called row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable(rows: DataFrame) -> None:
-    plan = physical_plan(rows)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
+@contextmanager
+def checked_plans() -> Iterator[None]:
+    """Fail if anything that is written or fetched in the block has a plan that could not scale."""
+
+    def checking(action: Callable) -> Callable:
+        def checked(rows: DataFrame):
+            plan = physical_plan(rows)
+            assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
+            return action(rows)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(checking(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "toArrow", checking(DataFrame.toArrow))
+        patch.setattr(DataFrame, "toPandas", checking(DataFrame.toPandas))
+        yield

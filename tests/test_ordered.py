@@ -43,10 +43,15 @@ def by_id(result) -> pd.DataFrame:
 
 
 def test_a_hot_group_and_a_hot_value_are_spread_evenly(rows):
-    sizes = ordered._slices(rows, ["team"], ["value", "id"]).groupBy("_slice").count().toPandas()["count"]
+    sizes = ordered._slices(rows, ["team", "value", "id"]).groupBy("_slice").count().toPandas()["count"]
     assert len(sizes) == 7 and sizes.max() < 1.5 * ROWS / 7
 
 
+def test_each_slice_is_ranked_by_a_task_of_its_own(rows):
+    sizes = ordered.ranked(rows, [], "value", ["id"]).groupBy(F.spark_partition_id()).agg(F.count("rank"))
+    assert len(sizes.collect()) == 7 and max(size for _, size in sizes.collect()) < 1.5 * ROWS / 7
+
+
 @pytest.mark.parametrize("by", [[], ["team"]])
 def test_numbering(rows, skewed, by):
     in_order = skewed.assign(everyone=0).sort_values(["value", "id"])

@@ -9,8 +9,9 @@ from peerworth.operators.frames import with_figures
 from peerworth.operators.panel import metric_panel
 from peerworth.plans.maintenance.merges import FILING_MERGE
 from peerworth.schemas import FILING_FEED, FINANCIALS
+from peerworth.scratch import materialize
 from peerworth.sources.database import Database, read_fundamentals
-from tests.plans import physical_plan
+from tests.plans import checked_plans, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -59,3 +60,8 @@ def test_shortlists_are_cut_before_a_sector_is_gathered(spark, odd_dir):
 def test_group_figures_are_broadcast_only_while_they_are_small(spark, groups, join):
     figures = spark.range(groups).selectExpr("id", "xxhash64(id) AS figure")
     assert join in physical_plan(with_figures(spark.range(5), figures, ["id"]))
+
+
+def test_the_plan_check_catches_a_join_without_keys(spark):
+    with checked_plans(), pytest.raises(AssertionError):
+        materialize(spark.range(2).join(spark.range(2).toDF("other")))
