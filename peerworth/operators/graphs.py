@@ -1,9 +1,12 @@
 """Graph algorithms as joins. Each takes a logarithmic number of passes and stores every pass."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerworth.scratch import materialize
+from peerworth.operators.frames import with_figures
+from peerworth.scratch import materialize, materialize_only
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -49,10 +52,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = materialize(downward.where("node <> root").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize_only(edges.sparkSession, partial(_both_stars, edges))
     return edges
 
 
+def _both_stars(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges)))
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
 
@@ -80,10 +87,22 @@ def _are_stars(edges: DataFrame) -> bool:
 def links_through_two_groups(memberships: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect exactly those members that share two groups, directly or not.
 
-    ``memberships`` holds distinct ``group`` and ``member`` values. Two members in two groups form a
-    four-cycle, which is found from its vertex of highest degree (Chiba and Nishizeki, "Arboricity and
-    Subgraph Listing Algorithms"). A membership then costs the lesser of its two degrees, so neither a
-    huge group nor a member of very many groups is expanded into pairs.
+    ``memberships`` holds distinct ``group`` and ``member`` values. A cheap first step tries to link
+    each member to the least one of its group. A group in which that works for everyone, as it does
+    for copies of a group, has nothing more to tell and is left out of the full search.
+    """
+    hubs = memberships.groupBy("group").agg(F.min("member").alias("a"))
+    spokes = with_figures(memberships, hubs, ["group"]).withColumnRenamed("member", "b").where("a <> b")
+    proven = materialize(spokes.groupBy("a", "b").count().where("count > 1").drop("count"))
+    open_groups = materialize(spokes.join(proven, ["a", "b"], "left_anti").select("group").distinct())
+    return proven.unionByName(_four_cycle_links(materialize(memberships.join(open_groups, "group"))))
+
+
+def _four_cycle_links(memberships: DataFrame) -> DataFrame:
+    """Two members in two groups form a four-cycle, which is found from its vertex of highest degree.
+
+    A membership then costs the lesser of its two degrees (Chiba and Nishizeki, "Arboricity and Subgraph
+    Listing Algorithms"), so neither a huge group nor a member of very many groups is expanded into pairs.
     """
     sized = memberships
     for side in ("group", "member"):

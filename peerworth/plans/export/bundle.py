@@ -10,7 +10,7 @@ from peerworth.concurrency import for_each
 from peerworth.operators.frames import to_long, union_all
 from peerworth.plans.valuation.derived_tables import rebuild_derived_tables
 from peerworth.schemas import EXPORTED_TABLES, STATEMENT_KEY, TEXT, Table
-from peerworth.scratch import scratch_folder
+from peerworth.scratch import scratch_folder, scratch_scope
 from peerworth.sources.database import Database, read_fundamentals
 from peerworth.sources.json_files import read_json, read_json_records, write_json
 
@@ -96,10 +96,10 @@ def profile_columns(table: Table, rows: DataFrame) -> DataFrame:
 
 def _export_afresh(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     """Derive the tables from the current inputs, export them and return the folder."""
-    inputs = read_fundamentals(spark, data_dir)
-    derived = rebuild_derived_tables(inputs, Database(spark, scratch_folder(spark)).replace)
-    folder = output_dir or scratch_folder(spark)
-    write_bundle(Bundle(inputs.companies, inputs.financials, *derived.values()), folder)
+    inputs, folder = read_fundamentals(spark, data_dir), output_dir or scratch_folder(spark)
+    with scratch_scope():
+        derived = rebuild_derived_tables(inputs, Database(spark, scratch_folder(spark)).replace)
+        write_bundle(Bundle(inputs.companies, inputs.financials, *derived.values()), folder)
     return folder
 
 

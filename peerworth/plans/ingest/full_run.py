@@ -12,6 +12,7 @@ from peerworth.plans.ingest.strict_load import ValidatedDeliveries
 from peerworth.plans.reports.leaderboards import HEADLINE_COLUMNS, leaderboard, with_names
 from peerworth.plans.valuation.derived_tables import rebuild_derived_tables
 from peerworth.schemas import CSV_LINES, EXPORTED_TABLES, INPUT_TABLES, INT, TEXT, Table
+from peerworth.scratch import scratch_scope
 from peerworth.sources.database import Database, output_database
 from peerworth.sources.deliveries import Deliveries
 
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 RUN_PROGRESS = Table("run_progress", {"input_fingerprint": TEXT, "stages_done": INT})
 
 
+@scratch_scope()
 def load_stage(lines: DataFrame, database: Database) -> None:
     """Validate the deliveries and replace the three input tables with what they add up to."""
     validated = ValidatedDeliveries(Deliveries(lines))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.concurrency import for_each
-from peerworth.operators.frames import union_all
+from peerworth.operators.frames import broadcast_if_small, union_all
 from peerworth.schemas import CSV_LINES, INPUT_TABLES, LONG, STATEMENT_KEY, TEXT, Table
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database, output_database
@@ -23,10 +23,8 @@ class TolerantLoader:
     """
 
     def __init__(self, target: Database):
-        self.tables = {
-            table: target.snapshots(table.extended(delivery_id=LONG, line_no=LONG))
-            for table in INPUT_TABLES
-        }
+        origin = dict.fromkeys(LINE_ORDER, LONG)
+        self.tables = {table: target.snapshots(table.extended(**origin)) for table in INPUT_TABLES}
         self.quarantine = target.snapshots(QUARANTINED_LINES)
         self._headers = target.snapshots(CSV_HEADERS)
 
@@ -35,10 +33,10 @@ class TolerantLoader:
 
         The quarantine is written last, so after a stop the waiting lines are still there to retry.
         """
-        new_headers = header_lines(lines)
+        new_headers = materialize(header_lines(lines))
         headers = self._headers.replace(self._headers.read().unionByName(new_headers).distinct())
-        held = self.quarantine.read()
-        retried = held.join(new_headers, FILE_KEY, "left_semi").withColumnRenamed("reason", "held_for")
+        held, headed_files = self.quarantine.read(), broadcast_if_small(new_headers)
+        retried = held.join(headed_files, FILE_KEY, "left_semi").withColumnRenamed("reason", "held_for")
         deliveries = Deliveries(union_all([lines, retried]), headers)
 
         def load_table(table: Table) -> DataFrame:
@@ -48,7 +46,7 @@ class TolerantLoader:
 
         parsed = for_each(lines.sparkSession, INPUT_TABLES, load_table)
         faulty = union_all(parsed.values()).where(F.isnotnull("reason"))
-        still_held = held.join(new_headers, FILE_KEY, "left_anti")
+        still_held = held.join(headed_files, FILE_KEY, "left_anti")
         self.quarantine.replace(still_held.unionByName(faulty.select(*held.columns)).distinct())
         return {table: rows.where(F.isnull("held_for")) for table, rows in parsed.items()}
 

@@ -31,10 +31,10 @@ class Signal(NamedTuple):
 SIGNALS = {
     "size": Signal("ln(sales)", 0.0, 15.0, 7.0),
     "growth": Signal("log_growth", -0.5, 0.5, 0.05),
-    "gross_return": Signal("ebitda / sales", -0.6, 0.6, 0.15),
-    "operating_return": Signal("ebit / sales", -0.6, 0.6, 0.1),
-    "net_return": Signal("net_income / sales", -0.6, 0.6, 0.05),
-    "cash_return": Signal("operating_cash_flow / sales", -0.6, 0.6, 0.1),
+    "ebitda_margin": Signal("ebitda / sales", -0.6, 0.6, 0.15),
+    "operating_margin": Signal("ebit / sales", -0.6, 0.6, 0.1),
+    "net_margin": Signal("net_income / sales", -0.6, 0.6, 0.05),
+    "cash_margin": Signal("operating_cash_flow / sales", -0.6, 0.6, 0.1),
     "equity_return": Signal("asinh(20 * net_income / equity)", -3.0, 3.5, 1.5),
     "investment": Signal("ln(capex / sales)", -6.0, 0.0, -3.0),
     "depreciation": Signal("ln((ebitda - ebit) / sales)", -6.0, 0.0, -3.0),

@@ -18,8 +18,8 @@ from peerworth.plans.models.regressions import fit_logistic, fit_ridge
 from peerworth.scratch import materialize
 from peerworth.sources.database import read_fundamentals
 
-GROWTH_FEATURES = ("growth", "usual_growth", "size", "operating_return")
-RISK_FEATURES = (*GROWTH_FEATURES, "net_return", "usual_net_return", "cash_return", "leverage")
+GROWTH_FEATURES = ("growth", "usual_growth", "size", "operating_margin")
+RISK_FEATURES = (*GROWTH_FEATURES, "net_margin", "usual_net_margin", "cash_margin", "leverage")
 
 
 def _year_ahead(

@@ -30,7 +30,7 @@ LOG_PB_RANGE = (-4.0, 5.0)
 # Lasting traits of a business that say little about each other, as naive Bayes assumes.
 SECTOR_TRAITS = (
     "usual_growth",
-    "usual_gross_return",
+    "usual_ebitda_margin",
     "usual_investment",
     "usual_asset_intensity",
     "usual_leverage",
@@ -71,7 +71,10 @@ def suggested_sectors(companies: DataFrame, financials: DataFrame) -> DataFrame:
         log_odds = round_half_even(F.log(profile["members"]) + fit, 2 * PREDICTION_DECIMALS)
         return F.struct(log_odds.alias("log_odds"), profile["sector"].alias("sector"))
 
-    odds = F.aggregate("options", F.lit(0.0), lambda sum_, o: sum_ + F.exp(o["log_odds"] - F.col("best.log_odds")))
+    def add_odds(so_far: Column, option: Column) -> Column:
+        return so_far + F.exp(option["log_odds"] - F.col("best.log_odds"))
+
+    confidence = 1 / F.aggregate("options", F.lit(0.0), add_odds)
     return (
         with_figures(rows, _sector_profiles(rows), ["fold"])
         .withColumn("options", F.transform("profiles", weighed))
@@ -80,7 +83,7 @@ def suggested_sectors(companies: DataFrame, financials: DataFrame) -> DataFrame:
             "ticker",
             "sector",
             F.col("best.sector").alias("predicted_sector"),
-            round_half_even(1 / odds, PREDICTION_DECIMALS).alias("confidence"),
+            round_half_even(confidence, PREDICTION_DECIMALS).alias("confidence"),
         )
     )
 

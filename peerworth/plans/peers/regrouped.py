@@ -31,8 +31,8 @@ def scores_by_industry(peers: DataFrame, smallest: int = SMALLEST_INDUSTRY) -> D
 
 def scores_by_list(peers: DataFrame, peer_lists: DataFrame) -> DataFrame:
     """Percentiles and score of every current peer on every list, among that list's members only."""
-    members = with_group_size(materialize(distinct_picks(peer_lists).join(peers, "ticker")), ["list_id"], "peer_count")
-    valuation = scored(members, by=["list_id"], keep=["peer_count"])
+    members = materialize(distinct_picks(peer_lists).join(peers, "ticker"))
+    valuation = scored(with_group_size(members, ["list_id"], "peer_count"), by=["list_id"], keep=["peer_count"])
     return valuation.select("list_id", "ticker", "peer_count", *PERCENTILES, "composite_score")
 
 

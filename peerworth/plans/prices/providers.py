@@ -62,5 +62,5 @@ def approx_quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how late each provider's quotes arrive, to judge how long a snapshot should wait."""
+    """Estimate how late each provider's quotes arrive, to decide how long a snapshot should wait."""
     return delivery_delays(Database(spark, data_dir).read(QUOTE_FEED))

@@ -12,12 +12,13 @@ from peerworth.operators.frames import union_all
 from peerworth.operators.panel import PANEL_COLUMNS, metric_panel
 from peerworth.operators.peers import benchmarks, peer_metrics, peer_set, scored
 from peerworth.schemas import COMPARATIVE_VALUATION, DERIVED_TABLES, METRICS, MULTIPLES, SECTOR_BENCHMARKS, Table
-from peerworth.scratch import materialize
+from peerworth.scratch import materialize, scratch_scope
 from peerworth.sources.database import Fundamentals, output_database, read_fundamentals
 
 _DISTINCT_COUNTS = {"tickers": "ticker", "fiscal_years": "fiscal_year", "sectors": "sector"}
 
 
+@scratch_scope()
 def rebuild_derived_tables(
     inputs: Fundamentals, replace: Callable[[Table, DataFrame], DataFrame]
 ) -> dict[Table, DataFrame]:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -39,7 +39,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block. Consume results before leaving it."""
+    """Remove the scratch folders made inside a block or function. Use or store results before leaving it."""
     made: list[NewFolder] = []
     token = _scope.set(made)
     try:
@@ -60,3 +60,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = scratch_folder(spark)
     rows.write.partitionBy(list(partition_by)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_folder(spark)
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -13,7 +13,7 @@ from peerworth.operators.constraints import conform
 from peerworth.operators.frames import no_rows
 from peerworth.schemas import INPUT_TABLES, Table
 from peerworth.scratch import scratch_folder
-from peerworth.sources.partitioned import PartitionedTable
+from peerworth.sources.partitioned import PartitionedTable, appending
 from peerworth.sources.snapshots import SnapshotTable, current_snapshot, live_rows
 
 
@@ -67,7 +67,7 @@ class Database:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a plain table, bound to its columns by name."""
-        conform(rows, table).write.mode("append").parquet(self.path(table))
+        appending(conform(rows, table).write).parquet(self.path(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a plain table's rows and schema, and return a scan of what was stored."""

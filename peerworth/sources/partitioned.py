@@ -1,5 +1,6 @@
 """Tables kept in one folder per date, year or delivery, so that a job touches only its own part."""
 
+import secrets
 from collections.abc import Collection
 from datetime import date
 
@@ -16,6 +17,15 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Set a writer to append, with a staging folder of its own.
+
+    By default all appends to a table stage their files in one folder, and each publishes whatever it
+    finds there. The finished tasks of a killed job would then appear beside those of its rerun.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 class PartitionedTable:
     """An ordinary Parquet table with one writer, partitioned by one non-null date or integer column."""
 
@@ -60,7 +70,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the partitions in which they fall."""
-        self._writer(rows).mode("append").parquet(self._path)
+        appending(self._writer(rows)).parquet(self._path)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add each key once. Repeating a write that stopped halfway adds just what is missing."""

@@ -13,6 +13,7 @@ from peerworth import files
 from peerworth.operators.constraints import conform
 from peerworth.operators.frames import newest, no_rows, upsert
 from peerworth.schemas import Table
+from peerworth.scratch import scratch_scope
 
 # The snapshot before the current one stays, for readers that are still at work on it.
 _SNAPSHOTS_KEPT = 2
@@ -70,6 +71,7 @@ class SnapshotTable:
             self._written.popleft().remove()
         return self.read()
 
+    @scratch_scope()
     def upsert(self, changes: DataFrame, order: Sequence[str]) -> DataFrame:
         """Keep, per key, the stored or changed row with the greatest ``order``."""
         changes = conform(changes, self._table)

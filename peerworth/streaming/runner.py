@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from peerworth.scratch import scratch_folder, scratch_scope
+from peerworth.scratch import materialize_only, scratch_scope
 from peerworth.sources.database import Database
 
 
@@ -40,9 +40,7 @@ def run_stream(
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope():
-            rows, folder = condense(batch), scratch_folder(target.spark)
-            rows.write.parquet(folder)
-            handle(target.spark.read.schema(rows.schema).parquet(folder))
+            handle(materialize_only(target.spark, lambda: condense(batch)))
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)

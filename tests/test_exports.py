@@ -89,6 +89,7 @@ def test_exported_csv_loads_into_an_equal_database(spark, sample_dir, tmp_path):
 
 
 def write_files(folder: Path, **texts: str) -> str:
+    """Three made-up CSV files with a byte-order mark, Windows line ends and missing-value words."""
     usual = {
         "companies": "﻿sector,ticker,name,note\r\nX,NA,Nation,ignored\r\n",
         "financials": "ticker,fiscal_year,revenue\nNA,2025,1e3\nZZ,2025,NA\n",

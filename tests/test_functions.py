@@ -62,6 +62,7 @@ def test_compact_labels(check):
 
 def test_csv_lines_split_strictly(check):
     fields = F.transform(csv_fields.split_fields(F.col("x")), csv_fields.unquote)
+    # Made up for the test, the broken lines included.
     cases = [
         ("a,,b,", ["a", "", "b", ""]),
         ('"a,b","c""d",""', ["a,b", 'c"d', ""]),

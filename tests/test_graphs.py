@@ -46,8 +46,11 @@ def test_shared_groups_connect_the_same_members_as_all_pairs_would(spark, seed):
     assert_same_rows(least_reachable(links), least_reachable([pair for pair, n in together.items() if n > 1]))
 
 
-def test_huge_groups_and_a_member_of_every_group_give_few_links(spark):
-    huge = [(group, member) for group in (-1, -2) for member in range(3000)]
-    with_hub = [(group, member) for group in range(1, 3000) for member in (0, group)]
-    links = links_through_two_groups(spark.createDataFrame(huge + with_hub, "`group` int, member int"))
-    assert links.count() <= len(huge + with_hub)
+def test_huge_groups_a_hub_member_and_copied_groups_give_few_links(spark):
+    huge = [(-start, member) for start in (1, 2) for member in range(start, 3000)]
+    with_hub = [(group, member) for group in range(1, 3000) for member in (2999, group - 1)]
+    copies = [(group, member) for group in range(5000, 5300) for member in range(5000, 5200)]
+    memberships = spark.createDataFrame(huge + with_hub + copies, "`group` int, member int")
+    links = links_through_two_groups(memberships)
+    assert links.count() <= 2 * 3000 + 200
+    assert connected_components(links).groupBy("root").count().orderBy("root").collect() == [(1, 2998), (5000, 199)]

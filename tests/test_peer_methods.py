@@ -1,15 +1,18 @@
-"""The iterative and geometric peer jobs against brute force."""
+"""The iterative, geometric and pairing jobs against brute force."""
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from peerworth import jobs
 from peerworth.operators.clipping import clip_outliers
 from peerworth.operators.frontier import pareto_layers
 from peerworth.operators.group_size import MAX_GROUP_ROWS_SETTING
 from peerworth.operators.neighbours import nearest_neighbours
-from peerworth.schemas import PERCENTILES
+from peerworth.plans.audits.duplicates import same_books
+from peerworth.schemas import FINANCIALS, PERCENTILES
+from tests import small_market
 from tests.compare import assert_same_rows, expected
 from tests.tables import read_rows
 
@@ -122,3 +125,12 @@ def test_neighbours_are_found_across_many_blocks_and_among_copies(spark):
 def test_few_points_are_all_each_others_neighbours(spark, size):
     rows = spark.range(size).selectExpr("id", "double(id * id) AS x")
     assert nearest_neighbours(rows, "id", ["x"], 5).count() == size * (size - 1)
+
+
+def test_the_pairs_of_a_large_class_of_copies_come_from_several_tasks(spark):
+    size = 1200
+    books = [small_market.statement(f"T{number}", year) for number in range(size) for year in (2023, 2024, 2025)]
+    pairs = same_books(spark.createDataFrame(books, FINANCIALS.schema))
+    per_task = pairs.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == pairs.distinct().count() == size * (size - 1) // 2
+    assert per_task.max() < 0.4 * per_task.sum()

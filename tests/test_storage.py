@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from peerworth.files import NewFolder
+from peerworth.jobs import refresh_analytics
 from peerworth.schemas import LONG, Table
 from peerworth.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from peerworth.sources.database import Database
@@ -21,6 +22,13 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, t
     assert len(list(tmp_path.rglob("part-*"))) == 1 and outer.count() == 3
 
 
+def test_a_refresh_leaves_nothing_in_the_shared_folder(spark, small_dir, tmp_path, configure):
+    shared = tmp_path / "shared"
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, SHARED_FOLDER_SETTING: str(shared)})
+    report = refresh_analytics(spark, small_dir, str(tmp_path / "out"))
+    assert shared.exists() and not list(shared.rglob("part-*")) and report.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -50,3 +58,17 @@ def test_only_a_runs_own_outdated_snapshots_are_removed(spark, tmp_path):
     for size in range(4):
         table.replace(spark.range(size))
     assert sorted(path.name for path in (tmp_path / "numbers.snapshots").iterdir()) == ["1", "4", "5"]
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, tmp_path, partitioned):
+    database, table = Database(spark, tmp_path), NUMBERS.extended(part=LONG)
+    rows = spark.range(3).selectExpr("id", "1L AS part")
+    # Made up for the test: the output of a task that finished just before its job was killed.
+    leftover = f"{database.path(table)}/_temporary/0/task_1_0001_m_000000"
+    rows.write.partitionBy(["part"] if partitioned else []).parquet(leftover)
+    if partitioned:
+        database.partitioned(table, "part").append_unseen(rows)
+    else:
+        database.append(table, rows)
+    assert database.read(table).count() == 3
