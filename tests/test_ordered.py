@@ -132,3 +132,14 @@ def test_a_large_groups_median_holds_few_values_in_one_task(spark, configure):
     assert banded.select(middle_of["x"]).distinct().count() <= 100
     middle = medians.middle_values(values, ["team"], ["x"]).first()
     assert (middle.lower, middle.middle, middle.upper) == tuple((count // 2 + step) ** 2 for step in (-1, 0, 1))
+
+
+def test_medians_stay_exact_when_many_uneven_sketches_are_merged(spark, configure):
+    configure({MAX_GROUP_ROWS_SETTING: 50_000})
+    count = 2_000_000
+    shapes = {"in_order": "id", "scattered": f"pmod(id * 1000003, {count})", "folded": f"abs(2 * id - {count - 1})"}
+    values = spark.range(count, numPartitions=300).selectExpr(
+        "'all' AS team", *(f"double({formula}) AS {name}" for name, formula in shapes.items())
+    )
+    summary = medians.summarize(values, ["team"], list(shapes)).first()
+    assert [summary[f"{name}_median"] for name in shapes] == [(count - 1) / 2, (count - 1) / 2, count / 2]
