@@ -28,6 +28,15 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that no other has."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path):
+        raise FileExistsError(new_path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 class NewFolder:
     """A folder that this run creates. Only such folders can be removed again."""
 
