@@ -27,10 +27,11 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") ->
     if repeated.isEmpty():
         return rows
     repeated = broadcast_if_small(materialize(repeated))
-    contested = rows.join(repeated, key, "left_semi").select(key, F.struct("*").alias("row"))
+    is_repeated = rows[key] == repeated[key]
+    contested = rows.join(repeated, is_repeated, "left_semi").select(key, F.struct("*").alias("row"))
     winner = F.max_by("row", F.struct(F.col("row")[value], F.to_json("row")))
     winners = contested.groupBy(key).agg(winner.alias("row")).select("row.*")
-    return rows.join(repeated, key, "left_anti").union(winners)
+    return rows.join(repeated, is_repeated, "left_anti").union(winners)
 
 
 def id_and_text(key: str = "doc_id") -> tuple[Column, Column]:
