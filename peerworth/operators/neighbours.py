@@ -23,16 +23,13 @@ from peerworth.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BITS_PER_AXIS = 12
-_FEWEST_CURVES = 6
+_CURVES = 12
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, coordinates: Sequence[str], count: int, block_rows: int = 1024
+    points: DataFrame, key: str, coordinates: Sequence[str], count: int, block_rows: int = 384
 ) -> DataFrame:
-    """Each point's ``count`` nearest others as ``position``, ``neighbour`` and true ``distance``.
-
-    Fewer than two blocks of points are searched exactly.
-    """
+    """Each point's ``count`` nearest others as ``position``, ``neighbour`` and true ``distance``."""
     coordinates = list(coordinates)
     points = materialize(points.select(key, *coordinates))
 
@@ -57,18 +54,15 @@ def nearest_neighbours(
 
 
 def _in_blocks(points: DataFrame, key: str, coordinates: list[str], block_rows: int) -> DataFrame:
-    """Each point once per ``_curve``, with its ``_block``. More blocks mean more edges, so more curves."""
+    """Each point once per ``_curve``, with its ``_block``. Blocks are equal, and at most ``block_rows``."""
     values = F.array(*coordinates)
     total, low, high = points.agg(F.count("*"), F.min(F.array_min(values)), F.max(F.array_max(values))).first()
-    blocks = total // block_rows
-    if blocks < 2:
-        return points.withColumns({"_curve": F.lit(0), "_block": F.lit(0)})
-    curves = _FEWEST_CURVES + math.ceil(math.log(blocks, 4))
+    blocks = math.ceil(total / block_rows)
 
     def on_curves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             unit_cube = (batch[coordinates].to_numpy() - low) / (high - low or 1.0)
-            for curve in range(curves):
+            for curve in range(_CURVES):
                 yield batch.assign(_curve=curve, _place=_z_order(unit_cube, curve))
 
     added = [StructField("_curve", IntegerType()), StructField("_place", BinaryType())]

@@ -31,8 +31,8 @@ PROPORTIONS = {
 JUMPS_ONLY = ("revenue", "shares_outstanding")
 MEASURES = (*PROPORTIONS, *(f"{name}_jump" for name in (*PROPORTIONS, *JUMPS_ONLY)))
 
-# Orphans, and sectors with fewer values of a measure than this, are compared with the whole market.
-FEWEST_VALUES = 30
+# A sector's norm is blended with the market's, which weighs as much as this many of the sector's values.
+MARKET_VALUES = 10
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -45,7 +45,8 @@ def unusual_statements(companies: DataFrame, financials: DataFrame) -> DataFrame
     """Every statement with its score, the measure that stands out most, and its place in the queue.
 
     The score is the root mean square of the measures' robust z-scores: about 1 for an ordinary
-    statement, and null for one with nothing to measure.
+    statement, and null for one with nothing to measure. ``sector_weight`` is the sector's share in the
+    norm of the main measure; the rest, and all of it for an orphan, is the market's.
     """
     rows = materialize(_measures(financials).join(companies.select("ticker", "sector"), "ticker", "left"))
     z_scores = {n: (F.col(n) - F.col(f"{n}_centre")) / F.col(f"{n}_deviation") for n in MEASURES}
@@ -61,6 +62,7 @@ def unusual_statements(companies: DataFrame, financials: DataFrame) -> DataFrame
             round_half_even(score, 4).alias("anomaly_score"),
             F.coalesce(*(F.when(stands_out[n], n) for n in MEASURES)).alias("main_measure"),
             F.coalesce(*(F.when(stands_out[n], F.col(n)) for n in MEASURES)).alias("main_z"),
+            F.coalesce(*(F.when(stands_out[n], F.col(f"{n}_weight")) for n in MEASURES)).alias("sector_weight"),
         )
     )
     worst_first = [F.desc_nulls_last("anomaly_score"), *STATEMENT_KEY]
@@ -68,23 +70,23 @@ def unusual_statements(companies: DataFrame, financials: DataFrame) -> DataFrame
 
 
 def _sector_norms(rows: DataFrame) -> DataFrame:
-    """Each sector's ``<measure>_centre`` and ``_deviation``, from one pass over the statements.
+    """Each sector's ``<measure>_centre``, ``_deviation`` and ``_weight``, from one pass over the statements.
 
     Measures are on a log scale, so counting them in steps of a thousandth gives small histograms.
     """
     steps = metric_values(rows, ["sector"], MEASURES).withColumn("value", round_half_even("value", 3))
     histograms = materialize(steps.groupBy("sector", "metric", "value").count())
     quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
-    own = F.when(F.sum("count") >= FEWEST_VALUES, quartiles)
-    sectors = histograms.groupBy("sector", "metric").agg(own.alias("own"))
+    weight = F.when(F.isnotnull("sector"), F.sum("count") / (F.sum("count") + MARKET_VALUES)).otherwise(0.0)
+    sectors = histograms.groupBy("sector", "metric").agg(quartiles.alias("own"), weight.alias("weight"))
     market = histograms.groupBy("metric").agg(quartiles.alias("market"))
-    chosen = F.coalesce("own", "market")
+    chosen = F.zip_with("own", "market", lambda own, usual: usual + F.col("weight") * (own - usual))
     deviation = F.greatest((chosen[2] - chosen[0]) / NORMAL_IQR, F.lit(SMALLEST_DEVIATION))
     return (
         sectors.join(market, "metric")
         .groupBy("sector")
         .pivot("metric", list(MEASURES))
-        .agg(F.max(chosen[1]).alias("centre"), F.max(deviation).alias("deviation"))
+        .agg(F.max(chosen[1]).alias("centre"), F.max(deviation).alias("deviation"), F.max("weight").alias("weight"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from peerworth.functions.draws import bucket_of
 from peerworth.functions.numeric import clamp, positive
 from peerworth.operators.frames import with_finite
+from peerworth.operators.ordered import numbered
 from peerworth.operators.panel import years_of_ticker
 from peerworth.schemas import AMOUNTS
 
@@ -16,8 +17,6 @@ FOLDS = 4
 # A yearly change of log revenue beyond this is taken for a slip of units, not for growth.
 PLAUSIBLE_LOG_GROWTH = 1.0
 
-_SECTOR_FLAGS = 50
-
 
 class Signal(NamedTuple):
     """A scale-free measure of a statement, the range it is held to, and its value when unknown."""
@@ -55,26 +54,20 @@ def with_features(financials: DataFrame) -> DataFrame:
     return (
         with_finite(financials, AMOUNTS)
         .withColumns({name: positive(amount) for name, amount in divisors.items()})
-        .withColumn("log_growth", plausible_growth(log_growth))
+        .withColumn("log_growth", F.when(F.abs(log_growth) < PLAUSIBLE_LOG_GROWTH, log_growth))
         .withColumns({name: clamp(F.expr(s.formula), s.low, s.high) for name, s in SIGNALS.items()})
         .withColumns({f"usual_{name}": F.avg(name).over(years) for name in SIGNALS})
         .withColumns({name: F.coalesce(name, f"usual_{name}") for name in SIGNALS})
     )
 
 
-def plausible_growth(log_growth: Column) -> Column:
-    """A change of log revenue, or null if it is too large to be believed."""
-    return F.when(F.abs(log_growth) < PLAUSIBLE_LOG_GROWTH, log_growth)
-
-
 def model_terms(rows: DataFrame) -> list[Column]:
-    """The terms of a regression: the features that the rows have, gaps filled, and sector flags.
+    """The terms of a regression: the features that the rows have, gaps filled, in sixths of their ranges.
 
-    Only the largest sectors get a flag, which bounds the model. The rest share the intercept.
+    On this fixed scale a penalty also holds down the weight of a feature that barely varies in the data.
     """
-    filled = [F.coalesce(name, F.lit(FEATURES[name].typical)) for name in rows.columns if name in FEATURES]
-    largest = rows.groupBy("sector").count().orderBy(F.desc("count"), "sector").take(_SECTOR_FLAGS)
-    return filled + [(F.col("sector") == row.sector).cast("double") for row in largest]
+    signals = {name: FEATURES[name] for name in rows.columns if name in FEATURES}
+    return [F.coalesce(name, F.lit(s.typical)) * (6 / (s.high - s.low)) for name, s in signals.items()]
 
 
 def fold_of_statement() -> Column:
@@ -88,7 +81,8 @@ def fold_of_statement() -> Column:
 
 
 def with_usable_folds(rows: DataFrame, is_labelled: Column) -> DataFrame:
-    """Split by ticker instead if all labelled rows have one ``fold``, leaving it nothing to learn from."""
+    """Deal the rows out in turn instead if all labelled rows have one ``fold``, leaving it nothing to learn from."""
     if rows.where(is_labelled).select("fold").distinct().count() > 1:
         return rows
-    return rows.withColumn("fold", bucket_of(FOLDS, "ticker"))
+    in_turn = numbered(rows, [], [is_labelled, "ticker"])
+    return in_turn.withColumn("fold", (F.col("position") % FOLDS).cast("int")).drop("position")

@@ -13,8 +13,8 @@ from peerworth.concurrency import for_each
 from peerworth.functions.numeric import clamp, finite, is_positive, positive
 from peerworth.operators.frames import union_all
 from peerworth.operators.panel import with_sector, years_of_ticker
-from peerworth.plans.models.features import PLAUSIBLE_LOG_GROWTH, model_terms, plausible_growth, with_features
-from peerworth.plans.models.regressions import fit_logistic, fit_ridge
+from peerworth.plans.models.features import PLAUSIBLE_LOG_GROWTH, model_terms, with_features
+from peerworth.plans.models.regressions import Regression, fit_logistic, fit_ridge
 from peerworth.scratch import materialize
 from peerworth.sources.database import read_fundamentals
 
@@ -39,7 +39,7 @@ def _year_ahead(
 
 
 def _walk_forward(
-    examples: DataFrame, financials: DataFrame, fit: Callable[[DataFrame, Sequence[Column]], Column]
+    examples: DataFrame, financials: DataFrame, fit: Callable[[DataFrame, Sequence[Column]], Regression]
 ) -> DataFrame:
     """The examples of the two target years, each with the ``prediction`` of its year's model."""
     examples, year = materialize(examples), F.col("target_year")
@@ -47,7 +47,7 @@ def _walk_forward(
 
     def predictions_for(target: int) -> DataFrame:
         training = examples.where((year < target) & F.isnotnull("label"))
-        return examples.where(year == target).withColumn("prediction", fit(training, model_terms(training)))
+        return fit(training, model_terms(training)).predict(examples.where(year == target))
 
     return union_all(for_each(examples.sparkSession, (latest, latest + 1), predictions_for).values())
 
@@ -55,8 +55,9 @@ def _walk_forward(
 def predicted_revenues(companies: DataFrame, financials: DataFrame) -> DataFrame:
     """Last year's revenue, grown at the rate that a model across all companies expects."""
     examples = _year_ahead(companies, financials, "revenue", GROWTH_FEATURES).where(is_positive("now"))
-    labelled = examples.withColumn("label", plausible_growth(F.log(positive("next") / F.col("now"))))
-    growth = F.exp(clamp("prediction", -PLAUSIBLE_LOG_GROWTH, PLAUSIBLE_LOG_GROWTH))
+    plausible = -PLAUSIBLE_LOG_GROWTH, PLAUSIBLE_LOG_GROWTH
+    labelled = examples.withColumn("label", clamp(F.log(positive("next")) - F.log("now"), *plausible))
+    growth = F.exp(clamp("prediction", *plausible))
     return _walk_forward(labelled, financials, fit_ridge).select(
         "ticker",
         "target_year",

@@ -1,10 +1,11 @@
-"""Linear and logistic regression of a ``label`` on a list of terms, safe for scarce data.
+"""Linear and logistic regression of a ``label`` on a list of terms, with an effect for every ``sector``.
 
-Spark's estimators do the fitting. The fitted model comes back as an ordinary column expression, so
-predicting stays in generated code and no model object has to travel to the executors.
+Spark's estimators fit the weights of the terms. The sector effects are an aggregate of the training rows
+that is joined back, so any number of sectors is treated alike and none passes through the driver.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -13,31 +14,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import round_half_even, total
+from peerworth.operators.frames import attach, broadcast_if_small
+from peerworth.scratch import materialize
 
 # Sums are added up in the order in which tasks end. Rounding hides the last digits that this moves.
 PREDICTION_DECIMALS = 5
+MAX_ITERATIONS = 1000
 
+# Every sector is given this many imagined rows without an effect, so that a tiny one cannot claim too much.
+_NEUTRAL_ROWS = 1
 
-def fit_ridge(training: DataFrame, terms: Sequence[Column]) -> Column:
-    """The prediction of a lightly penalised linear model; 0 without training rows."""
-    if training.isEmpty():
-        return F.lit(0.0)
-    prediction = _weighted_sum(LinearRegression(solver="normal", regParam=0.002), training, terms)
-    return round_half_even(prediction, PREDICTION_DECIMALS)
 
+class NotConverged(RuntimeError):
+    """An iterative fit did not reach its tolerance."""
 
-def fit_logistic(training: DataFrame, terms: Sequence[Column]) -> Column:
-    """The probability that the label is 1. With one outcome only, that is its smoothed frequency."""
-    seen, hits = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+
+class Regression(NamedTuple):
+    """A ``formula`` over a row's terms and its sector's ``effect``, and the stored table of those effects."""
+
+    formula: Column
+    effects: DataFrame | None = None
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``. A sector without training rows has no effect."""
+        known = rows
+        if self.effects is not None:
+            known = attach(rows, broadcast_if_small(self.effects), ["sector"]).fillna({"effect": 0.0})
+        return known.select(*rows.columns, round_half_even(self.formula, PREDICTION_DECIMALS).alias("prediction"))
+
+
+def fit_ridge(training: DataFrame, terms: Sequence[Column]) -> Regression:
+    """A lightly penalised linear model, fitted to the differences within sectors; 0 without training rows."""
+    seen, _, terms = _survey(training, terms)
+    if not seen:
+        return Regression(F.lit(0.0))
+    means = F.count("*").alias("members"), F.avg("label").alias("level"), F.array(*map(F.avg, terms)).alias("centre")
+    sectors = materialize(training.groupBy("sector").agg(*means))
+    centre, members, weights = [F.col("centre")[n] for n in range(len(terms))], F.col("members"), []
+    if terms:
+        within = attach(training, broadcast_if_small(sectors), ["sector"]).withColumn("label", F.expr("label - level"))
+        estimator = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
+        weights = estimator.fit(_examples(within, [term - mean for term, mean in zip(terms, centre)])).coefficients
+    level = F.col("level") - _weighted_sum(centre, weights)
+    intercept = sectors.agg(F.sum(members * level) / seen).first()[0]
+    effect = (level - intercept) * members / (members + _NEUTRAL_ROWS)
+    formula = _weighted_sum(terms, weights) + intercept + F.col("effect")
+    return Regression(formula, sectors.select("sector", effect.alias("effect")))
+
+
+def fit_logistic(training: DataFrame, terms: Sequence[Column]) -> Regression:
+    """The probability that the label is 1. With one outcome only, that is its smoothed frequency.
+
+    A sector's effect is the log of its observed odds over those that the terms alone let one expect.
+    """
+    seen, hits, terms = _survey(training, terms)
     if hits in (0, seen):
-        return F.lit((hits + 1) / (seen + 2))
-    log_odds = _weighted_sum(LogisticRegression(regParam=0.001, maxIter=25), training, terms)
-    return round_half_even(1 / (1 + F.exp(-log_odds)), PREDICTION_DECIMALS)
+        return Regression(F.lit((hits + 1) / (seen + 2)))
+    log_odds = F.log(F.lit(hits / (seen - hits)))
+    if terms:
+        estimator = LogisticRegression(regParam=1e-4, standardization=False, maxIter=MAX_ITERATIONS)
+        model = estimator.fit(_examples(training, terms))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise NotConverged(f"The logistic fit was still moving after {MAX_ITERATIONS} iterations.")
+        log_odds = _weighted_sum(terms, model.coefficients) + model.intercept
+
+    def smoothed_log_odds(chance: Column) -> Column:
+        return F.log((F.sum(chance) + _NEUTRAL_ROWS) / (F.sum(1 - chance) + _NEUTRAL_ROWS))
+
+    effect = smoothed_log_odds(F.col("label")) - smoothed_log_odds(_chance(log_odds))
+    effects = materialize(training.groupBy("sector").agg(effect.alias("effect")))
+    return Regression(_chance(log_odds + F.col("effect")), effects)
+
+
+def _survey(training: DataFrame, terms: Sequence[Column]) -> tuple[int, int, list[Column]]:
+    """The number of rows, of labels that are 1, and the terms that vary; a constant one has nothing to teach."""
+    varies = (F.min(term) < F.max(term) for term in terms)
+    seen, hits, *varying = training.agg(F.count("*"), F.count_if(F.col("label") == 1), *varies).first()
+    return seen, hits, [term for term, is_varying in zip(terms, varying) if is_varying]
+
+
+def _examples(training: DataFrame, terms: Sequence[Column]) -> DataFrame:
+    return training.select("label", array_to_vector(F.array(*terms)).alias("features"))
+
+
+def _weighted_sum(terms: Sequence[Column], weights: Sequence[float]) -> Column:
+    return total([F.lit(0.0), *(term * float(weight) for term, weight in zip(terms, weights, strict=True))])
 
 
-def _weighted_sum(
-    estimator: LinearRegression | LogisticRegression, training: DataFrame, terms: Sequence[Column]
-) -> Column:
-    model = estimator.fit(training.select("label", array_to_vector(F.array(*terms)).alias("features")))
-    weights = model.coefficients.toArray().tolist()
-    return total(term * weight for term, weight in zip(terms, weights, strict=True)) + model.intercept
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peerworth.concurrency import for_each
 from peerworth.functions.metrics import price_to_book
 from peerworth.functions.numeric import clamp, round_half_even, row_sum
-from peerworth.operators.frames import with_figures
+from peerworth.operators.frames import union_all, with_figures
 from peerworth.operators.panel import latest_year, quote_amounts, with_sector
 from peerworth.plans.models.features import (
     FEATURES,
@@ -52,9 +52,9 @@ def fair_price_to_book(companies: DataFrame, financials: DataFrame, market_data:
     )
     terms, labelled, fold = model_terms(peers), peers.where(F.isnotnull("label")), F.col("fold")
     models = for_each(peers.sparkSession, range(FOLDS), lambda own: fit_ridge(labelled.where(fold != own), terms))
-    log_pb = F.coalesce(*(F.when(fold == own, model) for own, model in models.items()))
-    predicted_pb = F.exp(clamp("log_pb", *LOG_PB_RANGE)).alias("predicted_pb")
-    return peers.withColumn("log_pb", log_pb).select("ticker", "sector", "pb_ratio", predicted_pb)
+    predicted = union_all(model.predict(peers.where(fold == own)) for own, model in models.items())
+    predicted_pb = F.exp(clamp("prediction", *LOG_PB_RANGE)).alias("predicted_pb")
+    return predicted.select("ticker", "sector", "pb_ratio", predicted_pb)
 
 
 def suggested_sectors(companies: DataFrame, financials: DataFrame) -> DataFrame:

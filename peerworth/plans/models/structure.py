@@ -1,17 +1,16 @@
 """How the ranked metrics hang together: correlations, factors, styles and the price of returns."""
 
-import math
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.functions.numeric import ColumnOrName, total
 from peerworth.operators.frames import broadcast_if_small, no_rows, with_figures
+from peerworth.operators.k_means import fit_centres, nearest_centre
 from peerworth.operators.peers import complete_profiles, peer_set, scored
 from peerworth.schemas import INT, PERCENTILES, RANKED_METRICS, TEXT, Table, doubles, percentile_column
 from peerworth.scratch import materialize
@@ -20,8 +19,8 @@ from peerworth.sources.database import read_fundamentals
 FEWEST_POINTS = 3
 FACTORS = 3
 STYLES = 6
-_CLUSTERING_SEEDS = range(20)
-_POINTS_IN_ONE_TASK = 1000
+# Styles have settled when no mean moves by this many percentile points any more.
+_STYLE_TOLERANCE = 0.1
 
 FACTOR_LOADINGS = Table(
     "factor_loadings",
@@ -112,19 +111,12 @@ def styles(valuation: DataFrame, count: int = STYLES) -> DataFrame:
 
 
 def _clustered(profiles: DataFrame, count: int) -> DataFrame:
-    """Add ``cluster``. The points are laid out by their values alone, so the seed decides everything."""
+    """Add ``cluster``. With no more distinct points than clusters, each is a cluster of its own."""
     points = materialize(profiles.groupBy(*PERCENTILES).agg(F.count("*").alias("weight")))
-    distinct = points.count()
-    if distinct <= count:
+    if points.count() <= count:
         return profiles.withColumn("cluster", F.array(*PERCENTILES))
-    tasks = math.ceil(math.sqrt(distinct / _POINTS_IN_ONE_TASK))
-    training = _with_vectors(points.repartition(tasks, *PERCENTILES).sortWithinPartitions(*PERCENTILES))
-    for seed in _CLUSTERING_SEEDS:
-        search = KMeans(k=count, seed=seed, weightCol="weight", predictionCol="cluster", tol=0.1, maxIter=200)
-        model = search.fit(training)
-        if len(model.clusterCenters()) == count and all(model.summary.clusterSizes):
-            return model.transform(_with_vectors(profiles))
-    raise RuntimeError(f"K-means left one of {count} clusters empty from every start.")
+    centres = fit_centres(points, PERCENTILES, count, _STYLE_TOLERANCE)
+    return profiles.withColumn("cluster", nearest_centre(PERCENTILES, centres)["cluster"])
 
 
 def _valuation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from peerworth import jobs
 from peerworth.functions.draws import unit_draw
+from peerworth.operators import k_means
+from peerworth.plans.models import regressions
 from peerworth.plans.models.anomalies import unusual_statements
 from peerworth.plans.models.forecasts import loss_probabilities, predicted_revenues
 from peerworth.plans.models.imputation import completed_statements
@@ -110,8 +112,9 @@ def test_a_companys_own_quote_and_label_do_not_shape_its_prediction(inputs):
     assert_same_rows(*opinions)
 
 
-def test_classifier_copes_with_identical_books(spark, tmp_path):
-    tickers = [f"T{number}" for number in range(10)]
+@pytest.mark.parametrize("numbers", [range(10), (2, 9, 12, 14, 17, 28, 30, 31, 43, 44)])
+def test_classifier_copes_with_identical_books(spark, tmp_path, numbers):
+    tickers = [f"T{number}" for number in numbers]
     folder = write_database(
         tmp_path,
         companies=[small_market.company(ticker, ticker, "Only") for ticker in tickers],
@@ -215,3 +218,58 @@ def test_planted_slips_come_early_in_the_review_queue(inputs):
     queue = unusual_statements(inputs.companies, slipped)
     ranks = queue.join(planted, KEY).toPandas().review_rank
     assert len(ranks) > 10 and (ranks <= 0.03 * queue.count()).mean() >= 0.9
+
+
+def test_each_of_sixty_sectors_keeps_its_effect_even_when_the_books_barely_vary(spark, tmp_path):
+    multiples = {f"S{n}": 2.0 for n in range(58)} | {"Cheap": 0.5, "Dear": 8.0}
+    members = [(f"{s}-{n}", s) for s, multiple in multiples.items() for n in range(20 if multiple == 2 else 19)]
+    folder = write_database(
+        tmp_path,
+        companies=[small_market.company(ticker, ticker, sector) for ticker, sector in members],
+        financials=[small_market.statement(t, 2025, revenue=100 + n * 1e-9) for n, (t, _) in enumerate(members)],
+        market_data=[small_market.quote(ticker, 10 * multiples[sector]) for ticker, sector in members],
+    )
+    fair = jobs.fair_multiple_model(spark, folder).toPandas()
+    np.testing.assert_allclose(fair.predicted_pb, fair.pb_ratio, rtol=0.15)
+
+
+def test_the_smallest_of_sixty_sectors_keeps_its_growth_and_its_risk(spark, tmp_path):
+    members = [(f"S{s}-{n}", f"S{s}") for s in range(60) for n in range(9 if s == 59 else 10)]
+    # Each sector has a newcomer. Their books are equal, so only their sector tells them apart.
+    second_year = {"S59": {"revenue": 150, "net_income": -1}}
+    newcomers = [(f"S{number}", f"S{number}") for number in range(60)]
+    folder = write_database(
+        tmp_path,
+        companies=[small_market.company(ticker, ticker, sector) for ticker, sector in members + newcomers],
+        financials=[
+            *(small_market.statement(ticker, 2024) for ticker, _ in members),
+            *(small_market.statement(ticker, 2025, **second_year.get(sector, {})) for ticker, sector in members),
+            *(small_market.statement(ticker, 2025) for ticker, _ in newcomers),
+        ],
+    )
+
+    def of_newcomers(job) -> pd.Series:
+        return job(spark, folder).where("ticker NOT LIKE '%-%'").toPandas().set_index("ticker").iloc[:, -1]
+
+    revenues, risks = of_newcomers(jobs.revenue_forecast), of_newcomers(jobs.loss_risk_model)
+    assert revenues["S59"] > 140 and revenues.drop("S59").max() < 101
+    assert risks["S59"] > 10 * risks.drop("S59").max()
+
+
+def test_a_fit_that_has_not_converged_raises(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(regressions, "MAX_ITERATIONS", 2)
+    monkeypatch.setattr(k_means, "MAX_PASSES", 1)
+    for job in (jobs.loss_risk_model, jobs.style_clusters):
+        with pytest.raises(RuntimeError, match="still moving"):
+            job(spark, sample_dir)
+
+
+def test_a_sectors_weight_in_its_norm_grows_smoothly_with_its_size(spark, tmp_path):
+    members = [(f"S{size}-{n}", f"S{size}") for size in (1, 29, 30) for n in range(size)]
+    folder = write_database(
+        tmp_path,
+        companies=[small_market.company(ticker, ticker, sector) for ticker, sector in members],
+        financials=[small_market.statement(ticker, 2025) for ticker, _ in [*members, ("orphan", None)]],
+    )
+    weights = jobs.statement_anomaly_scores(spark, folder).select("sector", "sector_weight").distinct()
+    assert_same_rows(weights, [(None, 0.0), ("S1", 1 / 11), ("S29", 29 / 39), ("S30", 30 / 40)])
