@@ -1,5 +1,8 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Container
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +40,21 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file so that it appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, f"{path}.draft", path)
+
+
 class NewFolder:
     """A folder that this run creates. Only such folders can be removed again."""
 
@@ -49,3 +67,9 @@ class NewFolder:
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""
         self._file_system.delete(self._location, True)
+
+    def remove_children(self, names: Container[str]) -> None:
+        """Delete some of the folders that were written into it."""
+        for entry in self._file_system.listStatus(self._location):
+            if entry.getPath().getName() in names:
+                self._file_system.delete(entry.getPath(), True)

@@ -34,8 +34,9 @@ class TolerantLoader:
         The quarantine is written last, so after a stop the waiting lines are still there to retry.
         """
         new_headers = materialize(header_lines(lines))
-        headers = self._headers.replace(self._headers.read().unionByName(new_headers).distinct())
-        held, headed_files = self.quarantine.read(), broadcast_if_small(new_headers)
+        headed, delivered = self._headers.parts_of(new_headers), self.quarantine.parts_of(lines)
+        headers = self._headers.replace(self._headers.read(headed).unionByName(new_headers).distinct(), headed)
+        held, headed_files = self.quarantine.read(delivered), broadcast_if_small(new_headers)
         retried = held.join(headed_files, FILE_KEY, "left_semi").withColumnRenamed("reason", "held_for")
         deliveries = Deliveries(union_all([lines, retried]), headers)
 
@@ -47,7 +48,7 @@ class TolerantLoader:
         parsed = for_each(lines.sparkSession, INPUT_TABLES, load_table)
         faulty = union_all(parsed.values()).where(F.isnotnull("reason"))
         still_held = held.join(headed_files, FILE_KEY, "left_anti")
-        self.quarantine.replace(still_held.unionByName(faulty.select(*held.columns)).distinct())
+        self.quarantine.replace(still_held.unionByName(faulty.select(*held.columns)).distinct(), delivered)
         return {table: rows.where(F.isnull("held_for")) for table, rows in parsed.items()}
 
     def outcomes(self, parsed: Mapping[Table, DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ from peerworth.plans.maintenance.merges import FILING_MERGE
 from peerworth.schemas import ALL_METRICS, FILING_FEED, METRICS, STATEMENT_KEY
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database, output_database
+from peerworth.sources.snapshots import SnapshotTable
 
 
 def metric_changes(
@@ -25,12 +26,16 @@ def metric_changes(
         requoted = metrics.where(F.col("fiscal_year").isin(old_latest, new_latest))
         affected = affected.unionByName(requoted.select("ticker"))
     affected = materialize(affected.distinct())
+    after = metric_panel(statements.join(affected, "ticker", "left_semi"), market_data, quoted_year=new_latest)
+    return differences(metrics.join(affected, "ticker", "left_semi"), after)
+
+
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows in which two sets of metrics differ, with their ``change_type`` and new values."""
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*STATEMENT_KEY, F.struct(*ALL_METRICS).alias(name))
 
-    before = metrics.join(affected, "ticker", "left_semi")
-    after = metric_panel(statements.join(affected, "ticker", "left_semi"), market_data, quoted_year=new_latest)
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
         packed(before, "old")
@@ -46,14 +51,24 @@ def with_changes(metrics: DataFrame, changes: DataFrame) -> DataFrame:
     return metrics.join(changes, list(STATEMENT_KEY), "left_anti").unionByName(replacements)
 
 
+def apply_changes(stored: SnapshotTable, changes: DataFrame) -> None:
+    """Rewrite the years of the stored metrics in which anything changes."""
+    years = stored.parts_of(changes)
+    stored.replace(with_changes(stored.read(years), changes), years)
+
+
 def incremental_metrics_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the metrics, bring them up to date with the filing feed, and list the rows that changed."""
-    source = Database(spark, data_dir)
+    """Bring the stored metrics up to date with the filing feed, and list the rows that changed.
+
+    Only a folder without metrics gets them computed in full first. A second run finds nothing to change.
+    """
+    source, target = Database(spark, data_dir), output_database(spark, output_dir)
     _, financials, market_data = source.fundamentals()
-    stored = output_database(spark, output_dir).snapshots(METRICS)
-    metrics = stored.replace(metric_panel(financials, market_data))
-    changes = materialize(metric_changes(metrics, financials, market_data, source.read(FILING_FEED)))
-    stored.replace(with_changes(metrics, changes))
+    stored = target.snapshots(METRICS)
+    if not stored.is_stored() and stored.read().isEmpty():
+        stored.replace(metric_panel(financials, market_data))
+    changes = materialize(metric_changes(stored.read(), financials, market_data, source.read(FILING_FEED)))
+    apply_changes(stored, changes)
     return changes

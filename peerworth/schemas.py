@@ -78,13 +78,14 @@ PERCENTILES = tuple(map(percentile_column, RANKED_METRICS))
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """The name, typed columns and rules of one table."""
+    """The name, typed columns and rules of one table. Updates in place rewrite it in parts, by ``part_by``."""
 
     name: str
     types: Mapping[str, DataType]
     key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    part_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -119,16 +120,19 @@ COMPANIES = Table(
     key=("ticker",),
     not_null=("name", "sector"),
     defaults={"currency": DEFAULT_CURRENCY},
+    part_by="ticker",
 )
 FINANCIALS = Table(
     "financials",
     {"ticker": TEXT, "fiscal_year": INT, **doubles(*AMOUNTS)},
     key=STATEMENT_KEY,
+    part_by="fiscal_year",
 )
 MARKET_DATA = Table(
     "market_data",
     {"ticker": TEXT, **doubles("price", "market_cap"), "as_of_date": DATE},
     key=("ticker",),
+    part_by="ticker",
 )
 INPUT_TABLES = (COMPANIES, FINANCIALS, MARKET_DATA)
 
@@ -136,12 +140,14 @@ METRICS = Table(
     "metrics",
     {"ticker": TEXT, "fiscal_year": INT, **doubles(*ALL_METRICS)},
     key=STATEMENT_KEY,
+    part_by="fiscal_year",
 )
 SECTOR_BENCHMARKS = Table(
     "sector_benchmarks",
     {"sector": TEXT}
     | {f"{metric}_{stat}": DOUBLE for metric in BENCHMARKED_METRICS for stat in ("mean", "median")},
     key=("sector",),
+    part_by="sector",
 )
 COMPARATIVE_VALUATION = Table(
     "comparative_valuation",
@@ -152,6 +158,7 @@ COMPARATIVE_VALUATION = Table(
         **doubles(*PERCENTILES, "composite_score"),
     },
     key=("ticker",),
+    part_by="sector",
 )
 DERIVED_TABLES = (METRICS, SECTOR_BENCHMARKS, COMPARATIVE_VALUATION)
 EXPORTED_TABLES = (COMPANIES, FINANCIALS, *DERIVED_TABLES)
@@ -160,6 +167,7 @@ CSV_LINES = Table(
     "csv_lines",
     {"delivery_id": LONG, "dataset": TEXT, "line_no": LONG, "content": TEXT},
     key=("delivery_id", "dataset", "line_no"),
+    part_by="delivery_id",
 )
 QUOTE_FEED = Table(
     "quote_feed",

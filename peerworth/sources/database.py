@@ -1,6 +1,7 @@
 """A database is a folder of Parquet tables.
 
-A table is the file or folder ``<table>.parquet``, or else ``<table>.snapshots`` if jobs update it in place.
+A table begins as the file or folder ``<table>.parquet``. Once a job updates it in place, it moves on to
+``<table>.snapshots`` for good: every later read and write goes there, so it always has one current version.
 """
 
 import re
@@ -14,7 +15,7 @@ from peerworth.operators.frames import no_rows
 from peerworth.schemas import INPUT_TABLES, Table
 from peerworth.scratch import scratch_folder
 from peerworth.sources.partitioned import PartitionedTable, appending
-from peerworth.sources.snapshots import SnapshotTable, current_snapshot, live_rows
+from peerworth.sources.snapshots import Snapshot, SnapshotTable, current_snapshot, live_rows
 
 
 class Fundamentals(NamedTuple):
@@ -36,17 +37,27 @@ class Database:
         """Where a plain table lies."""
         return f"{self.location}/{table.name}.parquet"
 
+    def _snapshot_path(self, name: str) -> str:
+        return f"{self.location}/{name}.snapshots"
+
+    def _snapshot(self, name: str) -> Snapshot | None:
+        return current_snapshot(self.spark, self._snapshot_path(name))
+
+    def _read_snapshot(self, name: str) -> DataFrame | None:
+        snapshot = self._snapshot(name)
+        return snapshot and live_rows(snapshot.read(self.spark, self._snapshot_path(name)))
+
+    def has(self, table: Table) -> bool:
+        """Whether the table is there, in either layout."""
+        return files.exists(self.spark, self.path(table)) or self._snapshot(table.name) is not None
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, in either layout."""
-        if not files.exists(self.spark, self.path(table)):
-            snapshot = self._read_snapshot(table.name)
-            if snapshot is not None:
-                return conform(snapshot, table)
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        updated = self._read_snapshot(table.name)
+        return self._read_plain(table) if updated is None else conform(updated, table)
 
-    def _read_snapshot(self, name: str) -> DataFrame | None:
-        folder = current_snapshot(self.spark, f"{self.location}/{name}.snapshots")
-        return None if folder is None else live_rows(self.spark.read.parquet(folder))
+    def _read_plain(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def fundamentals(self) -> Fundamentals:
         """The three input tables."""
@@ -62,34 +73,42 @@ class Database:
         return reader.parquet(f"{literal_location}/{{{table.name}.parquet}}")
 
     def create(self, table: Table) -> None:
-        """Start a plain table afresh, typed and empty."""
+        """Start a table afresh, typed and empty."""
         self.replace(table, no_rows(self.spark, table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a plain table, bound to its columns by name."""
-        appending(conform(rows, table).write).parquet(self.path(table))
+        """Add rows to a table, bound to its columns by name."""
+        rows = conform(rows, table)
+        if self._snapshot(table.name) is None:
+            appending(rows.write).parquet(self.path(table))
+        else:
+            stored = self.snapshots(table)
+            parts = stored.parts_of(rows)
+            stored.replace(stored.read(parts).union(rows), parts)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a plain table's rows and schema, and return a scan of what was stored."""
+        """Replace a table's rows and schema, and return a scan of what was stored."""
+        if self._snapshot(table.name) is not None:
+            return self.snapshots(table).replace(rows)
         conform(rows, table).write.mode("overwrite").parquet(self.path(table))
-        return self.read(table)
+        return self._read_plain(table)
 
     def partitioned(self, table: Table, column: str) -> PartitionedTable:
         """Open a plain table for work on single partitions."""
         return PartitionedTable(self.spark, self.path(table), table, column)
 
     def snapshots(self, table: Table, initial: DataFrame | None = None) -> SnapshotTable:
-        """Open a table for updates in place."""
-        return SnapshotTable(self.spark, f"{self.location}/{table.name}.snapshots", table, initial)
+        """Open a table for updates in place. It starts from ``initial``, or else from the plain table."""
+        if initial is None and files.exists(self.spark, self.path(table)):
+            initial = self._read_plain(table)
+        return SnapshotTable(self.spark, self._snapshot_path(table.name), table, initial)
 
     def register_views(self) -> None:
-        """Make every table of the folder available to ``spark.sql`` under its name."""
-        entries = files.children(self.spark, self.location)
-        for name in {entry.partition(".")[0] for entry in entries}:
-            if f"{name}.parquet" in entries:
-                rows = self.spark.read.parquet(f"{self.location}/{name}.parquet")
-            else:
-                rows = self._read_snapshot(name)
+        """Make every table of the folder that has any file available to ``spark.sql`` under its name."""
+        for name in {entry.partition(".")[0] for entry in files.children(self.spark, self.location)}:
+            rows, plain = self._read_snapshot(name), f"{self.location}/{name}.parquet"
+            if rows is None and any(child[0] not in "_." for child in files.children(self.spark, plain)):
+                rows = live_rows(self.spark.read.parquet(plain))
             if rows is not None:
                 rows.createOrReplaceTempView(f"`{name}`")
 

@@ -1,32 +1,60 @@
 """Tables that are updated from their own contents, or while others read them.
 
-Parquet cannot be changed in place, and overwriting a table loses it if the job stops halfway. So each
-update writes a new numbered folder, and readers take the newest one that Spark has marked complete.
+Parquet cannot be changed in place, and overwriting a table loses it if the job stops halfway. So a table
+is divided into *parts* by its ``part_by`` column, and an update writes just the parts that it touches into
+a new numbered folder. A small manifest, written last, names the folder in which each part now lies.
 """
 
-from collections import deque
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerworth import files
+from peerworth.functions.draws import bucket_of
 from peerworth.operators.constraints import conform
 from peerworth.operators.frames import newest, no_rows, upsert
-from peerworth.schemas import Table
+from peerworth.schemas import TEXT, Table
 from peerworth.scratch import scratch_scope
 
-# The snapshot before the current one stays, for readers that are still at work on it.
-_SNAPSHOTS_KEPT = 2
+PARTS_SETTING = "spark.peerworth.tableParts"
+DEFAULT_PARTS = 16
+_MANIFEST = "_manifest.json"
+
+# Numbers of parts; None stands for the whole table.
+Parts = Collection[int] | None
+
+
+class Snapshot(NamedTuple):
+    """A state of a table: its schema, and for each part the number of its folder, or None if it is empty."""
+
+    schema: str
+    folders: list[int | None]
+
+    def paths(self, parts: Parts = None) -> set[str]:
+        """Where the parts lie, below the table's own folder."""
+        chosen = range(len(self.folders)) if parts is None else parts
+        return {f"{self.folders[part]}/part={part}" for part in chosen if self.folders[part] is not None}
+
+    def read(self, spark: SparkSession, path: str, parts: Parts = None) -> DataFrame:
+        """The rows of the parts, without listing the files of the others."""
+        paths = [f"{path}/{inside}" for inside in sorted(self.paths(parts))]
+        if not paths:
+            return spark.range(1).select(F.lit(None).cast(f"struct<{self.schema}>").alias("r")).select("r.*").limit(0)
+        return spark.read.schema(self.schema).parquet(*paths)
 
 
 def _numbers(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(name) for name in files.children(spark, path) if name.isdigit())
 
 
-def current_snapshot(spark: SparkSession, path: str) -> str | None:
-    """The folder of a table's newest complete snapshot, if it has one."""
-    folders = (f"{path}/{number}" for number in reversed(_numbers(spark, path)))
-    return next((folder for folder in folders if files.exists(spark, f"{folder}/_SUCCESS")), None)
+def current_snapshot(spark: SparkSession, path: str) -> Snapshot | None:
+    """A table's newest complete snapshot, if it has one."""
+    manifests = (f"{path}/{number}/{_MANIFEST}" for number in reversed(_numbers(spark, path)))
+    newest_manifest = next((manifest for manifest in manifests if files.exists(spark, manifest)), None)
+    return newest_manifest and Snapshot(**json.loads(files.read_text(spark, newest_manifest)))
 
 
 def live_rows(rows: DataFrame) -> DataFrame:
@@ -41,40 +69,80 @@ class SnapshotTable:
         self._spark = spark
         self._path = path
         self._table = table
+        self._schema = table.schema.toDDL()
         self._initial = initial
-        self._written: deque[files.NewFolder] = deque()
+        self._written: dict[int, tuple[files.NewFolder, set[str]]] = {}
+
+    def _current(self) -> Snapshot | None:
+        return current_snapshot(self._spark, self._path)
+
+    def _part(self, count: int) -> Column:
+        """Text is hashed. Years and other numbers take turns, so that neighbours lie in different parts."""
+        column = self._table.part_by
+        if column is None:
+            return F.lit(0)
+        return bucket_of(count, column) if self._table.types[column] == TEXT else F.pmod(column, F.lit(count))
 
     def is_stored(self) -> bool:
-        """Whether any update has been completed."""
-        return current_snapshot(self._spark, self._path) is not None
-
-    def read(self) -> DataFrame:
-        """The current contents, markers of removed keys included."""
-        folder = current_snapshot(self._spark, self._path)
-        if folder is not None:
-            return self._spark.read.schema(self._table.schema).parquet(folder)
-        if self._initial is not None:
-            return conform(self._initial, self._table)
-        return no_rows(self._spark, self._table)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store the rows as the next snapshot and return a scan of it.
-
-        Outdated snapshots are removed if this object wrote them; those of earlier runs are left.
-        """
+        """Whether an update with these very columns has been completed."""
+        current = self._current()
+        return current is not None and current.schema == self._schema
+
+    def parts_of(self, rows: DataFrame) -> Parts:
+        """The parts in which the rows fall. A first update has to write the whole table."""
+        if not self.is_stored():
+            return None
+        return [row[0] for row in rows.select(self._part(len(self._current().folders))).distinct().collect()]
+
+    def read(self, parts: Parts = None) -> DataFrame:
+        """The current contents of the parts, markers of removed keys included."""
+        current = self._current()
+        if current is not None:
+            rows = current.read(self._spark, self._path, parts)
+            return rows if current.schema == self._schema else conform(live_rows(rows), self._table)
+        return no_rows(self._spark, self._table) if self._initial is None else conform(self._initial, self._table)
+
+    def replace(self, rows: DataFrame, parts: Parts = None) -> DataFrame:
+        """Let the rows be the new contents of the parts, all at once, and return a scan of the whole table."""
+        before = self._current()
+        if parts is None:
+            folders = [None] * int(self._spark.conf.get(PARTS_SETTING, str(DEFAULT_PARTS)))
+        elif parts:
+            folders = [None if part in parts else folder for part, folder in enumerate(before.folders)]
+        else:
+            return self.read()
+
         number = max(_numbers(self._spark, self._path), default=0) + 1
         folder = files.NewFolder(self._spark, f"{self._path}/{number}")
-        writer = conform(rows, self._table).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)
-        self._written.append(folder)
-        if len(self._written) > _SNAPSHOTS_KEPT:
-            self._written.popleft().remove()
-        return self.read()
+        placed = conform(rows, self._table).withColumn("part", self._part(len(folders)))
+        gathered = placed.hint("rebalance", "part") if self._table.part_by else placed
+        gathered.write.partitionBy("part").parquet(folder.path)
+        written = {name for name in files.children(self._spark, folder.path) if name.startswith("part=")}
+        for part in (int(name.removeprefix("part=")) for name in written):
+            if folders[part] is not None:
+                raise ValueError(f"Rows for {self._table.name} fall outside the parts that they are to replace.")
+            folders[part] = number
+        after = Snapshot(self._schema, folders)
+        files.publish_text(self._spark, f"{folder.path}/{_MANIFEST}", json.dumps(after._asdict()))
+
+        self._written[number] = folder, written
+        self._remove_outdated(after.paths() | (before or after).paths(), number)
+        return after.read(self._spark, self._path)
+
+    def _remove_outdated(self, in_use: set[str], newest_number: int) -> None:
+        """Remove parts that this object wrote. The previous snapshot stays, for readers still at work on it."""
+        for number, (folder, names) in list(self._written.items()):
+            if outdated := {name for name in names if f"{number}/{name}" not in in_use}:
+                folder.remove_children(outdated)
+                names -= outdated
+            if not names and number != newest_number:
+                self._written.pop(number)[0].remove()
 
     @scratch_scope()
     def upsert(self, changes: DataFrame, order: Sequence[str]) -> DataFrame:
         """Keep, per key, the stored or changed row with the greatest ``order``."""
         changes = conform(changes, self._table)
-        if self._initial is None and not self.is_stored():
+        if self._initial is None and self._current() is None:
             return self.replace(newest(changes, self._table.key, order))
-        return self.replace(upsert(self.read(), changes, self._table.key, order))
+        parts = self.parts_of(changes)
+        return self.replace(upsert(self.read(parts), changes, self._table.key, order), parts)

@@ -28,6 +28,7 @@ LIVE_MULTIPLES = Table(
     "live_multiples",
     {"ticker": TEXT, "quote_id": LONG, "quoted_at": UTC_TIME, **doubles("price", *MULTIPLES)},
     key=("ticker",),
+    part_by="ticker",
 )
 
 

@@ -4,26 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.concurrency import for_each
-from peerworth.operators.frames import union_all
+from peerworth.operators.frames import broadcast_if_small, union_all
+from peerworth.operators.panel import PANEL_COLUMNS, metric_panel, with_sector
+from peerworth.operators.peers import benchmarks, peer_set, scored
 from peerworth.plans.maintenance.merges import COMPANY_MERGE, FILING_MERGE, QUOTE_MERGE, FeedMerge, MergedTable
-from peerworth.plans.valuation.derived_tables import rebuild_derived_tables
-from peerworth.schemas import COMPARATIVE_VALUATION, DERIVED_TABLES, PRICE_METRICS, STATEMENT_KEY
+from peerworth.plans.maintenance.metric_changes import apply_changes, differences
+from peerworth.schemas import COMPARATIVE_VALUATION, METRICS, PRICE_METRICS, SECTOR_BENCHMARKS, STATEMENT_KEY
+from peerworth.scratch import materialize, scratch_scope
 from peerworth.sources.database import Database, Fundamentals, output_database
+from peerworth.sources.snapshots import SnapshotTable
 from peerworth.streaming.runner import CATCH_UP, Pace, run_stream
 
 _MERGES = (COMPANY_MERGE, FILING_MERGE, QUOTE_MERGE)
 
 
 class LiveValuation:
-    """Merges each batch into stored copies of the inputs, and then ranks again.
+    """Merges each batch into stored copies of the inputs, and updates what follows from its tickers.
 
-    One price moves the ranks of a whole sector, so the derived tables are rebuilt, not patched. They
-    are kept as snapshots, so that readers never meet a half-written one.
+    Their metrics are computed again and their sectors ranked again; other years and sectors keep their
+    files. Only a new latest year, which changes every company, takes a full rebuild.
+
+    A batch that is repeated after a stop must find the same work. The stored valuation tells which sector a
+    ticker is leaving and the stored metrics which year was the latest, so these two are written last.
     """
 
     def __init__(self, source: Database, target: Database):
         self._inputs = {merge: MergedTable(merge, source, target) for merge in _MERGES}
-        self.derived = {table: target.snapshots(table) for table in DERIVED_TABLES}
+        self.benchmarks = target.snapshots(SECTOR_BENCHMARKS)
+        self.valuation = target.snapshots(COMPARATIVE_VALUATION)
+        self.metrics = target.snapshots(METRICS)
+
+    def is_built(self) -> bool:
+        """Whether all three derived tables are there to be updated."""
+        return all(table.is_stored() for table in (self.benchmarks, self.valuation, self.metrics))
 
     def apply(self, batch: DataFrame) -> None:
         """Take a batch in which each row has one message, in the column named after its feed."""
@@ -34,12 +47,49 @@ class LiveValuation:
                 self._inputs[merge].apply(messages)
 
         for_each(batch.sparkSession, _MERGES, merge_feed)
-        self.refresh()
+        inputs = self._merged_inputs()
+        latest = _latest_year(inputs.financials)
+        if latest != _latest_year(self.metrics.read()) or not self.is_built():
+            self.rebuild()
+        else:
+            tickers = batch.select(F.coalesce(*(f"{merge.feed.name}.ticker" for merge in _MERGES)).alias("ticker"))
+            self._update(inputs, broadcast_if_small(materialize(tickers.distinct())), latest)
+
+    @scratch_scope()
+    def rebuild(self) -> None:
+        """Derive the three tables afresh from the merged inputs."""
+        inputs = self._merged_inputs()
+        self.benchmarks.replace(benchmarks(self.valuation.replace(scored(peer_set(*inputs), keep=PANEL_COLUMNS))))
+        self.metrics.replace(metric_panel(inputs.financials, inputs.market_data))
+
+    def _merged_inputs(self) -> Fundamentals:
+        return Fundamentals(*(self._inputs[merge].read().select(*merge.base.columns) for merge in _MERGES))
+
+    def _update(self, inputs: Fundamentals, tickers: DataFrame, latest_year: int | None) -> None:
+        def touched(rows: DataFrame) -> DataFrame:
+            return rows.join(tickers, "ticker", "left_semi")
+
+        companies, financials, market_data = map(touched, inputs)
+        panel = materialize(metric_panel(financials, market_data, quoted_year=latest_year))
+        arriving = with_sector(panel.where(F.col("fiscal_year") == latest_year), companies)
+        sectors = union_all(rows.select("sector") for rows in (arriving, touched(self.valuation.read())))
+        sectors = broadcast_if_small(materialize(sectors.distinct()))
+
+        neighbours = self.valuation.read(self.valuation.parts_of(sectors)).join(sectors, "sector", "left_semi")
+        peers = neighbours.join(tickers, "ticker", "left_anti").select(*arriving.columns).union(arriving)
+        ranked = materialize(scored(peers, keep=PANEL_COLUMNS))
+        _replace_sectors(self.benchmarks, sectors, benchmarks(ranked))
+        _replace_sectors(self.valuation, sectors, ranked)
+        apply_changes(self.metrics, materialize(differences(touched(self.metrics.read()), panel)))
+
+
+def _latest_year(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("fiscal_year")).first()[0]
+
 
-    def refresh(self) -> None:
-        """Rebuild the derived tables from the merged inputs."""
-        inputs = Fundamentals(*(self._inputs[merge].read().select(*merge.base.columns) for merge in _MERGES))
-        rebuild_derived_tables(inputs, lambda table, rows: self.derived[table].replace(rows))
+def _replace_sectors(table: SnapshotTable, sectors: DataFrame, rows: DataFrame) -> None:
+    parts = table.parts_of(sectors)
+    table.replace(table.read(parts).join(sectors, "sector", "left_anti").unionByName(rows), parts)
 
 
 def stream_refresh_valuation(
@@ -47,13 +97,13 @@ def stream_refresh_valuation(
 ) -> DataFrame:
     """Keep metrics, benchmarks and scores up to date as company changes, filings and quotes stream in."""
     source, target = Database(spark, data_dir), output_database(spark, output_dir)
-    valuation = LiveValuation(source, target)
+    live = LiveValuation(source, target)
     messages = union_all(
         source.stream(merge.feed, pace.files_per_batch).select(F.struct("*").alias(merge.feed.name))
         for merge in _MERGES
     )
-    run_stream(messages, valuation.apply, target, "refresh_valuation", pace)
-    if not all(table.is_stored() for table in valuation.derived.values()):
-        valuation.refresh()
-    stored = valuation.derived[COMPARATIVE_VALUATION].read()
+    run_stream(messages, live.apply, target, "refresh_valuation", pace)
+    if not live.is_built():
+        live.rebuild()
+    stored = live.valuation.read()
     return stored.select(*STATEMENT_KEY, "sector", "revenue_growth", "roe", *PRICE_METRICS, "composite_score")

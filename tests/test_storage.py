@@ -72,3 +72,15 @@ def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, tmp_pat
     else:
         database.append(table, rows)
     assert database.read(table).count() == 3
+
+
+def test_an_update_rewrites_only_its_parts_and_keeps_those_in_use(spark, tmp_path):
+    table = Database(spark, tmp_path).snapshots(Table("numbers", {"id": LONG, "n": LONG}, key=("id",), part_by="id"))
+    table.replace(spark.range(3).selectExpr("id", "0 AS n"))
+    for version in (1, 2, 3):
+        table.upsert(spark.range(1).selectExpr("id", f"{version} AS n"), ["n"])
+    assert sorted(table.read().collect()) == [(0, 3), (1, 0), (2, 0)]
+    stored = sorted(f"{path.parent.name}/{path.name}" for path in tmp_path.glob("*/*/part=*"))
+    assert stored == ["1/part=1", "1/part=2", "3/part=0", "4/part=0"]
+    with pytest.raises(ValueError, match="outside the parts"):
+        table.replace(spark.range(2), parts=[0])
