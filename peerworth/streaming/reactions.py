@@ -1,7 +1,7 @@
 """How prices moved around each report, from the filing stream and the quote stream together."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +83,8 @@ def price_reactions(reports: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _within_a_span(days: Iterable[date]) -> set[date]:
-    return {day + timedelta(days=n) for day in days for n in range(-REACTION_DAYS, REACTION_DAYS + 1)}
+    near = {day.toordinal() + n for day in days for n in range(-REACTION_DAYS, REACTION_DAYS + 1)}
+    return {date.fromordinal(day) for day in near if date.min.toordinal() <= day <= date.max.toordinal()}
 
 
 class ReactionKeeper:

@@ -1,15 +1,18 @@
 """Streams give the result of their definition however they are batched, stopped and restarted."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from peerworth import jobs
 from peerworth.jobs import JOBS
+from peerworth.schemas import DERIVED_TABLES
+from peerworth.sources.database import Database
 from peerworth.sources.partitioned import PartitionedTable
 from peerworth.sources.snapshots import SnapshotTable
 from peerworth.streaming.runner import Pace
-from tests import odd_tables
+from tests import odd_tables, small_market
 from tests.compare import assert_same_rows, expected, tuples
 from tests.stops import stopped_at
 from tests.tables import add_file, write_database
@@ -98,3 +101,48 @@ def test_a_late_quote_takes_back_the_only_alert_of_a_day(spark, tmp_path):
     assert alerts() == [(2, "cheap", "fair")]
     add_file(data_dir, "quote_feed", [quote(3, 20, 20.0)])
     assert alerts() == [(3, "cheap", "fair")]
+
+
+def message(number: int, ticker: str, price: float, at: datetime = odd_tables.START) -> dict:
+    return small_market.quote(ticker, price) | {"quote_id": number, "quoted_at": at, "received_at": odd_tables.START}
+
+
+def test_a_quote_at_the_end_of_time_does_not_stop_the_stream(spark, tmp_path):
+    stamps = {"filed_at": datetime(9999, 12, 30), "received_at": odd_tables.START}
+    report = small_market.statement("A1", 2025) | {"filing_id": 1, "kind": "report"} | stamps
+    folder = write_database(tmp_path, filing_feed=[report], quote_feed=[message(1, "A1", 7, datetime(9999, 12, 31))])
+    assert tuples(jobs.stream_filing_reaction(spark, folder).select("filing_id", "price_after")) == [(1, 7)]
+
+
+def test_one_quote_rewrites_only_its_own_year_sector_and_part(spark, tmp_path):
+    first = [message(number, ticker, 20) for number, ticker in enumerate(("A1", "A2", "A3", "B1"))]
+    data_dir, output = write_database(tmp_path / "in", quote_feed=first, **small_market.TABLES), tmp_path / "out"
+
+    def newly_written(table: str, column: str) -> set:
+        new_files = set(output.glob(f"{table}.snapshots/*/*/*.parquet")) - before
+        return {value for path in new_files for value in pq.read_table(path)[column].to_pylist()}
+
+    for quotes in ([], [message(9, "B1", 99)]):
+        before = set(output.rglob("*.parquet"))
+        add_file(data_dir, "quote_feed", quotes)
+        for name in ("stream_refresh_valuation", "stream_live_multiples"):
+            assert_same_rows(JOBS[name](spark, data_dir, str(output)), expected(data_dir, name))
+
+    assert newly_written("metrics", "fiscal_year") == {2025}
+    assert newly_written("comparative_valuation", "sector") == newly_written("sector_benchmarks", "sector") == {"Y"}
+    assert newly_written("market_data", "ticker") == newly_written("live_multiples", "ticker") == {"B1"}
+
+
+@pytest.mark.parametrize("stop", [3, 4])
+def test_a_change_of_sector_is_completed_after_a_stop(spark, tmp_path, stop):
+    folder = write_database(tmp_path, **small_market.TABLES)
+    jobs.stream_refresh_valuation(spark, folder, folder)
+    stamps = {"change_id": 1, "kind": "upsert", "effective_at": odd_tables.START, "received_at": odd_tables.START}
+    add_file(folder, "company_feed", [small_market.company("B1", "Moved", "X") | stamps])
+    with stopped_at(SnapshotTable, "replace", stop):
+        jobs.stream_refresh_valuation(spark, folder, folder)
+    jobs.stream_refresh_valuation(spark, folder, folder)
+
+    jobs.refresh_analytics(spark, folder, f"{folder}/rebuilt")
+    for table in DERIVED_TABLES:
+        assert_same_rows(*(Database(spark, location).read(table) for location in (folder, f"{folder}/rebuilt")))
