@@ -1,41 +1,91 @@
-"""Sigma clipping: drop the values far from the mean, again and again, until none is left to drop."""
+"""Sigma clipping: drop the values far from the mean, again and again, until none is left to drop.
 
+What remains is always a range. So a group's values are sorted once and cut into runs of bounded length,
+each with its count, mean and squared deviations. Clipping then works on these summaries, and needs the
+values of only the two runs in which the range ends. A new pass starts only when an end moves into another
+run, and it reads just the runs that lie about that deep in their group.
+"""
+
+import math
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerworth.operators.frames import broadcast_if_small, union_all
+from peerworth.operators.group_size import max_group_rows
+from peerworth.operators.ordered import ranked
 from peerworth.scratch import materialize
 
+# Executors run this module's functions without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SUMMARY = ["size", "mean", "squares", "least", "greatest"]
+_STATE = "value_count long, rounds int, kept_count long, clipped_mean double, low_value double, high_value double"
 
-def clip_outliers(values: DataFrame, by: Sequence[str], deviations: float = 3.0) -> DataFrame:
-    """Per group of non-null ``value``: how many clippings it took, and what remains after them.
 
-    What remains is always a range, so the state is one row per group. Each pass aggregates the values
-    inside the ranges of the groups that are still changing; the values are never shuffled.
-    """
+def clip_outliers(values: DataFrame, by: Sequence[str], deviations: float = 3.0) -> DataFrame:
+    """Per group of non-null ``value``: how many clippings it took, and what remains after them."""
     by = list(by)
-    reach = deviations * F.col("deviation")
-    floor, ceiling = F.col("clipped_mean") - reach, F.col("clipped_mean") + reach
-    low, high = F.col("low_value"), F.col("high_value")
-    has_outliers = F.coalesce((low < high) & ((low < floor) | (high > ceiling)), F.lit(False))
-    stays = F.col("value").between(F.greatest(low, floor), F.least(high, ceiling))
-
-    passes = [materialize(_remaining(values, by).withColumn("value_count", F.col("kept_count")))]
-    while not (changing := passes[-1].where(has_outliers)).isEmpty():
-        kept = values.join(broadcast_if_small(changing), by).where(stays)
-        passes.append(materialize(_remaining(kept, [*by, "value_count"])))
-
-    states = union_all(state.withColumn("rounds", F.lit(number)) for number, state in enumerate(passes))
-    return states.where(~has_outliers).select(*by, "value_count", "rounds", "kept_count", "clipped_mean", low, high)
-
-
-def _remaining(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    return values.groupBy(*by).agg(
-        F.count("*").alias("kept_count"),
-        F.avg("value").alias("clipped_mean"),
-        F.stddev_samp("value").alias("deviation"),
-        F.min("value").alias("low_value"),
-        F.max("value").alias("high_value"),
+    runs = materialize(_sorted_runs(values, by), partition_by=["depth"])
+    summaries, schema = runs.drop("values"), f"{values.select(*by).schema.toDDL()}, {_STATE}"
+    low, high, least, greatest = map(F.col, ("low_value", "high_value", "least", "greatest"))
+
+    def clip(group: pd.DataFrame) -> pd.DataFrame:
+        return group.loc[:0, by].assign(**_clip_group(group, deviations))
+
+    start = {"value_count": 0, "rounds": 0, "low_value": -math.inf, "high_value": math.inf}
+    in_range = union_all([runs.where("depth = 0"), summaries.where("depth > 0")])
+    in_range, finished = in_range.withColumns({name: F.lit(value) for name, value in start.items()}), []
+    while True:
+        states = materialize(in_range.groupBy(*by).applyInPandas(clip, schema))
+        finished.append(states.where(F.isnotnull("kept_count")))
+        waiting = broadcast_if_small(states.where(F.isnull("kept_count")))
+        is_whole = (low <= least) & (greatest <= high)
+        cut = runs.join(waiting, by).where(~is_whole & (low <= greatest) & (least <= high))
+        if waiting.isEmpty():
+            return union_all(finished)
+        depths = [row.depth for row in cut.select("depth").distinct().collect()]
+        in_range = union_all([cut.where(F.col("depth").isin(depths)), summaries.join(waiting, by).where(is_whole)])
+
+
+def _sorted_runs(values: DataFrame, by: list[str]) -> DataFrame:
+    """Each run's summary and distinct ``values``. ``depth`` is the log of its distance from an end of the group."""
+    length, value, weight = max_group_rows(values.sparkSession), F.col("value"), F.col("weight")
+    distinct = ranked(values.groupBy(*by, "value").agg(F.count("*").alias("weight")), by, "value", [])
+    run, last_run = (F.floor((F.col(name) - 1) / length) for name in ("rank", "value_count"))
+    depth = F.floor(F.log2(1 + F.least(run, last_run - run)))
+    runs = distinct.groupBy(*by, run.alias("run"), depth.alias("depth")).agg(
+        F.sum(weight).alias("size"),
+        (F.sum(value * weight) / F.sum(weight)).alias("mean"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+        F.flatten(F.collect_list(F.array(value, weight))).alias("values"),
     )
+    squares = "transform(values, (v, n) -> if(n % 2 = 0, pow(v - mean, 2) * values[n + 1], 0))"
+    return runs.withColumn("squares", F.expr(f"aggregate({squares}, 0D, (a, b) -> a + b)"))
+
+
+def _clip_group(runs: pd.DataFrame, deviations: float) -> dict[str, object]:
+    """Clip until nothing more goes, or until an end falls into a run whose values are not at hand."""
+    value_count, rounds, low, high = runs.loc[0, ["value_count", "rounds", "low_value", "high_value"]]
+    state = {"value_count": value_count or runs["size"].sum(), "kept_count": None, "clipped_mean": None}
+    value, weight = np.concatenate([[], *runs["values"].dropna()]).reshape(-1, 2).T
+    singles = np.array([weight, value, np.zeros_like(value), value, value])
+    parts = np.hstack([singles, runs.loc[runs["values"].isna(), _SUMMARY].to_numpy(float).T])
+    while True:
+        parts = parts[:, (low <= parts[-1]) & (parts[-2] <= high)]
+        size, means, squares, least, greatest = parts
+        if least.min() < low or greatest.max() > high:
+            break
+        low, high, count, mean = least.min(), greatest.max(), size.sum(), np.average(means, weights=size)
+        reach = deviations * math.sqrt((squares + size * (means - mean) ** 2).sum() / max(count - 1, 1))
+        if low == high or (mean - reach <= low and high <= mean + reach):
+            state |= {"kept_count": int(count), "clipped_mean": mean}
+            break
+        low, high, rounds = max(low, mean - reach), min(high, mean + reach), rounds + 1
+    return state | {"rounds": rounds, "low_value": low, "high_value": high}

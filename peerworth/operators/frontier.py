@@ -3,8 +3,9 @@
 A point's layer depends on every point that beats it, so the work cannot be cut into independent
 parts. Instead the plane is cut into a grid with equally many points in each column and in each row.
 A cell needs only two short staircases of points, from its neighbours on the cheaper and on the better
-side, so all the cells of one diagonal run in parallel. The number of passes depends on the number of
-points, by its square root, and not on the number of layers.
+side, so all the cells of one diagonal run in parallel. The grid is refined until no cell holds more points
+than a task may. The number of passes does not depend on the number of layers: it grows with the square
+root of the number of points for a cloud, and in proportion to it for points along one line.
 """
 
 import math
@@ -49,13 +50,16 @@ def pareto_layers(points: DataFrame, by: Sequence[str], cost: str, gain: str) ->
 
 def _grid(places: DataFrame, by: Sequence[str], largest: int) -> tuple[DataFrame, int]:
     """The places with their cell, addressed to that same cell, and the number of bands per axis."""
-    bands = max(1, math.ceil(math.sqrt(largest / max_group_rows(places.sparkSession))))
-    for band, order in (("_column", ["_cost", "_loss"]), ("_row", ["_loss", "_cost"])):
-        if bands > 1:
-            of_position = F.expr(f"int(({band} - 1) * {bands} div {largest})")
-            places = numbered(places, by, order, band).withColumn(band, of_position)
-        else:
-            places = places.withColumn(band, F.lit(0))
+    limit, bands, fullest = max_group_rows(places.sparkSession), 1, largest
+    orders = {"_column": ["_cost", "_loss"], "_row": ["_loss", "_cost"]}
+    positioned, places = places, places.withColumns(dict.fromkeys(orders, F.lit(0)))
+    if largest > limit:
+        for band, order in orders.items():
+            positioned = numbered(positioned, by, order, band)
+    while fullest > limit:
+        bands = math.ceil(bands * math.sqrt(fullest / limit))
+        places = positioned.withColumns({n: F.expr(f"int(({n} - 1) * {bands} div {largest})") for n in orders})
+        fullest = largest_group(places, [*by, *orders])
     cells = places.withColumns(
         {
             "layer": F.lit(_UNKNOWN_LAYER),

@@ -56,7 +56,9 @@ def test_clipped_benchmarks(spark, data_dir):
     assert_same_rows(jobs.clipped_benchmarks(spark, data_dir), clipped(values, ["sector", "metric"]))
 
 
-def test_clipping_goes_on_as_long_as_it_removes_something(spark):
+@pytest.mark.parametrize("run_length", [20, 1000])
+def test_clipping_goes_on_as_long_as_it_removes_something(spark, configure, run_length):
+    configure({MAX_GROUP_ROWS_SETTING: run_length})
     shapes = {"heavy": np.random.default_rng(4).standard_cauchy(500), "equal": [0.1] * 30, "lone": [5.0]}
     values = pd.concat(pd.DataFrame({"shape": name, "value": numbers}) for name, numbers in shapes.items())
     wanted = clipped(values, ["shape"])
