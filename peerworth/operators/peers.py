@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerworth.functions.metrics import valuation_multiples
 from peerworth.functions.numeric import round_half_even
@@ -44,6 +45,13 @@ def benchmarks(
     return summary.select(*by, *(round_half_even(name, 2).alias(name) for name in statistics))
 
 
+def group_means(
+    peers: DataFrame, by: Sequence[str] = ("sector",), metrics: Sequence[str] = BENCHMARKED_METRICS
+) -> DataFrame:
+    """The means of ``benchmarks`` alone, which take a single aggregate."""
+    return peers.groupBy(*by).agg(*(round_half_even(F.avg(name), 2).alias(f"{name}_mean") for name in metrics))
+
+
 def scored(peers: DataFrame, by: Sequence[str] = ("sector",), keep: Sequence[str] = ()) -> DataFrame:
     """Each peer's nine ranked metrics, their percentiles within its group and the composite score.
 

@@ -9,8 +9,16 @@ from peerworth.operators.feeds import FILING_ORDER, filing_rules, usable
 from peerworth.operators.frames import to_long, union_all, with_finite
 from peerworth.operators.ordered import nearby
 from peerworth.operators.panel import latest_year, latest_year_statements, quote_amounts
-from peerworth.operators.peers import peer_set, scored
-from peerworth.schemas import AMOUNTS, FILING_FEED, FINANCIALS, MARKET_DATA, STATEMENT_KEY
+from peerworth.operators.peers import peer_set
+from peerworth.schemas import (
+    AMOUNTS,
+    FILING_FEED,
+    FINANCIALS,
+    MARKET_DATA,
+    PRICE_METRICS,
+    STATEMENT_KEY,
+    STRENGTH_METRICS,
+)
 from peerworth.sources.database import Database, Fundamentals, read_fundamentals
 
 CAP_TOLERANCE = 0.05
@@ -49,9 +57,13 @@ def _broken(statements: DataFrame, rules: dict[str, tuple[ColumnOrName, ColumnOr
     return to_long(statements, STATEMENT_KEY, "rule_name", sides).where("left_value > right_value")
 
 
-def score_gaps(inputs: Fundamentals, valuation: DataFrame) -> DataFrame:
-    """For every company, the first thing that keeps it from a score, and how complete its data is."""
+def score_gaps(inputs: Fundamentals) -> DataFrame:
+    """For every company, the first thing that keeps it from a score, and how complete its data is.
+
+    A peer has a score exactly if it has a metric on either side of it, so nothing needs to be ranked.
+    """
     companies, financials, market_data = inputs
+    has_score = F.coalesce(*PRICE_METRICS).isNotNull() & F.coalesce(*STRENGTH_METRICS).isNotNull()
     years = financials.groupBy("ticker").agg(
         F.count("*").cast("int").alias("year_count"),
         F.min("fiscal_year").alias("first_year"),
@@ -63,13 +75,13 @@ def score_gaps(inputs: Fundamentals, valuation: DataFrame) -> DataFrame:
         F.when(F.isnull("year_count"), "no_statements")
         .when(F.col("last_year") < latest_year(financials), "lagging")
         .when(F.isnull("quoted"), "no_quote")
-        .when(F.isnull("composite_score"), "incomplete")
+        .when(~F.col("has_score"), "incomplete")
         .otherwise("scored")
     )
     return (
         companies.join(years, "ticker", "left")
         .join(quotes, "ticker", "left")
-        .join(valuation.select("ticker", "composite_score"), "ticker", "left")
+        .join(peer_set(*inputs).select("ticker", has_score.alias("has_score")), "ticker", "left")
         .select(
             "ticker",
             status.alias("status"),
@@ -123,8 +135,7 @@ def statement_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain for every company whether it has a score, and which gaps stand in the way."""
-    inputs = read_fundamentals(spark, data_dir)
-    return score_gaps(inputs, scored(peer_set(*inputs)))
+    return score_gaps(read_fundamentals(spark, data_dir))
 
 
 def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from peerworth.functions.metrics import valuation_multiples
 from peerworth.functions.numeric import percent_change, positive, round_half_even
-from peerworth.functions.scores import best_score_first
+from peerworth.functions.scores import best_score_first, composite_score
 from peerworth.operators.feeds import closing_quotes, usable_quotes
 from peerworth.operators.frames import distinct_values, to_long, with_finite
 from peerworth.operators.medians import summarize
 from peerworth.operators.ordered import numbered, ranked
 from peerworth.operators.panel import QUOTE_AMOUNTS, latest_year_metrics, quote_amounts, with_sector
 from peerworth.operators.peers import peer_set, scored
-from peerworth.operators.percentiles import rank_bucket
+from peerworth.operators.percentiles import rank_bucket, with_percentiles
 from peerworth.plans.maintenance.merges import QUOTE_MERGE
-from peerworth.schemas import QUOTE_FEED
+from peerworth.schemas import MULTIPLES, QUOTE_FEED, RANKED_METRICS, percentile_column
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database, Fundamentals
 
@@ -44,24 +44,29 @@ def leaderboard_moves(inputs: Fundamentals, new_quotes: DataFrame) -> DataFrame:
 
 
 def monthly_scores(companies: DataFrame, financials: DataFrame, quote_feed: DataFrame) -> DataFrame:
-    """The peer valuation at the end of every quoted month, from each ticker's last quote by then."""
+    """The peer valuation at the end of every quoted month, from each ticker's last quote by then.
+
+    The metrics that need no price are ranked once, and only the four multiples for every month.
+    """
+    price_free = [name for name in RANKED_METRICS if name not in MULTIPLES]
+    books = with_percentiles(with_sector(latest_year_metrics(financials), companies), ["sector"], price_free)
     quotes = usable_quotes(quote_feed).withColumn("month_end", F.last_day("quote_date"))
     closes = materialize(closing_quotes(quotes, "month_end", *QUOTE_AMOUNTS))
     close = F.struct("month_end", *QUOTE_AMOUNTS)
     histories = closes.groupBy("ticker").agg(F.collect_list(close).alias("closes"))
     last_close = F.array_max(F.filter("closes", lambda quote: quote["month_end"] <= F.col("month_end")))
     snapshots = (
-        with_sector(latest_year_metrics(financials), companies)
-        .join(histories, "ticker", "left")
+        books.join(histories, "ticker", "left")
         .withColumn("months", distinct_values(closes, "month_end"))
         .withColumn("month_end", F.explode("months"))
         .withColumn("close", last_close)
         .withColumns({name: F.col(f"close.{name}") for name in QUOTE_AMOUNTS})
     )
     peers = with_finite(snapshots, QUOTE_AMOUNTS).withColumns(valuation_multiples())
-    return scored(peers, by=["month_end", "sector"], keep=["price"]).select(
-        "month_end", "ticker", "sector", "price", "pe_ratio", "pe_ratio_pctile", "composite_score"
-    )
+    shown = ["month_end", "ticker", "sector", "price"]
+    peers = peers.select(*shown, *MULTIPLES, *map(percentile_column, price_free))
+    ranks = with_percentiles(peers, ["month_end", "sector"], MULTIPLES)
+    return ranks.select(*shown, "pe_ratio", "pe_ratio_pctile", composite_score().alias("composite_score"))
 
 
 def returns_by_decile(valuation: DataFrame, market_data: DataFrame, quote_feed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.concurrency import for_each
@@ -39,16 +39,19 @@ def rebuild_derived_tables(
 def describe_table(table: Table, rows: DataFrame) -> DataFrame:
     """One row with a table's numbers of rows, distinct keys and null cells."""
     nulls_in_row = total(F.isnull(name).cast("int") for name in table.columns)
-    sizes = rows.agg(
-        F.count("*").alias("row_count"), F.coalesce(F.sum(nulls_in_row), F.lit(0)).alias("null_cells")
+
+    def distinct(name: str) -> Column:
+        if name not in table.types:
+            return F.lit(None)
+        # There are few years, and a set of them spares Spark a copy of every row for one more distinct count.
+        return F.size(F.collect_set(name)) if name == "fiscal_year" else F.count_distinct(name)
+
+    return rows.agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        *(distinct(name).cast("long").alias(label) for label, name in _DISTINCT_COUNTS.items()),
+        F.coalesce(F.sum(nulls_in_row), F.lit(0)).alias("null_cells"),
     )
-    distinct_counts = [
-        (rows.agg(F.count_distinct(name)).scalar() if name in table.types else F.lit(None))
-        .cast("long")
-        .alias(label)
-        for label, name in _DISTINCT_COUNTS.items()
-    ]
-    return sizes.select(F.lit(table.name).alias("table_name"), "row_count", *distinct_counts, "null_cells")
 
 
 def compute_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
