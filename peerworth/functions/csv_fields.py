@@ -15,6 +15,7 @@ MISSING_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _WHOLE_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_LINE = rf'\A(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z'
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _YEAR = r"\A[0-9]{1,9}\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -31,6 +32,11 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WHOLE_LINE), quoted_fields)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record stops in the middle of a quoted field."""
+    return line.contains('"') & line.rlike(_OPEN_LINE)
+
+
 def unquote(field: Column) -> Column:
     """A field's text, without enclosing quotes and with doubled quotes made single."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
@@ -47,6 +53,11 @@ def parse_amount(text: Column) -> Column:
     return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
 
 
+def parse_written_amount(text: Column) -> Column:
+    """An amount, or an infinity as Spark writes it."""
+    return F.coalesce(parse_amount(text), F.when(text.isin("Infinity", "-Infinity"), text.try_cast("double")))
+
+
 def parse_year(text: Column) -> Column:
     """One to nine digits as an integer; otherwise null."""
     return F.when(text.rlike(_YEAR), text.try_cast("int"))

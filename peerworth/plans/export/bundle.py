@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.concurrency import for_each
-from peerworth.operators.frames import to_long, union_all
+from peerworth.operators.frames import to_long, union_all, with_finite
 from peerworth.plans.valuation.derived_tables import rebuild_derived_tables
-from peerworth.schemas import EXPORTED_TABLES, STATEMENT_KEY, TEXT, Table
+from peerworth.schemas import (
+    AMOUNTS,
+    COMPANIES,
+    DERIVED_TABLES,
+    EXPORTED_TABLES,
+    FINANCIALS,
+    STATEMENT_KEY,
+    TEXT,
+    Table,
+)
 from peerworth.scratch import scratch_folder, scratch_scope
 from peerworth.sources.database import Database, read_fundamentals
 from peerworth.sources.json_files import read_json, read_json_records, write_json
@@ -28,8 +37,13 @@ class Bundle(NamedTuple):
 
     @property
     def panel(self) -> DataFrame:
-        """The statements with their metrics."""
-        return self.financials.join(self.metrics, list(STATEMENT_KEY))
+        """The statements with their metrics, non-finite amounts as null."""
+        return with_finite(self.financials, AMOUNTS).join(self.metrics, list(STATEMENT_KEY))
+
+
+def stored_bundle(source: Database, results: Database | None = None) -> Bundle:
+    """The five tables as they are stored; the derived ones may lie in a database of their own."""
+    return Bundle(source.read(COMPANIES), source.read(FINANCIALS), *map((results or source).read, DERIVED_TABLES))
 
 
 def write_bundle(bundle: Bundle, folder: str) -> dict[str, int]:
@@ -111,6 +125,13 @@ def export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def export_stored(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the five report tables as they are stored, without deriving them again, and count the records."""
+    counts = write_bundle(stored_bundle(Database(spark, data_dir)), output_dir or scratch_folder(spark))
+    datasets = {name: {"record_count": F.lit(count).cast("long")} for name, count in counts.items()}
+    return to_long(spark.range(1), [], "dataset", datasets)
+
+
 def bundle_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the report tables, read them back typed and profile every column."""
     bundle = read_bundle(spark, _export_afresh(spark, data_dir, output_dir))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from peerworth.concurrency import for_each
 from peerworth.schemas import INPUT_TABLES
 from peerworth.scratch import scratch_folder
-from peerworth.sources.csv_files import read_csv, write_csv
+from peerworth.sources.csv_files import write_csv
 from peerworth.sources.database import Fundamentals, read_fundamentals
+from peerworth.sources.deliveries import open_folder
 
 
 def write_input_files(inputs: Fundamentals, folder: str) -> None:
@@ -17,8 +18,9 @@ def write_input_files(inputs: Fundamentals, folder: str) -> None:
 
 
 def read_input_files(spark: SparkSession, folder: str) -> Fundamentals:
-    """The three CSV datasets in a folder as typed tables."""
-    return Fundamentals(*(read_csv(spark, folder, table) for table in INPUT_TABLES))
+    """The three CSV datasets that were written to a folder as typed tables, infinities included."""
+    written = open_folder(spark, folder)
+    return Fundamentals(*(written.scan(table, allow_infinity=True).select(*table.columns) for table in INPUT_TABLES))
 
 
 def side_by_side(companies: DataFrame, financials: DataFrame, market_data: DataFrame) -> DataFrame:

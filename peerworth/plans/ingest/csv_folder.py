@@ -1,16 +1,22 @@
 """Bring one folder of three CSV files into a database: as its new contents, or as a raw delivery."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth import files
-from peerworth.operators.constraints import enforce, orphans
-from peerworth.operators.frames import union_all
-from peerworth.schemas import COMPANIES, CSV_LINES, INPUT_TABLES, Table
-from peerworth.scratch import materialize
-from peerworth.sources.csv_files import read_csv
+from peerworth.concurrency import for_each
+from peerworth.functions.numeric import total
+from peerworth.operators.constraints import ConstraintError, enforce, orphans
+from peerworth.operators.frames import no_rows, union_all
+from peerworth.plans.valuation.derived_tables import refresh_analytics
+from peerworth.schemas import COMPANIES, CSV_LINES, DERIVED_TABLES, INPUT_TABLES, TEXT, Table
+from peerworth.scratch import materialize, scratch_scope
 from peerworth.sources.database import Database, Fundamentals, output_database
-from peerworth.sources.deliveries import read_delivery
+from peerworth.sources.deliveries import Deliveries, open_folder, read_delivery
+
+log = logging.getLogger(__name__)
 
 
 def reset_inputs(inputs: Fundamentals, target: Database) -> DataFrame:
@@ -18,11 +24,18 @@ def reset_inputs(inputs: Fundamentals, target: Database) -> DataFrame:
 
     A repeated key or a missing required value fails the load before any table is touched.
     """
-    for table, rows in zip(INPUT_TABLES, inputs, strict=True):
-        enforce(rows, table)
-    for table, rows in zip(INPUT_TABLES, inputs, strict=True):
+
+    def store(table: Table) -> None:
         target.create(table)
-        target.append(table, rows)
+        target.append(table, getattr(inputs, table.name))
+
+    for_each(target.spark, INPUT_TABLES, lambda table: enforce(getattr(inputs, table.name), table))
+    for_each(target.spark, INPUT_TABLES, store)
+    return input_counts(target)
+
+
+def input_counts(target: Database) -> DataFrame:
+    """The numbers of rows and of orphans in each stored input table."""
 
     def counted(table: Table) -> DataFrame:
         stored = target.read(table)
@@ -34,10 +47,59 @@ def reset_inputs(inputs: Fundamentals, target: Database) -> DataFrame:
     return union_all(map(counted, INPUT_TABLES))
 
 
+def _sound_rows(folder: Deliveries, table: Table) -> DataFrame:
+    """The table's parsed rows. Raises, with an example, if its file is missing or has a bad record."""
+    if folder.headers.where(F.col("dataset") == table.name).isEmpty():
+        raise ConstraintError(f"Cannot load {table.name}, its file is missing or has no header.")
+    scanned, is_bad = folder.scan(table), F.col("status") != "ok"
+    fault = F.when(is_bad, F.format_string("%s record in %s: %.200s", "status", "delivery_id", "content"))
+    rows = materialize(scanned.select(*table.columns, fault.alias("fault")))
+    example = rows.select("fault").dropna().first()
+    if example is not None:
+        raise ConstraintError(f"Cannot load {table.name}, {example.fault}")
+    return rows.drop("fault")
+
+
 def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the company, statement and quote CSV files of a folder into typed tables."""
-    inputs = Fundamentals(*(materialize(read_csv(spark, data_dir, table)) for table in INPUT_TABLES))
-    return reset_inputs(inputs, output_database(spark, output_dir))
+    """Load the company, statement and quote CSV files of a folder into typed tables, all or nothing.
+
+    A missing file, a malformed record, an unreadable number, a missing required value or a repeated key
+    raises ``ConstraintError`` before any table is touched.
+    """
+    target = output_database(spark, output_dir)
+    with scratch_scope():
+        folder = open_folder(spark, data_dir)
+        inputs = for_each(spark, INPUT_TABLES, lambda table: _sound_rows(folder, table))
+        return reset_inputs(Fundamentals(*inputs.values()), target)
+
+
+def load_and_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of CSV files, refresh the analytics, and report what the database then holds.
+
+    A faulty folder is reported as 'rejected', with the fault in the log, and leaves the database as it was.
+    """
+    target, status = output_database(spark, output_dir), "loaded"
+    try:
+        load_csv_folder(spark, data_dir, target.location)
+    except ConstraintError as fault:
+        log.warning("Rejected %s. %s", data_dir, fault)
+        status = "rejected"
+    else:
+        refresh_analytics(spark, target.location, target.location)
+
+    def contents(table: Table) -> DataFrame:
+        rows, zero = target.read(table) if target.has(table) else no_rows(spark, table), F.lit(0)
+        nulls = total(F.isnull(name).cast("int") for name in table.columns)
+        length = total(F.coalesce(F.length(name), zero) for name, kind in table.types.items() if kind == TEXT)
+        return rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(status).alias("status"),
+            F.count("*").alias("row_count"),
+            F.coalesce(F.sum(nulls), zero).alias("null_cells"),
+            F.coalesce(F.sum(length), zero).alias("text_length"),
+        )
+
+    return union_all(map(contents, INPUT_TABLES + DERIVED_TABLES))
 
 
 def register_delivery(

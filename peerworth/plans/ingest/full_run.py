@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.concurrency import for_each
-from peerworth.plans.export.bundle import Bundle, read_bundle, write_bundle
+from peerworth.plans.export.bundle import read_bundle, stored_bundle, write_bundle
+from peerworth.plans.ingest.csv_folder import input_counts
 from peerworth.plans.ingest.strict_load import ValidatedDeliveries
 from peerworth.plans.reports.leaderboards import HEADLINE_COLUMNS, leaderboard, with_names
 from peerworth.plans.valuation.derived_tables import rebuild_derived_tables
-from peerworth.schemas import CSV_LINES, EXPORTED_TABLES, INPUT_TABLES, INT, TEXT, Table
+from peerworth.schemas import CSV_LINES, INPUT_TABLES, INT, TEXT, Table
 from peerworth.scratch import scratch_scope
 from peerworth.sources.database import Database, output_database
 from peerworth.sources.deliveries import Deliveries
@@ -35,7 +36,7 @@ def analytics_stage(database: Database) -> None:
 
 def export_stage(database: Database) -> None:
     """Replace the JSON export, from the stored tables."""
-    write_bundle(Bundle(*map(database.read, EXPORTED_TABLES)), f"{database.location}/export")
+    write_bundle(stored_bundle(database), f"{database.location}/export")
 
 
 def exported_leaderboard(database: Database) -> DataFrame:
@@ -73,6 +74,13 @@ def _fingerprint(lines: DataFrame) -> str:
     return f"{count}:{digest}"
 
 
+def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the three input tables of the analytics with what the sound CSV deliveries add up to."""
+    database = output_database(spark, output_dir)
+    load_stage(Database(spark, data_dir).read(CSV_LINES), database)
+    return input_counts(database)
+
+
 def full_run_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run load, analytics and export from raw CSV deliveries, resuming after a stop."""
     database = output_database(spark, output_dir)

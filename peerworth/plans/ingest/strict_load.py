@@ -10,11 +10,11 @@ from peerworth.functions.numeric import total
 from peerworth.operators.constraints import missing_required, orphans, repeated_keys
 from peerworth.operators.frames import broadcast_if_small, newest, union_all
 from peerworth.plans.ingest.scans import open_deliveries
-from peerworth.schemas import COMPANIES, FINANCIALS, INPUT_TABLES, LONG, MARKET_DATA, Table
+from peerworth.schemas import COMPANIES, FINANCIALS, FLAG, INPUT_TABLES, LONG, MARKET_DATA, Table
 from peerworth.scratch import materialize
 from peerworth.sources.database import Database, output_database
 from peerworth.sources.deliveries import Deliveries
-from peerworth.sources.partitioned import partition_values
+from peerworth.sources.snapshots import live_rows
 
 FAULT_COUNTS = ("missing_files", "bad_lines", "null_violations", "duplicate_keys")
 ROW_COUNTS = {COMPANIES: "company_rows", FINANCIALS: "statement_rows", MARKET_DATA: "quote_rows"}
@@ -76,14 +76,20 @@ def _fault_counts(table: Table, scanned: DataFrame) -> list[DataFrame]:
 
 
 def store_deliveries(validated: ValidatedDeliveries, target: Database) -> dict[Table, DataFrame]:
-    """Replace the stored rows of each accepted delivery, and return scans of the three tables."""
-    accepted = partition_values(validated.accepted, "delivery_id")
+    """Replace the stored rows of each accepted delivery, and return scans of just those deliveries.
+
+    Every delivery also gets a hidden marker row, so that one whose file is now empty is replaced too.
+    """
+    accepted = broadcast_if_small(validated.accepted)
+    first, last = validated.accepted.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    markers = validated.accepted.withColumn("removed", F.lit(True))
 
     def store(table: Table) -> DataFrame:
-        per_delivery = table.extended(f"delivered_{table.name}", delivery_id=LONG)
+        per_delivery = table.extended(f"delivered_{table.name}", removed=FLAG, delivery_id=LONG)
         destination = target.partitioned(per_delivery, "delivery_id")
-        destination.replace_partitions(validated.accepted_rows(table), covered=accepted)
-        return destination.read()
+        destination.replace_partitions(union_all([validated.accepted_rows(table), markers]))
+        read_back = destination.read(() if first is None else range(first, last + 1))
+        return live_rows(read_back).join(accepted, "delivery_id", "left_semi")
 
     return for_each(target.spark, INPUT_TABLES, store)
 

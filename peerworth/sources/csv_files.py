@@ -1,9 +1,11 @@
-"""Headered CSV datasets ``<folder>/<table>.csv``, each a single file or a folder of parts."""
+"""Headered CSV datasets ``<folder>/<table>.csv``, each a single file or a folder of parts.
 
-from pyspark.sql import DataFrame, SparkSession
+They are read by ``peerworth.sources.deliveries.open_folder``.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerworth.functions.csv_fields import is_missing
 from peerworth.operators.constraints import conform
 from peerworth.schemas import DOUBLE, TEXT, Table
 
@@ -29,16 +31,3 @@ def write_csv(rows: DataFrame, folder: str, table: Table) -> None:
     blanked = {name: F.nullif(name, blanks[kind]) for name, kind in table.types.items() if kind in blanks}
     writer = conform(rows, table).withColumns(blanked).write.options(**_DIALECT, lineSep="\n")
     writer.mode("overwrite").csv(csv_path(folder, table))
-
-
-def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a sound CSV dataset, binding its columns to the table by header name.
-
-    Text may span lines, so each file is read by one task; ``write_csv`` makes a file per partition.
-    Files of unknown quality belong in ``peerworth.sources.deliveries``, which reports bad lines.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    texts = reader.csv(csv_path(folder, table))
-    typed = [name for name in texts.columns if table.types.get(name, TEXT) != TEXT]
-    present = {name: F.when(~is_missing(F.trim(name)), F.col(name)) for name in typed}
-    return conform(texts.withColumns(present), table)

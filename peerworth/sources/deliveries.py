@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from peerworth import files
 from peerworth.functions import csv_fields
 from peerworth.operators.constraints import conform, missing_required
-from peerworth.operators.frames import broadcast_if_small, no_rows, union_all
+from peerworth.operators.frames import broadcast_if_small, no_rows, union_all, with_figures
 from peerworth.operators.ordered import numbered
 from peerworth.schemas import CSV_LINES, DATE, DOUBLE, INPUT_TABLES, INT, LONG, TEXT, Table
 from peerworth.scratch import materialize
 from peerworth.sources.csv_files import csv_path
+from peerworth.sources.csv_records import PLACE, placed_lines, whole_records
 
 FILE_KEY = ["delivery_id", "dataset"]
 LINE_ORDER = ("delivery_id", "line_no")
 
 CSV_HEADERS = Table(
-    "csv_headers", {"delivery_id": LONG, "dataset": TEXT, "content": TEXT}, key=tuple(FILE_KEY)
+    "csv_headers", {"delivery_id": LONG, "dataset": TEXT, "content": TEXT}, key=tuple(FILE_KEY), part_by="delivery_id"
 )
 
 _PARSERS = {INT: csv_fields.parse_year, DOUBLE: csv_fields.parse_amount, DATE: csv_fields.parse_date}
@@ -38,7 +39,7 @@ class Deliveries:
         self.lines = lines
         self.headers = materialize(header_lines(lines)) if headers is None else headers
 
-    def scan(self, table: Table) -> DataFrame:
+    def scan(self, table: Table, allow_infinity: bool = False) -> DataFrame:
         """Every non-empty data line of the table's files, with a ``status`` and typed columns.
 
         'malformed' is a line with broken quoting, with another field count than its header, or
@@ -50,7 +51,8 @@ class Deliveries:
             F.col("_fields").isNull().alias("_malformed"),
             *(_field_text(table, name).alias(f"_text_{name}") for name in table.columns),
         )
-        typed = texts.withColumns({name: _typed_value(table, name) for name in table.columns})
+        parsers = _PARSERS | ({DOUBLE: csv_fields.parse_written_amount} if allow_infinity else {})
+        typed = texts.withColumns({name: _typed_value(table, name, parsers) for name in table.columns})
         status = F.when(F.col("_malformed"), "malformed")
         for name, kind in table.types.items():
             if kind in (INT, DOUBLE):
@@ -92,9 +94,9 @@ def _field_text(table: Table, name: str) -> Column:
     return text if table.types[name] == TEXT else F.trim(text)
 
 
-def _typed_value(table: Table, name: str) -> Column:
+def _typed_value(table: Table, name: str, parsers: dict) -> Column:
     text, kind = F.col(f"_text_{name}"), table.types[name]
-    return F.when(text != "", text) if kind == TEXT else _PARSERS[kind](text)
+    return F.when(text != "", text) if kind == TEXT else parsers[kind](text)
 
 
 def line_fault(table: Table) -> Column:
@@ -103,27 +105,45 @@ def line_fault(table: Table) -> Column:
     return F.when(status != "ok", status).when(F.size(missing_required(table)) > 0, "missing_required")
 
 
+def _folder_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame | None:
+    """The stored lines of the folder's datasets with their places, or None if it has no dataset."""
+    scans = [
+        placed_lines(spark.read.text(csv_path(folder, table), **options)).withColumn("dataset", F.lit(table.name))
+        for table in INPUT_TABLES
+        if files.exists(spark, csv_path(folder, table))
+    ]
+    return materialize(union_all(scans)) if scans else None
+
+
+def open_folder(spark: SparkSession, folder: str) -> Deliveries:
+    """The CSV datasets of a folder, in which quoted fields may span lines. Large files are read in parallel.
+
+    Every file has a header of its own, so its path takes the place of the ``delivery_id``. Records are not
+    numbered: ``line_no`` is 1 for a header and 2 for all others.
+    """
+    lines = _folder_lines(spark, folder, lineSep="\n")
+    if lines is None:
+        return Deliveries(no_rows(spark, CSV_LINES))
+    place = F.struct(*PLACE[1:])
+    starts = lines.groupBy("_file").agg(F.min(place).alias("_header"))
+    return Deliveries(
+        with_figures(whole_records(lines), starts, ["_file"]).select(
+            F.col("_file").alias("delivery_id"),
+            "dataset",
+            F.when(place == F.col("_header"), 1).otherwise(2).alias("line_no"),
+            F.regexp_replace("content", r"\r\z", "").alias("content"),
+        )
+    )
+
+
 def read_delivery(spark: SparkSession, folder: str, delivery_id: int) -> DataFrame:
     """The CSV files in a folder as the numbered lines of one delivery.
 
     Each dataset may be one file of any size, or a folder of parts that repeat the same header.
     """
-    present = [table for table in INPUT_TABLES if files.exists(spark, csv_path(folder, table))]
-    if not present:
+    lines, place = _folder_lines(spark, folder), list(PLACE)
+    if lines is None:
         return no_rows(spark, CSV_LINES)
-    place = ["_file", "_block", "_row"]
-    lines = materialize(
-        union_all(
-            spark.read.text(csv_path(folder, table)).select(
-                F.lit(table.name).alias("dataset"),
-                F.col("value").alias("content"),
-                F.col("_metadata.file_path").alias("_file"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_row"),
-            )
-            for table in present
-        )
-    )
     kept = lines.join(_repeated_headers(lines, place), place, "left_anti")
     delivery = numbered(kept, ["dataset"], place, "line_no").withColumn("delivery_id", F.lit(delivery_id))
     return conform(delivery, CSV_LINES)

@@ -23,14 +23,14 @@ def json_records(rows: DataFrame) -> DataFrame:
 
 
 def write_json(rows: DataFrame, folder: str, table: Table, order: Sequence[str] = ()) -> int:
-    """Replace the table's JSON dataset and return the number of records.
+    """Replace the table's JSON dataset and return the number of records read back.
 
     An order runs through the part files, taken by name.
     """
     rows = conform(rows, table)
     records = json_records(rows.orderBy(*order) if order else rows)
     records.write.mode("overwrite").text(json_path(folder, table))
-    return rows.count()
+    return read_json_records(rows.sparkSession, folder, table).count()
 
 
 def read_json(spark: SparkSession, folder: str, table: Table) -> DataFrame:

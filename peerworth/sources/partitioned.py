@@ -54,7 +54,7 @@ class PartitionedTable:
         if partitions is None:
             paths = [self._path] if files.exists(self._spark, self._path) else []
         else:
-            paths = list(map(self._folder, set(partitions).intersection(self.partitions())))
+            paths = [self._folder(partition) for partition in self.partitions() if partition in partitions]
         if not paths:
             return no_rows(self._spark, self._table)
         reader = self._spark.read.schema(self._table.schema).option("basePath", self._path)

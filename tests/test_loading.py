@@ -30,7 +30,7 @@ def test_a_reload_replaces_only_its_own_delivery(spark, tmp_path):
         return tuples(report.select("delivery_id", "status", "company_rows", "quote_rows", "orphan_rows"))
 
     def stored(table: str) -> list[tuple]:
-        return tuples(spark.read.parquet(f"{tmp_path}/out/delivered_{table}.parquet").select("delivery_id", "ticker"))
+        return tuples(jobs.run_sql(spark, f"{tmp_path}/out", f"SELECT delivery_id, ticker FROM delivered_{table}"))
 
     first = delivery(1, "AB", "AZ") + delivery(2, "C", "C") + delivery(3, "DD", "D")
     wanted = [(1, "loaded", 2, 2, 1), (2, "loaded", 1, 1, 0), (3, "rejected", 0, 0, 0)]
@@ -92,3 +92,13 @@ def test_files_become_numbered_lines_however_they_are_split(spark, tmp_path, con
         jobs.register_delivery(spark, str(tmp_path), f"{tmp_path}/out", delivery_id=7)
     wanted = csv_file(7, "market_data", *quotes) + csv_file(7, "companies", "ticker", "a", "b")
     assert_same_rows(*([row.values() for row in rows] for rows in (read_rows(f"{tmp_path}/out", "csv_lines"), wanted)))
+
+
+def test_load_refresh_and_export_are_separate_jobs(spark, tmp_path):
+    lines = write_database(tmp_path / "in", csv_lines=delivery(1, "AB", "AZ") + delivery(2, "CC", "C"))
+    database = f"{tmp_path}/database"
+    loaded = jobs.load_deliveries(spark, lines, database)
+    assert tuples(loaded) == [("companies", 2, 0), ("financials", 2, 0), ("market_data", 2, 1)]
+    jobs.refresh_analytics(spark, database, database)
+    exported = dict(tuples(jobs.export_stored(spark, database, f"{tmp_path}/export")))
+    assert exported.pop("sector_benchmarks") == 1 and list(exported.values()) == [2] * 4
