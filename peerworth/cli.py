@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from peerworth.jobs import JOBS
+from peerworth.plans.reports.stored import REPORTS
 from peerworth.scratch import scratch_scope
 from peerworth.session import build_session
 from peerworth.sources.json_files import json_records
@@ -17,6 +18,7 @@ from peerworth.streaming.runner import Pace
 _OPTIONS = {
     "output_dir": {"help": "folder for the tables that the job stores; without it they are discarded"},
     "ticker": {"help": "report on this company only"},
+    "report": {"choices": REPORTS, "help": "the report to serve"},
     "sector": {"help": "keep this exact sector only"},
     "text": {"help": "keep the companies whose ticker or name contains this text"},
     "years": {"type": int, "nargs": "+", "help": "rebuild these fiscal years"},

@@ -8,12 +8,12 @@ from peerworth.plans.audits.statements import (
     score_coverage_audit,
     statement_sanity_checks,
 )
-from peerworth.plans.export.bundle import bundle_scan, export_bundle
+from peerworth.plans.export.bundle import bundle_scan, export_bundle, export_stored
 from peerworth.plans.export.input_files import csv_export
 from peerworth.plans.history.sector_years import backfill_benchmark_history, quality_transitions
 from peerworth.plans.history.track_records import five_year_summary, growth_streaks
-from peerworth.plans.ingest.csv_folder import load_csv_folder, register_delivery
-from peerworth.plans.ingest.full_run import full_run_from_csv
+from peerworth.plans.ingest.csv_folder import load_and_refresh, load_csv_folder, register_delivery
+from peerworth.plans.ingest.full_run import full_run_from_csv, load_deliveries
 from peerworth.plans.ingest.scans import (
     check_not_null,
     check_primary_key,
@@ -46,6 +46,7 @@ from peerworth.plans.peers.benchmarks import (
     sector_aggregate_multiples,
 )
 from peerworth.plans.peers.comparables import closest_peers_by_size, similar_companies
+from peerworth.plans.peers.corrected import deduplicated_valuation, repair_sector_labels
 from peerworth.plans.peers.pricing import capped_portfolio_weights, peer_implied_price, valuation_frontier_layers
 from peerworth.plans.peers.regrouped import industry_valuation, peer_list_valuation
 from peerworth.plans.peers.returns import roe_breakdown
@@ -64,6 +65,7 @@ from peerworth.plans.reports.company_sheets import (
 from peerworth.plans.reports.coverage import coverage_summary, sector_directory
 from peerworth.plans.reports.leaderboards import peer_list_lookup, top_picks_per_sector, valuation_ledger, valuation_map
 from peerworth.plans.reports.screens import company_screen, company_search, threshold_screen
+from peerworth.plans.reports.stored import serve_report, stored_company_reports
 from peerworth.plans.sample_data.generation import (
     build_sample_database,
     derive_quotes,
@@ -88,7 +90,9 @@ from peerworth.streaming.valuation import stream_refresh_valuation
 JOBS_BY_SUBJECT = {
     "ingest": (
         load_csv_folder,
+        load_and_refresh,
         register_delivery,
+        load_deliveries,
         full_run_from_csv,
         csv_scan_companies,
         csv_scan_financials,
@@ -110,6 +114,7 @@ JOBS_BY_SUBJECT = {
     ),
     "export": (
         export_bundle,
+        export_stored,
         bundle_scan,
         csv_export,
     ),
@@ -129,6 +134,8 @@ JOBS_BY_SUBJECT = {
         company_search,
         company_screen,
         threshold_screen,
+        serve_report,
+        stored_company_reports,
     ),
     "maintenance": (
         sector_membership_history,
@@ -160,6 +167,8 @@ JOBS_BY_SUBJECT = {
         industry_valuation,
         peer_list_valuation,
         roe_breakdown,
+        deduplicated_valuation,
+        repair_sector_labels,
     ),
     "history": (
         backfill_benchmark_history,

@@ -22,12 +22,26 @@ def with_names(valuation: DataFrame, companies: DataFrame) -> DataFrame:
 
 def leaderboard(valuation: DataFrame) -> DataFrame:
     """All named, scored companies, numbered from the best, with the two halves of their score."""
-    entries = valuation.select(
+    return _with_bars(numbered(_entries(valuation), [], best_score_first()))
+
+
+def leaderboard_entry(company: DataFrame, valuation: DataFrame) -> DataFrame:
+    """One named company's row of the leaderboard. Those ahead of it are counted, so nothing is sorted."""
+    standing = F.struct(F.isnull("composite_score"), 0.0 - F.col("composite_score"), "ticker")
+    ahead = valuation.where(standing < company.agg(F.min(standing)).scalar()).agg(F.count("*"))
+    return _with_bars(_entries(company).withColumn("position", ahead.scalar() + 1))
+
+
+def _entries(valuation: DataFrame) -> DataFrame:
+    return valuation.select(
         *HEADLINE_COLUMNS,
         side_score(STRENGTH_METRICS).alias("quality_score"),
         side_score(PRICE_METRICS).alias("value_score"),
     )
-    return numbered(entries, [], best_score_first()).select(
+
+
+def _with_bars(entries: DataFrame) -> DataFrame:
+    return entries.select(
         "position",
         *HEADLINE_COLUMNS,
         direction("composite_score").alias("direction"),

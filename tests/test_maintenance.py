@@ -82,3 +82,51 @@ def test_a_backfill_adds_missing_years_and_rebuilds_single_ones(spark, odd_dir,
     assert begun < finished
     assert_same_rows(jobs.backfill_benchmark_history(spark, odd_dir, str(tmp_path), years=[2022]), wanted)
     assert {name.partition("/")[0] for name in files() ^ finished} == {"fiscal_year=2022"}
+
+
+RESTATED = small_market.statement("A1", 2025, revenue=200) | {
+    "filing_id": 1,
+    "kind": "report",
+    "filed_at": odd_tables.START,
+    "received_at": odd_tables.START,
+}
+
+
+def stored_growth(spark, folder: str) -> float:
+    query = "SELECT revenue_growth FROM metrics WHERE ticker = 'A1' AND fiscal_year = 2025"
+    by_name = Database(spark, folder).read(METRICS).where("ticker = 'A1' AND fiscal_year = 2025").first()
+    assert tuples(jobs.run_sql(spark, folder, query)) == [(by_name.revenue_growth,)]
+    return by_name.revenue_growth
+
+
+def test_a_table_has_one_current_version_whichever_job_wrote_it(spark, tmp_path):
+    folder = write_database(tmp_path, filing_feed=[RESTATED], **small_market.TABLES)
+    jobs.compute_metrics(spark, folder, folder)
+    assert stored_growth(spark, folder) == 25
+    assert jobs.incremental_metrics_refresh(spark, folder, folder).count() == 1
+    assert stored_growth(spark, folder) == 100
+
+    written = set(tmp_path.rglob("*"))
+    assert jobs.incremental_metrics_refresh(spark, folder, folder).count() == 0
+    assert set(tmp_path.rglob("*")) == written
+
+    jobs.compute_metrics(spark, folder, folder)
+    assert stored_growth(spark, folder) == 25
+    jobs.merge_filings(spark, folder, folder)
+    jobs.compute_metrics(spark, folder, folder)
+    assert stored_growth(spark, folder) == 100
+
+
+def test_a_refresh_rewrites_only_the_years_that_change(spark, tmp_path):
+    folder = write_database(tmp_path, filing_feed=[RESTATED], **small_market.TABLES)
+    jobs.incremental_metrics_refresh(spark, folder, folder)
+    assert tuples(spark.read.parquet(f"{folder}/metrics.snapshots/2").select("fiscal_year").distinct()) == [(2025,)]
+
+
+def test_repaired_sectors_are_what_the_analytics_then_read(spark, tmp_path):
+    companies = [*small_market.TABLES["companies"], small_market.company("ZZ", "Misspelt", " x")]
+    folder = write_database(tmp_path, **small_market.TABLES | {"companies": companies})
+    first = tuples(jobs.repair_sector_labels(spark, folder, folder).select("ticker", "clean_sector", "new_score"))
+    again = jobs.repair_sector_labels(spark, folder, folder)
+    assert first[-1][:2] == ("ZZ", "X") and tuples(again.select("ticker", "sector", "old_score")) == first
+    assert tuples(again.select("ticker", "clean_sector", "new_score")) == first
