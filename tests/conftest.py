@@ -46,6 +46,15 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def supplied_odd_dir() -> str:
+    """The supplied copy of the tables with nulls, repeated rows and repeated keys, where there is one."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is not there")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Small tables full of ties, gaps, non-finite numbers and awkward text."""
