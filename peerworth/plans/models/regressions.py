@@ -1,7 +1,7 @@
 """Linear and logistic regression of a ``label`` on a list of terms, with an effect for every ``sector``.
 
 Spark's estimators fit the weights of the terms. The sector effects are an aggregate of the training rows
-that is joined back, so any number of sectors is treated alike and none passes through the driver.
+that is joined back, so any number of sectors is treated alike and none is collected.
 """
 
 from collections.abc import Sequence
@@ -45,7 +45,7 @@ class Regression(NamedTuple):
 
 def fit_ridge(training: DataFrame, terms: Sequence[Column]) -> Regression:
     """A lightly penalised linear model, fitted to the differences within sectors; 0 without training rows."""
-    seen, _, terms = _survey(training, terms)
+    seen, _, terms = _outline(training, terms)
     if not seen:
         return Regression(F.lit(0.0))
     means = F.count("*").alias("members"), F.avg("label").alias("level"), F.array(*map(F.avg, terms)).alias("centre")
@@ -67,7 +67,7 @@ def fit_logistic(training: DataFrame, terms: Sequence[Column]) -> Regression:
 
     A sector's effect is the log of its observed odds over those that the terms alone let one expect.
     """
-    seen, hits, terms = _survey(training, terms)
+    seen, hits, terms = _outline(training, terms)
     if hits in (0, seen):
         return Regression(F.lit((hits + 1) / (seen + 2)))
     log_odds = F.log(F.lit(hits / (seen - hits)))
@@ -86,7 +86,7 @@ def fit_logistic(training: DataFrame, terms: Sequence[Column]) -> Regression:
     return Regression(_chance(log_odds + F.col("effect")), effects)
 
 
-def _survey(training: DataFrame, terms: Sequence[Column]) -> tuple[int, int, list[Column]]:
+def _outline(training: DataFrame, terms: Sequence[Column]) -> tuple[int, int, list[Column]]:
     """The number of rows, of labels that are 1, and the terms that vary; a constant one has nothing to teach."""
     varies = (F.min(term) < F.max(term) for term in terms)
     seen, hits, *varying = training.agg(F.count("*"), F.count_if(F.col("label") == 1), *varies).first()
