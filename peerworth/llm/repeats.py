@@ -35,7 +35,6 @@ from peerworth.llm.blocks import (
 from peerworth.llm.suffix_sort import MIN_DEPTH, Runs, find_runs, mark_repeats, single_windows
 from peerworth.llm.tables import id_and_text, one_row_per_id, stored_step
 from peerworth.llm.words import slabs
-from peerworth.operators.frames import broadcast_if_small
 
 Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -70,7 +69,7 @@ def remove_repeats(
     documents = one_row_per_id(documents)
     find = partial(_repeated_spans, documents.select(*id_and_text()), min_bytes, bucket_bytes, hot_runs)
     located = documents.select(F.col("doc_id").cast("long"), F.struct("*" if keep_row else "text").alias("row"))
-    located = located.join(broadcast_if_small(stored_step(documents.sparkSession, find)), "doc_id", "left")
+    located = located.join(stored_step(documents.sparkSession, find), "doc_id", "left")
     content = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
     located = located.withColumns({"bytes": content, "spans": F.coalesce("spans", F.array().cast(_SPAN_LIST))})
     pieces = F.zip_with(
