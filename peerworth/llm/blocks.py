@@ -19,12 +19,17 @@ Batches = Iterator[pa.RecordBatch]
 BLOCKS = "bucket int, columns array<binary>"
 MAX_HOT_KEYS = 2**18
 _SAMPLED_PER_HOT_KEY = 40
+_BUCKETS_PER_TASK = 4
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def bucket_count(documents: DataFrame, bucket_bytes: int) -> int:
     """How many buckets give each at most ``bucket_bytes`` of text, and each shuffle partition one."""
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(-(-total // bucket_bytes), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(-(-total // bucket_bytes), _shuffle_partitions(documents))
 
 
 def by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -64,7 +69,8 @@ def map_buckets(
             columns.append(planes.T.ravel().view(dtype))
         return pa.Table.from_batches([work(*columns)])
 
-    return blocks.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(unpack_and_work, schema)
+    tasks = max(buckets // _BUCKETS_PER_TASK, _shuffle_partitions(blocks))
+    return blocks.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(unpack_and_work, schema)
 
 
 class HotKeys(NamedTuple):
