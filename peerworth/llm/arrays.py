@@ -25,7 +25,7 @@ def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     return bounds
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The indexes of all the given stretches, one stretch after the other."""
     bounds = bounds_of(sizes)
     indexes = np.repeat(starts - bounds[:-1], sizes)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from peerworth.llm.arrays import GOLDEN, bounds_of, eight_bytes, mix, ranges
+from peerworth.llm.arrays import bounds_of, eight_bytes, mix, ranges
 
 WHITESPACE = b" \t\n\v\f\r"
 SLAB_BYTES = 2**19
@@ -61,16 +61,18 @@ def split_words(slab: Slab, table: bytes = LOWER_CASE) -> Words:
     """Translate the bytes by ``table``, and hash what lies between spaces, eight bytes at a time."""
     data = slab.data.translate(table)
     edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != ord(" "), prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-    lengths = ends - starts
-    chunk_counts = (lengths + 7) >> 3
-    chunk_bounds = bounds_of(chunk_counts)
-    chunk_starts = np.repeat(starts - 8 * chunk_bounds[:-1], chunk_counts) + np.arange(0, 8 * chunk_bounds[-1], 8)
-    remaining = (np.repeat(ends, chunk_counts) - chunk_starts).view(np.uint64)
-    chunks = eight_bytes(data)[chunk_starts] << ((8 - np.minimum(remaining, 8)) << 3)
-    sums = np.zeros(len(chunks) + 1, np.uint64)
-    np.cumsum(mix(mix(chunks) + remaining * GOLDEN), out=sums[1:])
-    return Words(np.diff(sums[chunk_bounds]).view(np.int64), starts, lengths, np.searchsorted(starts, slab.bounds))
+    starts, lengths, chunks = edges[::2].copy(), edges[1::2] - edges[::2], eight_bytes(data)
+
+    def hashed(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        remaining = remaining.view(np.uint64)
+        return mix(mix(chunks[places] << ((8 - np.minimum(remaining, 8)) << 3)) + remaining)
+
+    # A word's hash is the sum over its chunks. Most words have one.
+    hashes, long = hashed(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    word, skipped = np.repeat(long, further), ranges(1, further) << 3
+    np.add.at(hashes, word, hashed(starts[word] + skipped, lengths[word] - skipped))
+    return Words(hashes.view(np.int64), starts, lengths, np.searchsorted(starts, slab.bounds))
 
 
 def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
