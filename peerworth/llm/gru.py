@@ -2,21 +2,23 @@
 
 Symbol ``s`` is member ``s % class_size`` of class ``s // class_size``, and its probability is that of the
 class times that of the member. Many sequences advance side by side as *lanes*, the last axis of the state.
+The last column of every weight matrix is its bias, and meets a constant 1.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
 
 from peerworth.llm.arrays import bounds_of
-from peerworth.llm.learning import Adam, Shapes, named_views, sigmoid, zero_vector
+from peerworth.llm.learning import Adam, Shapes, named_views, zero_vector
 
 END = 0
 _MAX_LANES = 512
 _MIN_LANES = 8
 _UPDATES_PER_STREAM = 64
+_SAFE_LOGIT = 75
 
 
 @dataclass(frozen=True)
@@ -39,28 +41,28 @@ class Gru:
 
     @property
     def _shapes(self) -> Shapes:
+        sources = self.hidden + self.embedding + 1
         return {
-            "embedding": (self.symbols, self.embedding),
-            "input": (3 * self.hidden, self.embedding),
-            "recurrent": (3 * self.hidden, self.hidden),
-            "bias": (3 * self.hidden, 1),
-            "to_class": (self.classes, self.hidden),
-            "class_bias": (self.classes, 1),
-            "to_member": (self.classes, self.class_size, self.hidden),
-            "member_bias": (self.classes, self.class_size, 1),
+            "embedding": (self.embedding, self.symbols),
+            "gates": (2 * self.hidden, sources),
+            "proposal": (self.hidden, sources),
+            "to_class": (self.classes, self.hidden + 1),
+            "to_member": (self.classes, self.class_size, self.hidden + 1),
         }
 
     def initial_weights(self, frequencies: np.ndarray, seed: int = 0) -> np.ndarray:
         """Weights with which the network predicts every symbol by its frequency, whatever came before."""
         vector, random = zero_vector(self._shapes), np.random.default_rng(seed)
         weights = named_views(vector, self._shapes)
-        for matrix in (weights.embedding, weights.input, weights.recurrent):
-            matrix[:] = random.normal(0, matrix.shape[1] ** -0.5, matrix.shape)
+        weights.embedding[:] = random.normal(0, self.embedding**-0.5, weights.embedding.shape)
+        for matrix in (weights.gates, weights.proposal):
+            for block in (matrix[:, : self.hidden], matrix[:, self.hidden : -1]):
+                block[:] = random.normal(0, block.shape[1] ** -0.5, block.shape)
         # Units start with memories from one step to a few dozen.
-        weights.bias[: self.hidden, 0] = np.linspace(-1, 3, self.hidden)
-        by_class = frequencies.reshape(self.classes, self.class_size, 1)
-        weights.class_bias[:] = np.log(by_class.sum(axis=1) / by_class.sum())
-        weights.member_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        weights.gates[: self.hidden, -1] = np.linspace(-1, 3, self.hidden)
+        by_class = frequencies.reshape(self.classes, self.class_size)
+        weights.to_class[:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
+        weights.to_member[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return vector
 
     def train(self, vector: np.ndarray, optimizer: Adam, stream: np.ndarray, rate: float) -> None:
@@ -86,8 +88,8 @@ class Gru:
                 until = min(done + self.window * _MAX_LANES // len(lanes), sizes[lanes[0]])
                 steps = np.arange(done, until)[:, None]
                 places = starts[lanes] + np.minimum(steps, sizes[lanes] - 1)
-                states = [step.state for step in self._advance(weights, previous[places], state[:, : len(lanes)])]
-                logs = self._predict(weights, _as_rows(states), stream[places].ravel()).reshape(places.shape)
+                states = self._advance(weights, previous[places], state[:, : len(lanes)]).states
+                logs, _ = self._predict(weights, states, stream[places])
                 totals[lanes] += (logs * (steps < sizes[lanes])).sum(axis=0, dtype=np.float64)
                 state, done = states[-1], until
         return totals
@@ -98,96 +100,96 @@ class Gru:
         """The mean negative log probability over a window of steps by lanes, its gradient, and the last state."""
         gradient, size = np.zeros_like(vector), self.hidden
         weights, slopes = named_views(vector, self._shapes), named_views(gradient, self._shapes)
-        steps = list(self._advance(weights, inputs, state))
-        outputs = _as_rows([step.state for step in steps])
-        loss = -self._predict(weights, outputs, targets.ravel(), slopes).mean()
+        tape = self._advance(weights, inputs, state)
+        logs, from_outputs = self._predict(weights, tape.states, targets, slopes)
 
-        from_outputs = outputs.reshape(*inputs.shape, size)
         to_embedded = np.empty((self.embedding, *inputs.shape), vector.dtype)
-        to_state, to_gates = np.zeros_like(state), np.empty((3 * size, state.shape[1]), vector.dtype)
-        for time, step in reversed(list(enumerate(steps))):
+        to_state, to_gates = np.zeros_like(state), np.empty_like(tape.gates[0])
+        for time in reversed(range(len(inputs))):
+            before, gates, proposal = tape.sources[time, :size], tape.gates[time], tape.proposals[time]
             to_state += from_outputs[time].T
-            to_before = to_state * step.gates[:size]
-            np.multiply(to_state - to_before, 1 - step.proposal * step.proposal, out=to_gates[2 * size :])
-            np.multiply(to_state, step.before - step.proposal, out=to_gates[:size])
-            np.multiply(to_gates[2 * size :], step.recalled, out=to_gates[size : 2 * size])
-            to_gates[: 2 * size] *= step.gates * (1 - step.gates)
-            slopes.input += to_gates @ step.embedded
-            slopes.bias += to_gates.sum(axis=1, keepdims=True)
-            to_embedded[:, time] = weights.input.T @ to_gates
-            to_gates[2 * size :] *= step.gates[size:]
-            slopes.recurrent += to_gates @ step.before.T
-            to_state = to_before + weights.recurrent.T @ to_gates
-            to_state[:, step.cleared] = 0
+            to_before = to_state * gates[:size]
+            to_proposal = (to_state - to_before) * (1 - proposal * proposal)
+            slopes.proposal += to_proposal @ tape.recalled[time].T
+            to_recalled = weights.proposal[:, :-1].T @ to_proposal
+            to_recalled[:size] *= gates[size:]
+            np.multiply(to_before, before - proposal, out=to_gates[:size])
+            np.multiply(to_recalled[:size], before, out=to_gates[size:])
+            to_gates *= 1 - gates
+            slopes.gates += to_gates @ tape.sources[time].T
+            to_sources = weights.gates[:, :-1].T @ to_gates
+            to_sources += to_recalled
+            to_embedded[:, time] = to_sources[size:]
+            to_state = (to_before + to_sources[:size]) * tape.carries[time]
         symbols = inputs.ravel().astype(np.intp)
-        for column, values in enumerate(to_embedded):
-            slopes.embedding[:, column] = np.bincount(symbols, values.ravel(), self.symbols)
-        return float(loss), gradient / inputs.size, steps[-1].state
-
-    def _advance(self, weights: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> Iterator[SimpleNamespace]:
-        """Each step's new state, with what backpropagation needs. ``gates`` holds update above reset."""
-        size = self.hidden
-        for embedded, is_start in zip(weights.embedding.take(inputs, axis=0), inputs == END):
-            before, cleared = state, np.flatnonzero(is_start)
-            if len(cleared):
-                before = state.copy()
-                before[:, cleared] = 0
-            given, recalled = weights.input @ embedded.T, weights.recurrent @ before
-            given += weights.bias
-            gates = sigmoid(given[: 2 * size] + recalled[: 2 * size])
-            proposal = np.tanh(given[2 * size :] + gates[size:] * recalled[2 * size :])
-            state = proposal + gates[:size] * (before - proposal)
-            yield SimpleNamespace(
-                state=state,
-                before=before,
-                cleared=cleared,
-                embedded=embedded,
-                gates=gates,
-                recalled=recalled[2 * size :],
-                proposal=proposal,
-            )
+        for row, values in zip(slopes.embedding, to_embedded):
+            row[:] = np.bincount(symbols, values.ravel(), self.symbols)
+        return -float(logs.mean()), gradient / inputs.size, tape.states[-1]
+
+    def _advance(self, weights: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> SimpleNamespace:
+        """The ``states`` after each step, with what backpropagation needs. ``gates`` holds update above reset."""
+        size, (steps, lanes) = self.hidden, inputs.shape
+        sources, recalled = np.empty((2, steps, weights.gates.shape[1], lanes), state.dtype)
+        sources[:, size:-1] = recalled[:, size:-1] = weights.embedding.take(inputs, axis=1).swapaxes(0, 1)
+        sources[:, -1] = recalled[:, -1] = 1
+        gates, carries = np.empty((steps, 2 * size, lanes), state.dtype), (inputs != END).astype(state.dtype)
+        proposals, states = np.empty((2, steps, size, lanes), state.dtype)
+        # The logistic function is taken as (1 + tanh(x / 2)) / 2, which cannot overflow.
+        halved = weights.gates / 2
+        for source, recall, gate, carry, proposal, after in zip(sources, recalled, gates, carries, proposals, states):
+            before = np.multiply(state, carry, out=source[:size])
+            np.tanh(np.dot(halved, source, out=gate), out=gate)
+            gate += 1
+            gate *= 0.5
+            np.multiply(before, gate[size:], out=recall[:size])
+            np.tanh(np.dot(weights.proposal, recall, out=proposal), out=proposal)
+            state = np.subtract(before, proposal, out=after)
+            state *= gate[:size]
+            state += proposal
+        return SimpleNamespace(
+            sources=sources, recalled=recalled, gates=gates, carries=carries, proposals=proposals, states=states
+        )
 
     def _predict(
-        self, weights: SimpleNamespace, outputs: np.ndarray, targets: np.ndarray, slopes: SimpleNamespace | None = None
-    ) -> np.ndarray:
-        """The log probability of each target. Given ``slopes``, fills them and turns ``outputs`` into theirs."""
-        order = np.argsort(targets, kind="stable")
-        classes, members = np.divmod(targets[order], self.class_size)
-        bounds = np.searchsorted(classes, np.arange(self.classes + 1))
-        parts = [(number, slice(*ends)) for number, ends in enumerate(zip(bounds, bounds[1:])) if ends[0] < ends[1]]
-        rows = outputs.take(order, axis=0)
-        of_class = weights.to_class @ rows.T
-        of_class += weights.class_bias
-        of_member = np.empty((self.class_size, len(rows)), rows.dtype)
+        self, weights: SimpleNamespace, states: np.ndarray, targets: np.ndarray, slopes: SimpleNamespace | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log probability of each target. Given ``slopes``, fills them and also returns those of the states."""
+        outputs = np.ones((*targets.shape, self.hidden + 1), states.dtype)
+        outputs[:, :, :-1] = states.swapaxes(1, 2)
+        order = np.argsort(targets, axis=None, kind="stable")
+        back = np.empty(targets.shape, np.intp)
+        back.ravel()[order] = np.arange(len(order))
+        rows, symbols = outputs.reshape(len(order), -1).take(order, axis=0), targets.take(order)
+        classes = symbols // self.class_size
+        bounds = np.searchsorted(classes, np.arange(self.classes + 1, dtype=classes.dtype)).tolist()
+        parts = [(number, slice(*ends)) for number, ends in enumerate(pairwise(bounds)) if ends[0] < ends[1]]
+
+        to_class, to_member = weights.to_class, weights.to_member
+        of_class, of_member = rows @ to_class.T, np.empty((len(rows), self.class_size), rows.dtype)
+        logs = _log_softmax(of_class, to_class, classes, slopes is not None)
         for number, part in parts:
-            np.add(weights.to_member[number] @ rows[part].T, weights.member_bias[number], out=of_member[:, part])
-        is_learning = slopes is not None
-        logs = _log_softmax(of_class, classes, is_learning) + _log_softmax(of_member, members, is_learning)
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        if is_learning:
-            slopes.to_class[:], slopes.class_bias[:, 0] = of_class @ rows, of_class.sum(axis=1)
-            to_rows = of_class.T @ weights.to_class
-            for number, part in parts:
-                errors = of_member[:, part]
-                slopes.to_member[number], slopes.member_bias[number, :, 0] = errors @ rows[part], errors.sum(axis=1)
-                to_rows[part] += errors.T @ weights.to_member[number]
-            outputs[:] = to_rows.take(back, axis=0)
-        return logs[back]
-
-
-def _as_rows(states: list[np.ndarray]) -> np.ndarray:
-    """One row per step and lane."""
-    return np.stack(states).transpose(0, 2, 1).copy().reshape(-1, len(states[0]))
-
-
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray, is_learning: bool) -> np.ndarray:
-    """The log probability of each column's chosen row. When learning, ``logits`` becomes the loss's slope."""
-    places, flat = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen)), logits.ravel()
-    logits -= logits.max(axis=0)
+            np.dot(rows[part], to_member[number].T, out=of_member[part])
+        logs += _log_softmax(of_member, to_member, symbols - classes * self.class_size, slopes is not None)
+        if slopes is None:
+            return logs[back], None
+        slopes.to_class[:], to_rows = of_class.T @ rows, of_class @ to_class[:, :-1]
+        for number, part in parts:
+            np.dot(of_member[part].T, rows[part], out=slopes.to_member[number])
+            to_rows[part] += of_member[part] @ to_member[number, :, :-1]
+        return logs[back], to_rows.take(back, axis=0)
+
+
+def _log_softmax(logits: np.ndarray, layer: np.ndarray, chosen: np.ndarray, is_learning: bool) -> np.ndarray:
+    """The log probability of each row's chosen column. When learning, ``logits`` becomes the loss's slope.
+
+    States lie between -1 and 1, so the layer's weights tell whether a logit can be too large to exponentiate.
+    """
+    if np.abs(layer).sum(axis=-1).max() > _SAFE_LOGIT:
+        logits -= logits.max(axis=1, keepdims=True)
+    places, flat = np.arange(0, logits.size, logits.shape[1]) + chosen, logits.ravel()
     picked = flat[places]
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    totals = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
     if is_learning:
-        logits *= 1 / totals
+        logits *= (1 / totals)[:, None]
         flat[places] -= 1
     return picked - np.log(totals)
