@@ -8,6 +8,7 @@ Training covers every training document once, in rounds of growing size. In a ro
 truncated backpropagation on its own documents, and the tasks' weights are then averaged.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -29,7 +30,7 @@ from peerworth.llm.words import Slab, slabs, split_words
 # Per round: the share of the training documents covered by its end, and the learning rate.
 _ROUNDS = ((1 / 32, 0.02), (1 / 8, 0.015), (3 / 8, 0.008), (1.0, 0.004))
 _END_TOKEN = 0
-_COUNTED_AT_ONCE = 2**21
+_COUNTED_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
@@ -174,8 +175,11 @@ def _encode(vocabulary: _Vocabulary, design: Design, batches: Batches) -> Batche
 def _train(encoded: DataFrame, network: Gru, masses: np.ndarray) -> np.ndarray:
     weights, covered = network.initial_weights(masses), 0.0
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) / 2**20
+    files, cores = len(encoded.inputFiles()), encoded.sparkSession.sparkContext.defaultParallelism
     for share, rate in _ROUNDS:
-        drawn = encoded.where((draw >= covered) & (draw < share)).select("symbols")
+        # A small round goes to fewer tasks, so that each has enough documents to make headway.
+        tasks = max(math.ceil(files * (share - covered)), cores)
+        drawn = encoded.where((draw >= covered) & (draw < share)).select("symbols").coalesce(tasks)
         trained = drawn.mapInArrow(partial(_train_task, network, weights, rate), "tokens long, weights array<float>")
         entries = trained.select("tokens", F.posexplode("weights").alias("place", "weight"))
         mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
