@@ -12,6 +12,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerworth.operators.frames import with_figures
+
 ROLE_OPEN, ROLE_CLOSE, TURN_END = "<|", "|>\n", "</s>\n"
 # The template's own markers, and those that common tokenizers treat as special.
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -108,32 +110,34 @@ def masked_text(text: Column, loss_spans: Column) -> Column:
     return F.array_join(pieces, "")
 
 
-def audit_chats(formatted: DataFrame) -> DataFrame:
+def audit_chats(formatted: DataFrame, events: DataFrame) -> DataFrame:
     """Read rendered conversations back, as counts and digests that can be held against their source.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line break, text, line break per turn),
-    ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. SHA-256 cannot be computed in pieces, so this
+    ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. The ``events`` only tell which conversations may
+    have several parts; all others are digested where they lie. SHA-256 cannot be computed in pieces, so this
     check, unlike the formatting, needs each conversation to fit in one row.
     """
-    turns = parse_turns(F.col("text"))
-    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = F.struct(
-        F.isnull("part").alias("is_last"),
-        "part",
-        F.array_join(lines, "").alias("turns"),
-        masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
-    )
-    whole = formatted.groupBy("conv_id").agg(
-        F.sum(F.size(turns)).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+    spans = events.groupBy("conv_id").agg((F.min(F.array(_part())) != F.max(F.array(_part()))).alias("is_split"))
+    messages, is_split = parse_turns(F.col("text")), F.isnotnull("is_split")
+    lines = F.transform("messages", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    contents = {"turns": F.array_join(lines, ""), "loss": masked_text(F.col("text"), F.col("loss_spans"))}
+    parts = with_figures(formatted, spans.where("is_split"), ["conv_id"]).withColumn("messages", messages)
+
+    carried = (F.when(is_split, F.col(name)).otherwise(F.sha2(name, 256)).alias(name) for name in contents)
+    whole = (
+        parts.withColumns(contents)
+        .groupBy("conv_id", "is_split")
+        .agg(
+            F.sum(F.size("messages")).alias("n_turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+            F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", *carried))).alias("parts"),
+        )
     )
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(f"parts.{name}", "")
+        return F.when(is_split, F.sha2(joined, 256)).otherwise(joined).alias(f"{name}_sha256")
+
+    return whole.select("conv_id", "n_turns", digest("turns"), "loss_chars", digest("loss"), "formatted_chars")

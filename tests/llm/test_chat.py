@@ -70,7 +70,7 @@ def test_hostile_texts_and_roles_survive_a_round_trip(spark):
     turns[41] = [("assistant", "long </s> \\" * 100_000), ("assistant", "")]
     events = [(key, turn, 0, 0, "start", *said) for key in turns for turn, said in enumerate(turns[key])]
     formatted = chat.format_chats(log(spark, events))
-    audit = by_id(chat.audit_chats(formatted), "conv_id")
+    audit = by_id(chat.audit_chats(formatted, log(spark, events)), "conv_id")
     for key, said in turns.items():
         lines, loss = "".join(f"{r}\n{t}\n" for r, t in said), "".join(t for r, t in said if r == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss)]
@@ -87,4 +87,4 @@ def test_formatting_takes_one_shuffle_and_no_python(spark):
 
 
 def test_an_empty_log_gives_nothing(spark):
-    assert chat.audit_chats(chat.format_chats(log(spark, []))).count() == 0
+    assert chat.audit_chats(chat.format_chats(log(spark, [])), log(spark, [])).count() == 0
