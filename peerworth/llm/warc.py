@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,7 +27,7 @@ from peerworth.llm.warc_format import (
     sha1_base32,
     skippable_frame,
 )
-from peerworth.operators.frames import broadcast_if_small
+from peerworth.operators.frames import broadcast_if_small, union_all
 from peerworth.scratch import materialize, scratch_scope
 
 SUFFIX = ".warc.zst"
@@ -50,30 +51,45 @@ _SAMPLE_PAGES = 500
 _SAMPLE_BYTES = 8192
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """One row per record of the folder's archives, each of which may have up to 2 GB.
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES, whole_file_bytes: int = 2**27
+) -> DataFrame:
+    """One row per record of the folder's archives, which may have any size. An empty file has no records.
 
     Returns the ``archive``, the ``offset`` and ``length`` of the record's frame, its header ``fields`` by
     lower-case name, ``http_headers``, ``payload`` and the payload's SHA-1 as ``payload_digest`` (null for a
     revisit, which has no payload). A frame that is broken, larger than ``max_record_bytes``, or wrong in
     its version, mandatory fields, length or digests gives a row with ``error``, and reading goes on.
+
+    Spark reads an archive of up to ``whole_file_bytes`` at once. A larger one streams through its task, which
+    holds a chunk and a record at a time and gives the same rows. That takes a store which PyArrow can open
+    (a shared disk, HDFS, S3 or GCS); for any other, raise ``whole_file_bytes``, to 2 GB at most.
     """
 
     def decode(batches: Batches) -> Batches:
         rows, held = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in decode_archive(content.as_py(), max_record_bytes):
-                    rows.append((path, *record))
-                    held += len(record.payload or b"") + 1024
-                    if held >= _BATCH_BYTES:
-                        yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
-                        rows, held = [], 0
+        for archive in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+            content = archive["content"] if "content" in archive else _chunks(archive["uri"])
+            for record in decode_archive(content, max_record_bytes):
+                rows.append((archive["path"], *record))
+                held += len(record.payload or b"") + 1024
+                if held >= _BATCH_BYTES:
+                    yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
+                    rows, held = [], 0
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
-    return archives.select("path", "content").mapInArrow(decode, from_arrow_schema(_RECORDS))
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    whole = archives.where(is_small).select("path", "content")
+    streamed = archives.where(~is_small).select("path", F.col("_metadata.file_path").alias("uri"))
+    return union_all(part.mapInArrow(decode, from_arrow_schema(_RECORDS)) for part in (whole, streamed))
+
+
+def _chunks(uri: str) -> Iterator[bytes]:
+    store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    with store.open_input_stream(path, compression=None) as stream:
+        yield from iter(partial(stream.read, _BATCH_BYTES), b"")
 
 
 def page_index(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ then one frame, and other skippable frames may stand between records.
 import base64
 import hashlib
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import zstandard
@@ -24,6 +24,7 @@ _MANDATORY_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _BLANK_LINE = b"\r\n\r\n"
 _SKIPPABLE_HEADER = "<II"
+_HEADER_BYTES = struct.calcsize(_SKIPPABLE_HEADER)
 _FED_BYTES = 4096
 
 
@@ -43,6 +44,32 @@ class Record(NamedTuple):
     error: str | None = None
 
 
+class _Cursor:
+    """A place in a file that arrives in chunks. It holds only the bytes ahead that were asked for."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self.offset = 0
+        self._chunks, self._ahead = filter(None, chunks), bytearray()
+
+    def peek(self, start: int, size: int) -> bytes:
+        """The bytes from ``start`` places ahead; fewer than ``size`` only where the file ends."""
+        while len(self._ahead) < start + size and (chunk := next(self._chunks, b"")):
+            self._ahead += chunk
+        return bytes(self._ahead[start : start + size])
+
+    def skip(self, size: int) -> None:
+        """Move past bytes that were peeked at."""
+        del self._ahead[:size]
+        self.offset += size
+
+    def skip_to_next_frame(self) -> None:
+        """Move on to the next magic number of a compressed frame, or to the end of the file."""
+        self.skip(1)
+        while FRAME_MAGIC not in (ahead := self.peek(0, _FED_BYTES)) and len(ahead) == _FED_BYTES:
+            self.skip(_FED_BYTES - len(FRAME_MAGIC))
+        self.skip(len(ahead.partition(FRAME_MAGIC)[0]))
+
+
 def sha1_base32(data: bytes) -> str:
     """The digest that web archives customarily use."""
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -60,47 +87,56 @@ def encode_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join((_VERSIONS[-1], header.encode(), _BLANK_LINE, block, _BLANK_LINE))
 
 
-def decode_archive(data: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """Every record of a file, one at a time. After a broken frame, reading resumes at the next one."""
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(data):
-        end = None
+def decode_archive(data: bytes | Iterable[bytes], max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
+    """Every record of a file, given whole or in chunks. After a broken frame, reading resumes at the next one."""
+    decompressor, cursor = zstandard.ZstdDecompressor(), _Cursor([data] if isinstance(data, bytes) else data)
+    while header := cursor.peek(0, _HEADER_BYTES):
+        offset = cursor.offset
         try:
-            magic, size = struct.unpack_from(_SKIPPABLE_HEADER, data, offset)
+            magic, size = struct.unpack(_SKIPPABLE_HEADER, header)
             if magic & ~0xF != SKIPPABLE_MAGIC:
-                content, end = _inflate(decompressor, data, offset, max_record_bytes)
-                yield _parse(content, offset, end - offset)
-            elif (start := offset + struct.calcsize(_SKIPPABLE_HEADER)) + size > len(data):
-                raise DamagedRecord("a skippable frame is cut off")
+                content = _inflate(decompressor, cursor, max_record_bytes)
+                yield _parse(content, offset, cursor.offset - offset)
+            elif magic == DICTIONARY_MAGIC:
+                decompressor = _with_dictionary(_take_skippable(cursor, size))
             else:
-                end = start + size
-                if magic == DICTIONARY_MAGIC:
-                    decompressor = _with_dictionary(data[start:end])
+                _take_skippable(cursor, size)
         except (DamagedRecord, zstandard.ZstdError, struct.error) as damage:
-            if end is None and (end := data.find(FRAME_MAGIC, offset + 1)) < 0:
-                end = len(data)
-            yield Record(offset, end - offset, error=str(damage))
-        offset = end
+            if cursor.offset == offset:
+                cursor.skip_to_next_frame()
+            yield Record(offset, cursor.offset - offset, error=str(damage))
 
 
 def _with_dictionary(dictionary: bytes) -> zstandard.ZstdDecompressor:
     if dictionary.startswith(FRAME_MAGIC):
-        dictionary, _ = _inflate(zstandard.ZstdDecompressor(), dictionary, 0, MAX_RECORD_BYTES)
+        dictionary = _inflate(zstandard.ZstdDecompressor(), _Cursor([dictionary]), MAX_RECORD_BYTES)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
 
 
-def _inflate(decompressor: zstandard.ZstdDecompressor, data: bytes, offset: int, limit: int) -> tuple[bytes, int]:
-    """The content of the frame at an offset, and where the frame ends."""
-    frame, content = decompressor.decompressobj(), bytearray()
+def _take_skippable(cursor: _Cursor, size: int) -> bytes:
+    """The content of the skippable frame at the cursor, which moves on only if the frame is whole."""
+    if size > MAX_RECORD_BYTES:
+        raise DamagedRecord(f"a skippable frame is larger than {MAX_RECORD_BYTES} bytes")
+    content = cursor.peek(_HEADER_BYTES, size)
+    if len(content) < size:
+        raise DamagedRecord("a skippable frame is cut off")
+    cursor.skip(_HEADER_BYTES + size)
+    return content
+
+
+def _inflate(decompressor: zstandard.ZstdDecompressor, cursor: _Cursor, limit: int) -> bytes:
+    """The content of the compressed frame at the cursor, which moves on only if the frame is whole."""
+    frame, content, taken = decompressor.decompressobj(), bytearray(), 0
     while not frame.eof:
-        fed = data[offset : offset + _FED_BYTES]
+        fed = cursor.peek(taken, _FED_BYTES)
         if not fed:
             raise DamagedRecord("the frame is cut off")
         content += frame.decompress(fed)
-        offset += len(fed)
+        taken += len(fed)
         if len(content) > limit:
             raise DamagedRecord(f"the record is larger than {limit} bytes")
-    return bytes(content), offset - len(frame.unused_data)
+    cursor.skip(taken - len(frame.unused_data))
+    return bytes(content)
 
 
 def _parse(content: bytes, offset: int, length: int) -> Record:

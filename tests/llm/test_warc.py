@@ -1,6 +1,7 @@
 """Archives written and read back, and deliberately damaged ones, all made up for the test."""
 
 import io
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ import zstandard
 from peerworth.llm import warc_format
 from peerworth.llm.warc import page_index, read_archives, write_archives
 from peerworth.llm.warc_format import DICTIONARY_MAGIC, decode_archive, encode_record, sha1_base32, skippable_frame
+from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, frame, odd_texts, prose, with_clashing_columns
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -85,6 +87,37 @@ def test_an_uncompressed_dictionary_other_skippable_frames_and_folded_fields():
     assert "cut off" in next(decode_archive(opening[:100])).error
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 5000])
+@pytest.mark.parametrize("junk_bytes", [3, *range(4090, 4100), 10_000])
+def test_chunks_may_end_anywhere(chunk_bytes, junk_bytes):
+    sound = zstandard.compress(SOUND)
+    data = skippable_frame(b"note") + sound + b"?" * junk_bytes + sound
+    records = list(decode_archive(data[start : start + chunk_bytes] for start in range(0, len(data), chunk_bytes)))
+    assert [record.length for record in records] == [len(sound), junk_bytes, len(sound)]
+    assert [record.payload for record in records] == [b"content", None, b"content"]
+
+
+def test_a_record_is_decoded_before_the_rest_of_its_file_is_read():
+    chunks = iter([zstandard.compress(SOUND)] * 1000)
+    assert next(decode_archive(chunks)).payload == b"content"
+    assert len(list(chunks)) > 900
+
+
+def test_large_archives_stream_to_the_same_records(spark, tmp_path, configure):
+    # Random bytes are stored uncompressed, so the files span several chunks and hold frames within frames.
+    payloads = [Random(n).randbytes(150_000) + zstandard.compress(SOUND) for n in range(30)]
+    body = b"".join(zstandard.compress(encode_record(FIELDS, payload)) for payload in payloads)
+    archives = {"100% whole": body, "cut": body[:-9000], "empty": b"", "small": zstandard.compress(SOUND)}
+    for name, data in archives.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(data)
+    at_once = read_archives(spark, str(tmp_path)).toArrow()
+
+    configure({"spark.sql.sources.binaryFile.maxLength": 1000})
+    streamed = read_archives(spark, str(tmp_path), whole_file_bytes=1000).toArrow().sort_by("offset")
+    assert_same_rows(streamed.drop_columns("payload"), at_once.drop_columns("payload"))
+    assert [row["payload"] for row in streamed.to_pylist() if row["archive"].endswith("whole.warc.zst")] == payloads
+
+
 def test_an_index_refuses_a_damaged_archive(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(zstandard.compress(SOUND)[:-5])
     with pytest.raises(Exception, match="cut.warc.zst at byte 0"):
