@@ -134,18 +134,24 @@ class Gru:
         sources[:, -1] = recalled[:, -1] = 1
         gates, carries = np.empty((steps, 2 * size, lanes), state.dtype), (inputs != END).astype(state.dtype)
         proposals, states = np.empty((2, steps, size, lanes), state.dtype)
-        # The logistic function is taken as (1 + tanh(x / 2)) / 2, which cannot overflow.
-        halved = weights.gates / 2
-        for source, recall, gate, carry, proposal, after in zip(sources, recalled, gates, carries, proposals, states):
-            before = np.multiply(state, carry, out=source[:size])
-            np.tanh(np.dot(halved, source, out=gate), out=gate)
-            gate += 1
-            gate *= 0.5
-            np.multiply(before, gate[size:], out=recall[:size])
-            np.tanh(np.dot(weights.proposal, recall, out=proposal), out=proposal)
-            state = np.subtract(before, proposal, out=after)
-            state *= gate[:size]
-            state += proposal
+        # exp takes half the time of tanh, so tanh(x) is taken as 2 / (1 + exp(-2x)) - 1. Overflow gives the limit.
+        to_gate, to_proposal = -weights.gates, -2 * weights.proposal
+        one, two = np.array(1, state.dtype), np.array(2, state.dtype)
+        by_step = zip(sources, recalled, gates, carries, proposals, states)
+        with np.errstate(over="ignore"):
+            for source, recall, gate, carry, proposal, after in by_step:
+                before = np.multiply(state, carry, out=source[:size])
+                np.exp(np.dot(to_gate, source, out=gate), out=gate)
+                gate += one
+                np.reciprocal(gate, out=gate)
+                np.multiply(before, gate[size:], out=recall[:size])
+                np.exp(np.dot(to_proposal, recall, out=proposal), out=proposal)
+                proposal += one
+                np.divide(two, proposal, out=proposal)
+                proposal -= one
+                state = np.subtract(before, proposal, out=after)
+                state *= gate[:size]
+                state += proposal
         return SimpleNamespace(
             sources=sources, recalled=recalled, gates=gates, carries=carries, proposals=proposals, states=states
         )

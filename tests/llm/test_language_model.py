@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peerworth.llm.gru import END, Gru
 from peerworth.llm.language_model import Design, log_probabilities
+from peerworth.llm.learning import named_views, sigmoid
 from tests.compare import assert_same_rows, expected
 from tests.llm.corpora import as_table, awkward, by_id, frame, odd_texts, prose, write_tables
 
@@ -48,6 +49,19 @@ def test_state_carries_across_windows_but_not_across_documents():
         assert found == pytest.approx(-mean_loss * (len(symbols) + 1))
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("scale", [1, 300])
+def test_states_follow_the_textbook_equations_even_where_gates_saturate(scale):
+    weights = named_views((scale * random_weights(5)).astype(np.float32), TINY._shapes)
+    symbols, state = np.array([[1], [4], [2], [5]], np.uint16), np.zeros(4)
+    found = TINY._advance(weights, symbols, np.zeros((4, 1), np.float32)).states
+    for (symbol,), after in zip(symbols, found):
+        rest = np.append(weights.embedding[:, symbol], 1)
+        update, reset = sigmoid(weights.gates @ np.append(state, rest)).reshape(2, -1)
+        state = update * state + (1 - update) * np.tanh(weights.proposal @ np.append(reset * state, rest))
+        assert after[:, 0] == pytest.approx(state, abs=1e-5)
+
+
 def test_counts_are_exact_beyond_the_broadcast_head(spark, tmp_path):
     texts = {n: prose(n % 40, n) for n in range(1, 60)} | odd_texts()
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
