@@ -6,14 +6,16 @@ product of the two remaining norms falls below the threshold. Tiles are cut alon
 and those too far apart on it never meet.
 
 No pairs are stored: a meeting of two tiles gives a count of links per vector and a spanning forest.
-Equal vectors are compared once. The time is still quadratic in the number of distinct vectors that lie
-close on the first coordinate, as for any exact method in many dimensions.
+Equal vectors are compared once. Tiles meet in waves, each stored before the next begins, so the disk holds
+a few copies of the vectors at any size and a lost executor sets back one wave only. The time is still
+quadratic in the number of distinct vectors that lie close on the first coordinate, as for any exact method
+in many dimensions.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,7 @@ from pyspark.sql import functions as F
 from peerworth.llm.arrays import bounds_of
 from peerworth.llm.blocks import Batches
 from peerworth.llm.components import components, unite
-from peerworth.llm.tables import one_row_per_id, stored_step
-from peerworth.operators.frames import union_all
+from peerworth.llm.tables import one_row_per_id, stored_in_turn, stored_step
 from peerworth.scratch import materialize
 
 # Shares of the coordinates after which pairs are tested.
@@ -33,6 +34,8 @@ _CHECKPOINTS = (0, 1 / 4, 3 / 8, 1 / 2, 3 / 4)
 _STRIP_ROWS = 32
 _BANDS_PER_RADIUS = 2
 _MIN_BAND_WIDTH = 0.01
+# In a wave, a tile meets this many tiles after it and as many before it.
+_PARTNERS_PER_WAVE = 2
 # Bounds are loosened by this much, so that rounding never loses a pair.
 _SLACK = 1e-9
 _MEETINGS = "vec_id long, links long, root long"
@@ -65,7 +68,7 @@ def _labelled(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame
     lengths = [row[0] for row in distinct.groupBy(F.size("embedding")).count().where("count > 1").collect()]
     of_length = {length: distinct.where(F.size("embedding") == length) for length in lengths}
     compared = (_compare(rows, length, threshold, tile_rows) for length, rows in of_length.items())
-    meetings = stored_step(spark, lambda: union_all([spark.createDataFrame([], _MEETINGS).limit(0), *compared]))
+    meetings = stored_in_turn(spark, chain.from_iterable(compared), _MEETINGS)
 
     found = components(meetings.select(F.col("vec_id").alias("a"), F.col("root").alias("b")), "first")
     links = meetings.groupBy(F.col("vec_id").alias("first")).agg(F.sum("links").alias("links"))
@@ -107,8 +110,8 @@ def _principal_axes(vectors: DataFrame, length: int) -> np.ndarray:
     return np.linalg.eigh(np.bincount(places, sums, length * length).reshape(length, length))[1][:, ::-1].copy()
 
 
-def _compare(vectors: DataFrame, length: int, threshold: float, tile_rows: int) -> DataFrame:
-    """Bring each tile together with those of the bands that the threshold's radius can reach."""
+def _compare(vectors: DataFrame, length: int, threshold: float, tile_rows: int) -> Iterator[DataFrame]:
+    """The waves that bring each tile together with those of the bands that the threshold's radius can reach."""
     axes = _principal_axes(vectors, length)
     width = max(math.sqrt(2 - 2 * threshold + _SLACK) / _BANDS_PER_RADIUS, _MIN_BAND_WIDTH)
 
@@ -118,25 +121,29 @@ def _compare(vectors: DataFrame, length: int, threshold: float, tile_rows: int)
 
     banded = materialize(vectors.withColumn("band", band_of("embedding")))
     bands, sizes = (column.to_numpy() for column in banded.groupBy("band").count().toArrow().columns)
-    firsts = bounds_of(np.ceil(np.bincount(bands, sizes) / tile_rows).astype(np.int64))
+    firsts = np.pad(bounds_of(np.ceil(np.bincount(bands, sizes) / tile_rows).astype(int)), _BANDS_PER_RADIUS, "edge")
 
     def first_tile(shift: int) -> Column:
-        return F.lit(np.pad(firsts, _BANDS_PER_RADIUS, "edge").tolist())[F.col("band") + _BANDS_PER_RADIUS + shift]
+        return F.lit(firsts.tolist())[F.col("band") + _BANDS_PER_RADIUS + shift]
 
     tiled = banded.withColumn("tile", first_tile(0) + F.pmod(F.xxhash64("first"), first_tile(1) - first_tile(0)))
-    tiles = tiled.groupBy("band", "tile").agg(F.collect_list(F.struct("first", "copies", "embedding")).alias("rows"))
-    partners = F.sequence(first_tile(-_BANDS_PER_RADIUS), first_tile(_BANDS_PER_RADIUS + 1) - 1)
-    sides = tiles.withColumn("partner", F.explode(partners))
-    sides = sides.select(F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"), "rows")
-    return sides.groupBy("low", "high").applyInArrow(lambda meeting: _meet(meeting, axes, threshold), _MEETINGS)
+    in_reach = F.col("partner").between(first_tile(-_BANDS_PER_RADIUS), first_tile(_BANDS_PER_RADIUS + 1) - 1)
+    pair = F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high")
+    most_partners = (firsts[bands + 2 * _BANDS_PER_RADIUS + 1] - firsts[bands + _BANDS_PER_RADIUS]).max()
+    for nearest in range(0, most_partners, _PARTNERS_PER_WAVE):
+        steps = sorted({sign * step for step in range(nearest, nearest + _PARTNERS_PER_WAVE) for sign in (1, -1)})
+        sides = tiled.withColumn("step", F.explode(F.lit(steps))).withColumn("partner", F.col("tile") + F.col("step"))
+        sides = sides.where(in_reach).select(*pair, (F.col("step") < 0).alias("is_high"), *vectors.columns)
+        yield sides.groupBy("low", "high").applyInArrow(lambda meeting: _meet(meeting, axes, threshold), _MEETINGS)
 
 
 def _meet(meeting: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     """Compare two tiles, or one with itself: each linked vector's links there, and the root of its tree."""
-    ids, copies, lists = pc.list_flatten(meeting["rows"]).flatten()
-    ids, copies, split = ids.to_numpy(), copies.to_numpy(), len(meeting["rows"][0])
+    is_high = meeting["is_high"].to_numpy()
+    order, split = np.argsort(is_high, kind="stable"), np.count_nonzero(~is_high)
+    ids, copies = (meeting[name].to_numpy()[order] for name in ("first", "copies"))
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for a, b in _linked_pairs(_matrix(lists), split, axes, threshold):
+    for a, b in _linked_pairs(_matrix(meeting["embedding"])[order], split, axes, threshold):
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         unite(roots, a, b)

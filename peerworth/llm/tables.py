@@ -1,13 +1,13 @@
 """Reading the corpus tables, settling their keys, and storing the steps of a job."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerworth.operators.frames import broadcast_if_small
-from peerworth.scratch import materialize, materialize_only
+from peerworth.scratch import materialize, materialize_only, scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -61,3 +61,13 @@ def stored_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFram
     """
     with _releasing_shuffles(spark):
         return materialize_only(spark, build)
+
+
+def stored_in_turn(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Store the parts as one table, freeing the shuffle files of each before the next is computed."""
+    path = scratch_folder(spark)
+    spark.createDataFrame([], schema).limit(0).write.parquet(path)
+    with _releasing_shuffles(spark):
+        for part in parts:
+            part.write.parquet(path, mode="append")
+    return spark.read.schema(schema).parquet(path)
